@@ -47,3 +47,11 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder shared by all executors")
     return configured.rstrip("/")
+
+
+def default_store_root(spark: SparkSession, name: str, source_root: str) -> str:
+    """Folder under the shared folder for store ``name`` built from ``source_root``."""
+    import hashlib
+
+    tag = hashlib.sha1(source_root.encode()).hexdigest()[:10]
+    return f"{shared_dir(spark)}/starvote/{name}-{tag}"

@@ -47,15 +47,15 @@ def _norm(v):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        return json.dumps({k: _norm(x) for k, x in v.asDict().items()}, sort_keys=True)
     if isinstance(v, dict):
         return json.dumps({str(k): _norm(x) for k, x in sorted(v.items())}, sort_keys=True)
     if isinstance(v, (list, tuple, np.ndarray)):
         items = list(v)
-        if items and all(isinstance(x, tuple) and len(x) == 2 for x in items):
+        if items and all(type(x) is tuple and len(x) == 2 for x in items):
             return json.dumps({str(k): _norm(x) for k, x in sorted(items)}, sort_keys=True)
         return json.dumps([_norm(x) for x in items])
-    if hasattr(v, "asDict"):
-        return json.dumps({k: _norm(x) for k, x in v.asDict().items()}, sort_keys=True)
     return v
 
 
