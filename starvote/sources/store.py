@@ -120,6 +120,27 @@ class TableStore:
             out.setdefault(row.table_name, []).append((row.path, row.partition_value))
         return out
 
+    def partition_paths(self, table: str, column: str,
+                        manifest: dict | None = None) -> list[tuple[str, str]]:
+        """``(folder, value)`` of every published partition of ``table`` on ``column``.
+
+        Run folders are expanded into their partition folders; the values are
+        read from partition metadata, so only one row per partition reaches
+        the driver.
+        """
+        manifest = self.manifest() if manifest is None else manifest
+        out = []
+        for path, value in manifest.get(table, []):
+            if value is not None:
+                out.append((path, value))
+                continue
+            values = (self.spark.read.parquet(path).select(F.col(column).cast("string"))
+                      .distinct().collect())
+            for (v,) in values:
+                name = "__HIVE_DEFAULT_PARTITION__" if v is None else v
+                out.append((f"{path}/{column}={name}", name))
+        return out
+
     def tables(self) -> list[str]:
         return sorted(self.manifest())
 
@@ -138,5 +159,5 @@ class TableStore:
         if schema is not None:
             reader = reader.schema(T.StructType(
                 list(schema.fields) + [T.StructField("run", T.StringType())]))
-        df = reader.load(*paths).drop("run")
+        df = reader.load(paths).drop("run")
         return df.select(*schema.fieldNames()) if schema is not None else df
