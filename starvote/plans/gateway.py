@@ -36,7 +36,7 @@ APPENDED_SCHEMA = T.StructType(list(SOURCE_SCHEMAS["votes"].fields) + [
     T.StructField("received_at", T.TimestampNTZType())])
 # Rejected lines keep their raw text.
 QUARANTINE_SCHEMA = SOURCE_SCHEMAS["vote_batches"]
-ARRIVAL_ORDER = [F.col("received_at").asc(), F.col("batch_id").asc(), F.col("line_no").asc()]
+ARRIVAL_ORDER = ("received_at", "batch_id", "line_no")
 
 
 def distinct_lines(vote_batches: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def classify_lines(tables: VotingTables, vote_batches: DataFrame | None = None)
     # semi join) before deduplicating them.
     known = (tables.votes.select(*VOTE_KEY).join(good.select(*VOTE_KEY), VOTE_KEY, "left_semi")
              .distinct().withColumn("_in_votes", F.lit(True)))
-    first = F.row_number().over(Window.partitionBy(*VOTE_KEY).orderBy(*ARRIVAL_ORDER))
+    first = F.row_number().over(Window.partitionBy(*VOTE_KEY).orderBy(*[F.col(c).asc() for c in ARRIVAL_ORDER]))
     good = (good.join(known, VOTE_KEY, "left").withColumn("_position", first)
             .withColumn("status", F.when(F.col("_in_votes") | (F.col("_position") > 1),
                                          "duplicate").otherwise("appended")))

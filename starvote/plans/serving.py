@@ -69,24 +69,28 @@ def save_order(votes_docs: DataFrame, facts_docs: DataFrame) -> DataFrame:
     return first_per_key(tagged, "_id", [F.col("_seq"), F.col("data.vote_mode").asc_nulls_first()])
 
 
-def mode_totals(spark: SparkSession, root: str, years=DEFAULT_YEARS) -> DataFrame:
+def mode_totals(spark: SparkSession, root: str, years=DEFAULT_YEARS,
+                star: Star | None = None) -> DataFrame:
     """Vote totals by edition, act and mode; the input of both serving stores."""
-    return totals_by_mode(Star(VotingTables(spark, root)), years)
+    return totals_by_mode(star or Star(VotingTables(spark, root)), years)
 
 
-def votes_by_participant(spark: SparkSession, root: str, years=DEFAULT_YEARS) -> DataFrame:
+def votes_by_participant(spark: SparkSession, root: str, years=DEFAULT_YEARS,
+                         star: Star | None = None) -> DataFrame:
     """Mode totals folded into one map-valued row per edition and act."""
-    return mode_maps(mode_totals(spark, root, years))
+    return mode_maps(mode_totals(spark, root, years, star))
 
 
-def vote_documents(spark: SparkSession, root: str, years=DEFAULT_YEARS) -> DataFrame:
+def vote_documents(spark: SparkSession, root: str, years=DEFAULT_YEARS,
+                   star: Star | None = None) -> DataFrame:
     """Vote documents, one per edition, act and mode."""
-    return vote_docs(mode_totals(spark, root, years))
+    return vote_docs(mode_totals(spark, root, years, star))
 
 
-def fact_documents(spark: SparkSession, root: str, years=DEFAULT_YEARS) -> DataFrame:
+def fact_documents(spark: SparkSession, root: str, years=DEFAULT_YEARS,
+                   star: Star | None = None) -> DataFrame:
     """Fact documents listing the ids of their vote documents."""
-    return fact_docs(vote_documents(spark, root, years))
+    return fact_docs(vote_documents(spark, root, years, star))
 
 
 # -- the document collection -------------------------------------------------

@@ -44,8 +44,15 @@ def shared_dir(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder shared by all executors")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a folder shared by all executors")
+        # In local mode the one machine is the whole cluster, so a fresh
+        # folder of its own is shared by every task.
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starvote-"))
+        configured = spark.sparkContext.getCheckpointDir()
     return configured.rstrip("/")
 
 
