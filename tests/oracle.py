@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import decimal
 import json
 import math
@@ -84,3 +86,11 @@ def assert_same(df, root: str, sql: str, ordered: bool = False) -> int:
         raise AssertionError(f"{len(left)} spark rows vs {len(right)} duckdb rows; "
                              f"missing {missing}; extra {extra}")
     return len(left)
+
+
+def physical_plan(df) -> str:
+    """The physical plan text that ``explain()`` prints."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
