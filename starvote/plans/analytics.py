@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.parsing import valid_mode
 from ..functions.tariff import EXACT_YEAR_TARIFF
 from ..operators.ranking import top_k_with_ties
-from ..operators.relational import bounded_broadcast, label_id
+from ..operators.relational import label_id
 from ..schemas import SCORE_RANGE
 from ..sources.tables import VotingTables
 from .reports import AUDIENCE, INCOME_TYPE
@@ -126,12 +126,11 @@ def voter_demographics(spark: SparkSession, root: str) -> DataFrame:
     tables = VotingTables(spark, root)
     voters = (tables.votes.where(F.col("edition_year").isNotNull())
               .select("edition_year", "viewerid").distinct())
-    ages = bounded_broadcast(tables.agegroup.select(F.col("age_groupid").alias("age_group"),
-                                                    "age_group_desc"))
-    counties = bounded_broadcast(tables.county.select(F.col("countyid").alias("county"),
-                                                      F.col("countyname").alias("county_name")))
-    cats = bounded_broadcast(tables.viewercategory.select(F.col("catid").alias("category"),
-                                                          F.col("catname").alias("category_name")))
+    ages = tables.agegroup.select(F.col("age_groupid").alias("age_group"), "age_group_desc")
+    counties = tables.county.select(F.col("countyid").alias("county"),
+                                    F.col("countyname").alias("county_name"))
+    cats = tables.viewercategory.select(F.col("catid").alias("category"),
+                                        F.col("catname").alias("category_name"))
     profiled = (voters.join(tables.viewers, "viewerid")
                 .join(ages, "age_group", "left").join(counties, "county", "left")
                 .join(cats, "category", "left"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.parsing import valid_mode
 from ..operators.quality import (check_domain, check_foreign_key, check_length, check_unique,
                                  null_counts, too_long)
-from ..operators.relational import bounded_broadcast, with_match_flag
+from ..operators.relational import with_match_flag
 from ..schemas import (CATEGORY_NAMES, NORMALIZED_TABLES, SCORE_RANGE, SOURCE_RULES)
 from ..sources.tables import VotingTables
 
@@ -203,12 +203,10 @@ def split_votes(tables: VotingTables) -> DataFrame:
                   .select(*[F.col(c).alias(f"_k_{c}") for c in VOTE_KEY], "_versions"))
     rows = (rows.join(key_counts, on=[F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in VOTE_KEY])
             .drop(*[f"_k_{c}" for c in VOTE_KEY]))
-    ages = bounded_broadcast(tables.agegroup.select(F.col("age_groupid").alias("_age"))
-                             .where(F.col("_age").isNotNull()).distinct()
-                             .withColumn("_age_ok", F.lit(True)))
-    cats = bounded_broadcast(tables.viewercategory.select(F.col("catid").alias("_cat"))
-                             .where(F.col("_cat").isNotNull()).distinct()
-                             .withColumn("_cat_ok", F.lit(True)))
+    ages = (tables.agegroup.select(F.col("age_groupid").alias("_age"))
+            .where(F.col("_age").isNotNull()).distinct().withColumn("_age_ok", F.lit(True)))
+    cats = (tables.viewercategory.select(F.col("catid").alias("_cat"))
+            .where(F.col("_cat").isNotNull()).distinct().withColumn("_cat_ok", F.lit(True)))
     viewers = (tables.viewers.select("viewerid", F.col("age_group").alias("_age"),
                                      F.col("category").alias("_cat"))
                .join(ages, "_age", "left").join(cats, "_cat", "left")
@@ -217,9 +215,9 @@ def split_votes(tables: VotingTables) -> DataFrame:
                        F.lit(True).alias("_viewer_ok")))
     flagged = rows.join(viewers, "viewerid", "left")
     flagged = with_match_flag(flagged, tables.participants, "partname", "_act_ok")
-    editions = bounded_broadcast(tables.edition.select(F.col("edyear").alias("edition_year"))
-                                 .where(F.col("edition_year").isNotNull()).distinct()
-                                 .withColumn("_year_ok", F.lit(True)))
+    editions = (tables.edition.select(F.col("edyear").alias("edition_year"))
+                .where(F.col("edition_year").isNotNull()).distinct()
+                .withColumn("_year_ok", F.lit(True)))
     flagged = flagged.join(editions, "edition_year", "left")
     reason = (F.when(F.col("partname").isNull(), "null_key")
               .when(F.col("_versions") > 1, "conflicting_key")

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from ..functions.parsing import (is_strict_long, score_digit, score_is_valid, strict_long,
                                  strict_timestamp, trimmed, valid_mode)
-from ..operators.relational import bounded_broadcast, with_match_flag
+from ..operators.relational import with_match_flag
 from ..schemas import SOURCE_SCHEMAS, STAR_SCHEMAS
 from ..session import default_store_root
 from ..sources.store import TableStore
@@ -69,9 +69,9 @@ def classify_lines(tables: VotingTables, vote_batches: DataFrame | None = None)
                                        else vote_batches))
     lines = with_match_flag(lines, tables.viewers, "viewerid", "_viewer_ok")
     lines = with_match_flag(lines, tables.participants, "partname", "_act_ok")
-    editions = bounded_broadcast(tables.edition.select(F.col("edyear").alias("edition_year"))
-                                 .where(F.col("edition_year").isNotNull()).distinct()
-                                 .withColumn("_year_ok", F.lit(True)))
+    editions = (tables.edition.select(F.col("edyear").alias("edition_year"))
+                .where(F.col("edition_year").isNotNull()).distinct()
+                .withColumn("_year_ok", F.lit(True)))
     lines = lines.join(editions, "edition_year", "left")
     valid = (F.col("_format_ok") & F.col("_viewer_ok") & F.col("_act_ok")
              & F.coalesce(F.col("_year_ok"), F.lit(False)))
