@@ -17,6 +17,11 @@ from pyspark.sql import types as T
 from .relational import BROADCAST_ROW_LIMIT
 
 
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Columns of ``schema``, in its order and types (ANSI casts fail on overflow)."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def evolve_columns(df: DataFrame, add: dict[str, T.DataType | str] | None = None,
                    drop: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Add typed, null-filled columns and drop others."""

@@ -141,6 +141,14 @@ class TableStore:
                 out.append((f"{path}/{column}={name}", name))
         return out
 
+    def append(self, table: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
+        """Add ``rows`` to ``table`` in a run of their own; earlier rows stay."""
+        run = self.begin()
+        run.keep(table, self.manifest().get(table, []))
+        path = run.write(table, rows, partition_by=partition_by)
+        run.commit()
+        return path
+
     def tables(self) -> list[str]:
         return sorted(self.manifest())
 

@@ -130,3 +130,33 @@ def test_tariffs(spark):
     assert got == [("0.20", "0.20"), ("0.50", "0.50"), ("0.50", "0.50"), ("1.00", "1.00"),
                    ("0.00", "0.50"), ("0.00", "0.50"), ("0.00", "1.00"), ("0.00", "0.00"),
                    ("0.00", "0.00"), ("0.00", "0.00")]
+
+
+def test_store_publishes_runs_and_appends(spark, scratch_dir):
+    from starvote.sources.store import TableStore
+    store = TableStore(spark, scratch_dir)
+    assert store.manifest() == {}
+    first = spark.createDataFrame([(1, 2021), (2, 2023)], "id int, edition_year int")
+    store.append("t", first, partition_by=("edition_year",))
+    store.append("t", spark.createDataFrame([(3, 2021)], "id int, edition_year int"),
+                 partition_by=("edition_year",))
+    assert sorted(r.id for r in store.read("t").collect()) == [1, 2, 3]
+    run = store.begin()
+    run.write("t", first.where("id = 1"), partition_by=("edition_year",))
+    # Not yet committed: readers still see the earlier rows.
+    assert store.read("t").count() == 3
+    run.commit()
+    assert [r.id for r in store.read("t").collect()] == [1]
+    years = {v for _, v in store.partition_paths("t", "edition_year")}
+    assert years == {"2021"}
+
+
+def test_find_selects_and_pages_by_id(spark):
+    from starvote.plans.docstore import find
+    docs = spark.createDataFrame(
+        [("b", "vote", "Phone", 1), ("a", "vote", "Phone", 2), ("c", "vote", "Web", 3),
+         ("d", None, "Phone", 4)], "doc_id string, doc_type string, vote_mode string, n int")
+    every = find(docs, {"doc_type": "vote", "vote_mode": "Phone"}, ["n"])
+    assert sorted(tuple(r) for r in every.collect()) == [("a", 2), ("b", 1)]
+    assert [tuple(r) for r in find(docs, {"doc_type": "vote"}, ["n"], limit=2).collect()] == \
+        [("a", 2), ("b", 1)]
