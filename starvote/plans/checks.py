@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import valid_mode
@@ -22,6 +22,8 @@ from ..sources.tables import VotingTables
 
 VOTE_KEY = ["viewerid", "votedate", "partname"]
 VOTE_COLUMNS = ["viewerid", "votedate", "votemode", "vote", "edition_year", "partname"]
+FLAG_COLUMNS = ["copies", "versions", "key_rows", "viewer_ok", "viewer_complete", "act_ok",
+                "year_ok"]
 
 
 def _as_text(c: Column) -> Column:
@@ -144,9 +146,37 @@ def _reference_flags(tables: VotingTables, table: str) -> tuple[DataFrame, Colum
     return df, bad
 
 
-def rule_summary(tables: VotingTables) -> DataFrame:
-    """Rows breaking each rule at least once, per table; 25 (table, rule) pairs."""
-    frames = []
+def vote_rule_counts(flags: DataFrame) -> DataFrame:
+    """Offending vote rows per rule, from the flagged distinct vote rows.
+
+    Each distinct row stands for ``copies`` source rows, so the counts are
+    over source rows, repeats included.
+    """
+    rules = SOURCE_RULES["votes"]
+    nulls = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in rules.required])
+    length = reduce(lambda a, b: a | b, [too_long(c, n) for c, n in rules.lengths.items()])
+    domain = reduce(lambda a, b: a | b, [F.coalesce(F.col(c).isNotNull() & ~test, F.lit(False))
+                                         for c, test in domain_rules()["votes"].items()])
+    orphan = ((F.col("viewerid").isNotNull() & ~F.col("viewer_ok"))
+              | (F.col("edition_year").isNotNull() & ~F.col("year_ok"))
+              | (F.col("partname").isNotNull() & ~F.col("act_ok")))
+    checks = {"unique": F.col("key_rows") > 1, "not_null": nulls, "length": length,
+              "domain": domain, "foreign_key": orphan}
+    counts = flags.agg(*[F.sum(F.when(cond, F.col("copies"))).alias(name)
+                         for name, cond in checks.items()])
+    return counts.select(F.explode(F.array(*[
+        F.struct(F.lit("votes").alias("table_name"), F.lit(name).alias("rule"),
+                 F.coalesce(F.col(name), F.lit(0)).cast("long").alias("bad_rows"))
+        for name in checks])).alias("r")).select("r.*")
+
+
+def rule_summary(tables: VotingTables, vote_flags_df: DataFrame | None = None) -> DataFrame:
+    """Rows breaking each rule at least once, per table; 25 (table, rule) pairs.
+
+    The votes rules come from one flagged pass over the votes (``vote_flags``),
+    which may be given when it has already been computed or stored.
+    """
+    frames = [vote_rule_counts(vote_flags(tables) if vote_flags_df is None else vote_flags_df)]
 
     def row(table: str, rule: str, count: DataFrame) -> DataFrame:
         return count.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
@@ -154,6 +184,8 @@ def rule_summary(tables: VotingTables) -> DataFrame:
 
     domains = domain_rules()
     for table in NORMALIZED_TABLES:
+        if table == "votes":
+            continue
         rules = SOURCE_RULES[table]
         df = tables.table(table)
         key = list(rules.key) if table == "votes" else [df.columns[0]]
@@ -189,20 +221,23 @@ REJECT_REASONS = ("null_key", "conflicting_key", "unknown_viewer", "unknown_part
                   "too_long", "bad_year", "bad_mode", "bad_score", "incomplete_viewer")
 
 
-def split_votes(tables: VotingTables) -> DataFrame:
-    """Every distinct vote row with its copy count and the first rule it breaks.
+def vote_flags(tables: VotingTables) -> DataFrame:
+    """Distinct vote rows with their copy count and the facts every vote rule needs.
 
-    Exact copies collapse to one row (map-side, before the shuffle).  A key
-    held by two different rows rejects both; then the viewer, act, length,
-    edition, mode, score and viewer-completeness rules apply in that order.
-    ``reason`` is null for a clean row.
+    Votes are shuffled once, on the vote key: exact copies collapse within
+    each key's partition, and the rows and versions per key are window counts
+    over the same partitioning, so no further shuffle of the votes happens
+    before the viewer join.  ``versions`` and ``key_rows`` count the distinct
+    rows and the source rows holding the row's key; the flags say whether
+    the viewer exists (``viewer_ok``), its age group and category exist
+    (``viewer_complete``), the act exists (``act_ok``) and the edition exists
+    (``year_ok``).
     """
-    low, high = SCORE_RANGE
-    rows = tables.votes.groupBy(*VOTE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    key_counts = (rows.groupBy(*VOTE_KEY).agg(F.count(F.lit(1)).alias("_versions"))
-                  .select(*[F.col(c).alias(f"_k_{c}") for c in VOTE_KEY], "_versions"))
-    rows = (rows.join(key_counts, on=[F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in VOTE_KEY])
-            .drop(*[f"_k_{c}" for c in VOTE_KEY]))
+    rows = (tables.votes.repartition(*VOTE_KEY)
+            .groupBy(*VOTE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")))
+    per_key = Window.partitionBy(*VOTE_KEY)
+    rows = (rows.withColumn("_versions", F.count(F.lit(1)).over(per_key))
+            .withColumn("_key_rows", F.sum("copies").over(per_key)))
     ages = (tables.agegroup.select(F.col("age_groupid").alias("_age"))
             .where(F.col("_age").isNotNull()).distinct().withColumn("_age_ok", F.lit(True)))
     cats = (tables.viewercategory.select(F.col("catid").alias("_cat"))
@@ -219,16 +254,38 @@ def split_votes(tables: VotingTables) -> DataFrame:
                 .where(F.col("edition_year").isNotNull()).distinct()
                 .withColumn("_year_ok", F.lit(True)))
     flagged = flagged.join(editions, "edition_year", "left")
-    reason = (F.when(F.col("partname").isNull(), "null_key")
-              .when(F.col("_versions") > 1, "conflicting_key")
-              .when(F.col("_viewer_ok").isNull(), "unknown_viewer")
-              .when(~F.col("_act_ok"), "unknown_participant")
-              .when(too_long("partname", 50), "too_long")
-              .when(F.col("_year_ok").isNull(), "bad_year")
-              .when(~valid_mode("votemode"), "bad_mode")
-              .when(F.col("vote").isNotNull() & ~F.col("vote").between(low, high), "bad_score")
-              .when(~F.col("_complete"), "incomplete_viewer"))
-    return flagged.select(*VOTE_COLUMNS, "copies", reason.alias("reason"))
+    return flagged.select(*VOTE_COLUMNS, "copies", F.col("_versions").alias("versions"),
+                          F.col("_key_rows").alias("key_rows"),
+                          F.coalesce("_viewer_ok", F.lit(False)).alias("viewer_ok"),
+                          F.coalesce("_complete", F.lit(False)).alias("viewer_complete"),
+                          F.col("_act_ok").alias("act_ok"),
+                          F.coalesce("_year_ok", F.lit(False)).alias("year_ok"))
+
+
+def reject_reason() -> Column:
+    """The first rule a flagged vote row breaks, in rule order; null when clean."""
+    low, high = SCORE_RANGE
+    return (F.when(F.col("partname").isNull(), "null_key")
+            .when(F.col("versions") > 1, "conflicting_key")
+            .when(~F.col("viewer_ok"), "unknown_viewer")
+            .when(~F.col("act_ok"), "unknown_participant")
+            .when(too_long("partname", 50), "too_long")
+            .when(~F.col("year_ok"), "bad_year")
+            .when(~valid_mode("votemode"), "bad_mode")
+            .when(F.col("vote").isNotNull() & ~F.col("vote").between(low, high), "bad_score")
+            .when(~F.col("viewer_complete"), "incomplete_viewer"))
+
+
+def split_votes(tables: VotingTables, flags: DataFrame | None = None) -> DataFrame:
+    """Every distinct vote row with its copy count and the first rule it breaks.
+
+    Exact copies collapse to one row.  A key held by two different rows
+    rejects both; then the viewer, act, length, edition, mode, score and
+    viewer-completeness rules apply in that order.  ``reason`` is null for a
+    clean row.
+    """
+    flags = vote_flags(tables) if flags is None else flags
+    return flags.select(*VOTE_COLUMNS, "copies", reject_reason().alias("reason"))
 
 
 def clean_votes(split: DataFrame) -> DataFrame:

@@ -11,8 +11,6 @@ from earlier runs stays visible.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,45 +20,47 @@ from ..schemas import DEFAULT_CATEGORY, FACT_TABLES, SOURCE_SCHEMAS, STAR_SCHEMA
 from ..session import default_store_root
 from ..sources.store import TableStore
 from ..sources.tables import VotingTables, read_table
-from .checks import VOTE_COLUMNS, rule_summary, split_votes
+from .checks import VOTE_COLUMNS, reject_reason, rule_summary, vote_flags
 from .star import Star
 
 DIMENSIONS = ("dim_edition", "dim_age", "dim_category", "dim_county", "dim_participant")
 PUBLISHED = (*DIMENSIONS, *FACT_TABLES, "quarantine_votes")
 SPLIT_SCHEMA = T.StructType(list(SOURCE_SCHEMAS["votes"].fields) + [
-    T.StructField("copies", T.LongType()), T.StructField("reason", T.StringType())])
+    T.StructField("copies", T.LongType()), T.StructField("versions", T.LongType()),
+    T.StructField("key_rows", T.LongType()), T.StructField("viewer_ok", T.BooleanType()),
+    T.StructField("viewer_complete", T.BooleanType()), T.StructField("act_ok", T.BooleanType()),
+    T.StructField("year_ok", T.BooleanType()), T.StructField("reason", T.StringType())])
 
 
 def load_warehouse(tables: VotingTables, store: TableStore) -> dict[str, int]:
     """Build and publish the star schema from ``tables``; row counts per table."""
+    spark = tables.spark
     run = store.begin()
-    run.write("source_checks", rule_summary(tables))
-    split_path = run.write("vote_split", split_votes(tables), partition_by=("edition_year",),
-                           sort_by=("partname",), split_by=("votedate",))
-    split = tables.spark.read.schema(SPLIT_SCHEMA).parquet(split_path)
-    run.write("quarantine_votes", split.where(F.col("reason").isNotNull()))
+    # One flagged pass over the votes, written once; the checks, the
+    # quarantine and the facts all read the written rows.
+    flags = vote_flags(tables)
+    split_path = run.write("vote_split", flags.withColumn("reason", reject_reason()))
+    split = spark.read.schema(SPLIT_SCHEMA).parquet(split_path)
+    run.write("source_checks", rule_summary(tables, split))
+    run.write("quarantine_votes", split.where(F.col("reason").isNotNull())
+              .select(*VOTE_COLUMNS, "copies", "reason"))
     clean = split.where(F.col("reason").isNull()).select(*VOTE_COLUMNS)
     star = Star(tables, votes=clean)
     for name in DIMENSIONS:
         run.write(name, star.table(name))
     # Facts are computed from the written dimensions, not re-derived.
     written = Star(tables, votes=clean)
-    written._cache.update({name: tables.spark.read.schema(STAR_SCHEMAS[name])
-                          .parquet(run.folder(name)) for name in DIMENSIONS})
+    written._cache.update({name: spark.read.schema(STAR_SCHEMAS[name]).parquet(run.folder(name))
+                           for name in DIMENSIONS})
     run.write("fact_votes", written.fact_votes, partition_by=("edition_year",),
               sort_by=("participant_name",))
-    written._cache["fact_votes"] = (tables.spark.read.parquet(run.folder("fact_votes"))
+    written._cache["fact_votes"] = (spark.read.parquet(run.folder("fact_votes"))
                                     .select(*STAR_SCHEMAS["fact_votes"].fieldNames()))
     for name in ("fact_votes_summary", "fact_county_votes"):
         run.write(name, written.table(name), partition_by=("edition_year",),
                   sort_by=("participant_name",))
     run.commit()
-    manifest = store.manifest()
-    counts = [store.read(name, manifest=manifest).agg(F.count(F.lit(1)).alias("n"))
-              .select(F.lit(name).alias("table_name"), F.col("n").alias("row_count"))
-              for name in PUBLISHED]
-    rows = reduce(lambda a, b: a.unionByName(b), counts).collect()
-    return {r.table_name: r.row_count for r in rows}
+    return {name: run.row_counts[name] for name in PUBLISHED}
 
 
 def build_warehouse(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:

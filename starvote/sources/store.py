@@ -24,7 +24,7 @@ import time
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,6 +46,7 @@ class Run:
     store: "TableStore"
     run_id: str = field(default_factory=new_run_id)
     entries: list[tuple[str, str, str | None]] = field(default_factory=list)
+    row_counts: dict[str, int] = field(default_factory=dict)
 
     def folder(self, table: str) -> str:
         return f"{self.store.root}/{table}/run={self.run_id}"
@@ -67,10 +68,14 @@ class Run:
             out = out.repartitionByRange(*partition_by, *sort_by, *split_by)
         if partition_by or sort_by:
             out = out.sortWithinPartitions(*partition_by, *sort_by, *split_by)
+        # Rows are counted as they are written, not by reading them back.
+        observation = Observation(f"{table}-{self.run_id}")
+        out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
         writer = out.write.mode("errorifexists").format(fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
+        self.row_counts[table] = self.row_counts.get(table, 0) + observation.get["rows"]
         self.entries.append((table, path, None))
         return path
 
