@@ -224,17 +224,16 @@ REJECT_REASONS = ("null_key", "conflicting_key", "unknown_viewer", "unknown_part
 def vote_flags(tables: VotingTables) -> DataFrame:
     """Distinct vote rows with their copy count and the facts every vote rule needs.
 
-    Votes are shuffled once, on the vote key: exact copies collapse within
-    each key's partition, and the rows and versions per key are window counts
-    over the same partitioning, so no further shuffle of the votes happens
-    before the viewer join.  ``versions`` and ``key_rows`` count the distinct
+    Exact copies collapse in the map-side partial aggregate, inside every
+    task, so even a group of copies holding a large share of all rows never
+    reaches one task whole; the rows and versions per key are then window
+    counts over the collapsed rows, partitioned on the vote key.  ``versions`` and ``key_rows`` count the distinct
     rows and the source rows holding the row's key; the flags say whether
     the viewer exists (``viewer_ok``), its age group and category exist
     (``viewer_complete``), the act exists (``act_ok``) and the edition exists
     (``year_ok``).
     """
-    rows = (tables.votes.repartition(*VOTE_KEY)
-            .groupBy(*VOTE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")))
+    rows = tables.votes.groupBy(*VOTE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     per_key = Window.partitionBy(*VOTE_KEY)
     rows = (rows.withColumn("_versions", F.count(F.lit(1)).over(per_key))
             .withColumn("_key_rows", F.sum("copies").over(per_key)))
