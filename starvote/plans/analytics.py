@@ -247,3 +247,47 @@ SELECT edition_year, votemode AS vote_mode, CAST(votedate AS DATE) AS vote_day,
          ELSE 0 END) AS DECIMAL(18,2)) AS charge
 FROM votes GROUP BY ALL
 """
+
+
+def jury_vs_audience(spark: SparkSession, root: str, jury: str = "Jury",
+                     audience: str = AUDIENCE) -> DataFrame:
+    """Per edition and act, scored votes and mean score from jury and from
+    audience viewers, and the gap between the means (jury minus audience).
+
+    The categories are found by label, never by id.  An act needs at least
+    one scored vote from either side; a side without votes has a null mean.
+    """
+    tables = VotingTables(spark, root)
+    jury_id = label_id(tables.viewercategory, "catname", "catid", jury)
+    audience_id = label_id(tables.viewercategory, "catname", "catid", audience)
+    low, high = SCORE_RANGE
+    votes = (tables.votes.where(F.col("edition_year").isNotNull() & F.col("partname").isNotNull()
+                                & F.col("vote").between(low, high))
+             .select("viewerid", "edition_year", "partname", "vote"))
+    viewers = tables.viewers.select("viewerid", "category")
+    is_jury = F.col("category") == jury_id
+    is_audience = F.col("category") == audience_id
+    per_act = (votes.join(viewers, "viewerid").where(is_jury | is_audience)
+               .groupBy("edition_year", F.col("partname").alias("participant_name"))
+               .agg(F.count(F.when(is_jury, F.col("vote"))).alias("jury_votes"),
+                    F.avg(F.when(is_jury, F.col("vote"))).alias("jury_mean"),
+                    F.count(F.when(is_audience, F.col("vote"))).alias("audience_votes"),
+                    F.avg(F.when(is_audience, F.col("vote"))).alias("audience_mean")))
+    return per_act.withColumn("mean_gap", F.col("jury_mean") - F.col("audience_mean"))
+
+
+JURY_VS_AUDIENCE_SQL = """
+SELECT v.edition_year, v.partname AS participant_name,
+       COUNT(v.vote) FILTER (WHERE w.category = j.catid) AS jury_votes,
+       AVG(v.vote) FILTER (WHERE w.category = j.catid) AS jury_mean,
+       COUNT(v.vote) FILTER (WHERE w.category = a.catid) AS audience_votes,
+       AVG(v.vote) FILTER (WHERE w.category = a.catid) AS audience_mean,
+       AVG(v.vote) FILTER (WHERE w.category = j.catid)
+         - AVG(v.vote) FILTER (WHERE w.category = a.catid) AS mean_gap
+FROM votes v JOIN viewers w ON v.viewerid = w.viewerid
+CROSS JOIN (SELECT catid FROM viewercategory WHERE catname = 'Jury') j
+CROSS JOIN (SELECT catid FROM viewercategory WHERE catname = 'Audience') a
+WHERE v.edition_year IS NOT NULL AND v.partname IS NOT NULL AND v.vote BETWEEN 1 AND 5
+  AND (w.category = j.catid OR w.category = a.catid)
+GROUP BY v.edition_year, v.partname
+"""

@@ -116,7 +116,11 @@ def ingest_lines(tables: VotingTables, store: TableStore) -> DataFrame:
             rows = rows.join(store.read(table, schema, manifest).select(*LINE_KEY),
                              LINE_KEY, "left_anti")
         run.keep(table, earlier)
-        run.write(table, rows, partition_by=partition, sort_by=("partname",) if partition else ())
+        if partition:
+            run.write(table, rows, partition_by=partition, sort_by=("partname",),
+                      split_by=("votedate",))
+        else:
+            run.write(table, rows)
     run.commit()
     return _lines_out(classified)
 
@@ -195,7 +199,8 @@ def refresh_fact_years(star: Star, new_votes: DataFrame, store: TableStore) -> l
     run.write("fact_votes", rebuilt, partition_by=("edition_year",),
               sort_by=("participant_name",))
     run.keep("votes_appended", manifest.get("votes_appended", []))
-    run.write("votes_appended", fresh, partition_by=("edition_year",))
+    run.write("votes_appended", fresh, partition_by=("edition_year",), sort_by=("partname",),
+              split_by=("votedate",))
     run.commit()
     return years
 

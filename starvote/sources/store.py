@@ -20,6 +20,7 @@ one on the driver is bounded by the number of partitions, not by data.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 from dataclasses import dataclass, field
@@ -102,26 +103,30 @@ class TableStore:
     def begin(self) -> Run:
         return Run(self)
 
-    def _commits(self) -> DataFrame | None:
+    def _newest_commit(self) -> str | None:
+        """Id of the newest commit, from the folder listing alone (no file is read)."""
         try:
-            schema = T.StructType(list(_COMMIT_SCHEMA.fields)
-                                  + [T.StructField("commit", T.StringType())])
-            return self.spark.read.schema(schema).json(f"{self.root}/_commits")
+            files = self.spark.read.format("text").load(f"{self.root}/_commits").inputFiles()
         except Exception as err:  # no commit yet
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return None
             raise
+        ids = {m.group(1) for m in (re.search(r"/commit=([^/]+)/", f) for f in files) if m}
+        return max(ids) if ids else None
 
     def manifest(self) -> dict[str, list[tuple[str, str | None]]]:
-        """Folders of every table in the newest commit (empty before the first)."""
-        commits = self._commits()
-        if commits is None:
-            return {}
-        newest = commits.agg(F.max("commit")).first()[0]
+        """Folders of every table in the newest commit (empty before the first).
+
+        Only the newest commit record is read; older ones are never needed,
+        as every commit lists the complete state.
+        """
+        newest = self._newest_commit()
         if newest is None:
             return {}
+        rows = (self.spark.read.schema(_COMMIT_SCHEMA)
+                .json(f"{self.root}/_commits/commit={newest}").collect())
         out: dict[str, list[tuple[str, str | None]]] = {}
-        for row in commits.where(F.col("commit") == newest).orderBy("seq").collect():
+        for row in sorted(rows, key=lambda r: r.seq):
             out.setdefault(row.table_name, []).append((row.path, row.partition_value))
         return out
 

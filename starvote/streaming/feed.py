@@ -86,10 +86,11 @@ def _ingest_batch(tables: VotingTables, store: TableStore):
             .select(*QUARANTINE_SCHEMA.fieldNames()[:3],
                     *[F.col(f"raw_{c}").alias(c) for c in RAW_FIELDS])
         run = store.begin()
-        for table, rows, partition in (("votes", appended, ("edition_year",)),
-                                       ("quarantine", rejected, ())):
-            run.keep(table, manifest.get(table, []))
-            run.write(table, rows, partition_by=partition)
+        run.keep("votes", manifest.get("votes", []))
+        run.write("votes", appended, partition_by=("edition_year",), sort_by=("partname",),
+                  split_by=("votedate",))
+        run.keep("quarantine", manifest.get("quarantine", []))
+        run.write("quarantine", rejected)
         run.keep("epochs", manifest.get("epochs", []))
         run.keep("epochs", [(tag, None)])
         run.commit()
