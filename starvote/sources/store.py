@@ -103,6 +103,11 @@ class TableStore:
     def begin(self) -> Run:
         return Run(self)
 
+    def initialize(self) -> None:
+        """Start the commit log with an empty commit if the store has none."""
+        if self._newest_commit() is None:
+            self.begin().commit()
+
     def _newest_commit(self) -> str | None:
         """Id of the newest commit, from the folder listing alone (no file is read)."""
         try:

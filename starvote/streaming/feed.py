@@ -102,6 +102,7 @@ def stream_ingest(spark: SparkSession, tables: VotingTables, feed_path: str, sto
     """Run the ingest stream over everything available in ``feed_path`` and
     return the votes it has appended so far (over all runs)."""
     store = TableStore(spark, f"{store_root}/sink")
+    store.initialize()
     query = (read_feed(spark, feed_path, files_per_trigger).writeStream
              .foreachBatch(_ingest_batch(tables, store))
              .option("checkpointLocation", f"{store_root}/checkpoint")
@@ -134,6 +135,7 @@ def live_tally(spark: SparkSession, feed_path: str, store_root: str,
     """Running vote counts per edition and act from the feed; returns the
     published tally after everything available has been read."""
     store = TableStore(spark, f"{store_root}/sink")
+    store.initialize()
     # Watermarks need zone-aware event times; the cast keeps the order.
     lines = (read_feed(spark, feed_path, files_per_trigger)
              .withColumn("_arrival", F.col("received_at").cast("timestamp"))
@@ -178,6 +180,7 @@ def windowed_tally(spark: SparkSession, feed_path: str, store_root: str,
     """Vote counts per act in event-time windows of the vote time, with a
     lateness watermark; returns the windows published so far."""
     store = TableStore(spark, f"{store_root}/sink")
+    store.initialize()
     lines = (read_feed(spark, feed_path, files_per_trigger)
              .withColumn("votedate_ts", strict_timestamp("votedate").cast("timestamp"))
              .where(F.col("votedate_ts").isNotNull() & F.col("partname").isNotNull())
