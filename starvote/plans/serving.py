@@ -183,6 +183,10 @@ def insert_new_documents(spark: SparkSession, root: str, years=DEFAULT_YEARS,
     additions = decided.where("saved").select(
         F.col("_id").alias("doc_id"), F.col("type").alias("doc_type"),
         F.to_json(F.struct("_id", "type", "data")).alias("body"), saved_at.alias("saved_at"))
+    if "additions" in manifest:
+        # Documents an earlier insert already added are stored; never add them twice.
+        earlier = store.read("additions", SOURCE_SCHEMAS["docstore"], manifest).select("doc_id")
+        additions = additions.join(earlier, "doc_id", "left_anti")
     run.keep("additions", manifest.get("additions", []))
     run.write("additions", additions)
     run.commit()

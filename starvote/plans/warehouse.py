@@ -49,13 +49,13 @@ def load_warehouse(tables: VotingTables, store: TableStore) -> dict[str, int]:
     for name in DIMENSIONS:
         run.write(name, star.table(name))
     # Facts are computed from the written dimensions, not re-derived.
-    written = Star(tables, votes=clean)
-    written._cache.update({name: spark.read.schema(STAR_SCHEMAS[name]).parquet(run.folder(name))
-                           for name in DIMENSIONS})
+    written = Star(tables, votes=clean).use(**{
+        name: spark.read.schema(STAR_SCHEMAS[name]).parquet(run.folder(name))
+        for name in DIMENSIONS})
     run.write("fact_votes", written.fact_votes, partition_by=("edition_year",),
               sort_by=("participant_name",))
-    written._cache["fact_votes"] = (spark.read.parquet(run.folder("fact_votes"))
-                                    .select(*STAR_SCHEMAS["fact_votes"].fieldNames()))
+    written.use(fact_votes=spark.read.schema(STAR_SCHEMAS["fact_votes"])
+                .parquet(run.folder("fact_votes")))
     for name in ("fact_votes_summary", "fact_county_votes"):
         run.write(name, written.table(name), partition_by=("edition_year",),
                   sort_by=("participant_name",))

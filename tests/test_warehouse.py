@@ -76,3 +76,7 @@ def test_insert_new_documents_never_overwrites(spark, sf001, scratch_dir):
     collection = serving.document_collection(spark, sf001, store_root=scratch_dir)
     assert collection.count() == len(stored) + sum(1 for r in decided if r.saved)
     assert collection.schema == SOURCE_SCHEMAS["docstore"]
+    serving.insert_new_documents(spark, sf001, store_root=scratch_dir).collect()
+    again = serving.document_collection(spark, sf001, store_root=scratch_dir)
+    assert again.count() == collection.count()
+    assert again.select("doc_id").distinct().count() == again.count()
