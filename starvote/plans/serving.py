@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import DEFAULT_YEARS
-from ..functions.documents import document_id, upper_initial
+from ..functions.documents import document_id, envelope, upper_initial
 from ..operators.reshape import (first_per_key, list_to_map, map_to_list, to_array, to_map,
                                  union_documents, upsert)
 from ..schemas import SOURCE_SCHEMAS
@@ -47,7 +47,7 @@ def vote_docs(totals: DataFrame) -> DataFrame:
     doc_id = document_id("edition_year", F.lit("vote"), "participant_name",
                          upper_initial("vote_mode"))
     data = F.struct("edition_year", "participant_name", "vote_mode", "total_votes")
-    return totals.select(doc_id.alias("_id"), F.lit("vote").alias("type"), data.alias("data"))
+    return totals.select(*envelope(doc_id, "vote", data))
 
 
 def fact_docs(votes_docs: DataFrame) -> DataFrame:
@@ -55,10 +55,9 @@ def fact_docs(votes_docs: DataFrame) -> DataFrame:
     ids = votes_docs.select(F.col("data.edition_year").alias("edition_year"),
                             F.col("data.participant_name").alias("participant_name"), "_id")
     lists = to_array(ids, ["edition_year", "participant_name"], "_id", "votes")
-    return lists.select(
-        document_id("edition_year", F.lit("fact"), "participant_name").alias("_id"),
-        F.lit("fact").alias("type"),
-        F.struct("edition_year", "participant_name", "votes").alias("data"))
+    return lists.select(*envelope(
+        document_id("edition_year", F.lit("fact"), "participant_name"), "fact",
+        F.struct("edition_year", "participant_name", "votes")))
 
 
 def save_order(votes_docs: DataFrame, facts_docs: DataFrame) -> DataFrame:
@@ -95,14 +94,17 @@ def fact_documents(spark: SparkSession, root: str, years=DEFAULT_YEARS,
 
 # -- the document collection -------------------------------------------------
 
-def rebuild_document_store(totals: DataFrame, store: TableStore, export_root: str) -> dict:
+def rebuild_document_store(totals: DataFrame, store: TableStore, export_root: str,
+                           bare_votes: bool = False) -> dict:
     """Replace the collection with documents built from ``totals``.
 
     Saves run in save order; a repeated id is refused and reported.  Saved
     documents are stored partitioned by edition year and exported as JSON
-    (``{_id, type, data}``, partitioned by year) under ``export_root``.
-    Publishing is atomic: the new collection, conflicts and export appear
-    together or not at all.  Returns the run id and export folder.
+    (``{_id, type, data}``, partitioned by year) under ``export_root``;
+    ``bare_votes`` writes vote documents as their bare payload instead, for
+    readers that expect that layout.  Publishing is atomic: the new
+    collection, conflicts and export appear together or not at all.  Returns
+    the run id and export folder.
     """
     votes_docs = vote_docs(totals)
     ordered = save_order(votes_docs, fact_docs(votes_docs)) \
@@ -114,8 +116,14 @@ def rebuild_document_store(totals: DataFrame, store: TableStore, export_root: st
     run.write("conflicts", conflicts)
     published = store.spark.read.parquet(run.folder("documents"))
     export = f"{export_root.rstrip('/')}/run={run.run_id}"
-    (published.select("_id", "type", "data", "edition_year").write.mode("errorifexists")
-     .partitionBy("edition_year").json(export))
+    if bare_votes:
+        lines = published.select(F.when(F.col("type") == "vote", F.to_json("data"))
+                                 .otherwise(F.to_json(F.struct("_id", "type", "data")))
+                                 .alias("value"), "edition_year")
+        lines.write.mode("errorifexists").partitionBy("edition_year").text(export)
+    else:
+        (published.select("_id", "type", "data", "edition_year").write.mode("errorifexists")
+         .partitionBy("edition_year").json(export))
     run.commit()
     return {"run_id": run.run_id, "export": export}
 

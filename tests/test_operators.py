@@ -160,3 +160,31 @@ def test_find_selects_and_pages_by_id(spark):
     assert sorted(tuple(r) for r in every.collect()) == [("a", 2), ("b", 1)]
     assert [tuple(r) for r in find(docs, {"doc_type": "vote"}, ["n"], limit=2).collect()] == \
         [("a", 2), ("b", 1)]
+
+
+def test_evolve_and_update_expression(spark):
+    from starvote.operators.mutate import evolve_columns, update_expression
+    df = spark.createDataFrame([(2019, "Web"), (2023, "Phone")], "year int, mode string")
+    evolved = evolve_columns(df, add={"income": "decimal(10,2)"}, drop=["mode"])
+    assert evolved.columns == ["year", "income"]
+    assert [r.income for r in evolved.collect()] == [None, None]
+    priced = update_expression(evolved, {"income": F.lit(1).cast("decimal(10,2)")},
+                               where=F.col("year") > 2021)
+    assert [str(r.income) for r in priced.orderBy("year").collect()] == ["None", "1.00"]
+
+
+def test_bare_vote_export(spark, scratch_dir):
+    import json
+
+    from starvote.plans.serving import rebuild_document_store
+    from starvote.sources.store import TableStore
+    totals = spark.createDataFrame(
+        [(2021, "Ann", "Phone", 2), (2021, "Ann", "Facebook", 1)],
+        "edition_year bigint, participant_name string, vote_mode string, total_votes bigint")
+    out = rebuild_document_store(totals, TableStore(spark, f"{scratch_dir}/c"),
+                                 f"{scratch_dir}/x", bare_votes=True)
+    docs = [json.loads(r.value) for r in spark.read.text(out["export"]).collect()]
+    bare = [d for d in docs if "_id" not in d]
+    wrapped = [d for d in docs if "_id" in d]
+    assert sorted(d["vote_mode"] for d in bare) == ["Facebook", "Phone"]
+    assert [d["_id"] for d in wrapped] == ["2021:fact:Ann"]

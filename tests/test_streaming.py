@@ -72,12 +72,31 @@ def test_live_tally_matches_a_batch_count(spark, sf001, scratch_dir):
     assert again == want
 
 
-def test_windowed_tally_windows_are_five_minutes(spark, sf001, scratch_dir):
+def test_windowed_tally_matches_a_batch_count(spark, sf001, scratch_dir):
+    import datetime as dt
+    import re
     out = feed.windowed_live_tally(spark, sf001, scratch_dir)
-    rows = out.collect()
-    assert rows
-    for r in rows:
-        assert (r.window_end - r.window_start).total_seconds() == 300
-        assert r.window_start.minute % 5 == 0 and r.window_start.second == 0
-        assert 0 <= r.scored_votes <= r.vote_lines
-    assert out.groupBy("window_start", "partname").count().where("count > 1").count() == 0
+    got = {(r.window_start, r.partname): (r.vote_lines, r.scored_votes) for r in out.collect()}
+    # The feed is one file, so it arrives in one micro-batch: no line is late,
+    # and a window is published once its end is at most the newest vote time
+    # minus the ten-minute lateness.
+    lines = spark.read.parquet(f"{sf001}/vote_batches.parquet").dropDuplicates(
+        ["batch_id", "line_no"]).collect()
+    pattern = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]")
+    counts, newest = {}, None
+    for r in lines:
+        text = (r.votedate or "").strip(" \t\n\r\f\v")
+        if r.partname is None or not pattern.fullmatch(text):
+            continue
+        try:
+            ts = dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            continue
+        newest = ts if newest is None else max(newest, ts)
+        start = ts.replace(minute=ts.minute - ts.minute % 5, second=0)
+        n, scored = counts.get((start, r.partname), (0, 0))
+        vote = (r.vote or "").strip(" \t\n\r\f\v")
+        counts[(start, r.partname)] = (n + 1, scored + (vote in {"1", "2", "3", "4", "5"}))
+    horizon = newest - dt.timedelta(minutes=10)
+    want = {k: v for k, v in counts.items() if k[0] + dt.timedelta(minutes=5) <= horizon}
+    assert got == want

@@ -1,5 +1,7 @@
 """Warehouse load, serving stores and estimates at sf0.01."""
 
+import json
+
 from pyspark.sql import functions as F
 
 from starvote.plans import analytics, checks, serving, warehouse
@@ -61,6 +63,14 @@ def test_document_store_counts_and_export(spark, sf001, scratch_dir):
     exported = serving.export_documents(spark, sf001, store_root=scratch_dir)
     assert exported.count() == distinct_votes + facts.count()
     assert exported.select("_id").distinct().count() == exported.count()
+    # Exact round trip: each exported document is the first one saved for its id.
+    saved = {}
+    for r in sorted(votes.collect(), key=lambda r: (r["_id"], r.data.vote_mode)):
+        saved.setdefault(r["_id"], ("vote", r.data.asDict()))
+    for r in facts.collect():
+        saved.setdefault(r["_id"], ("fact", r.data.asDict()))
+    got = {r["_id"]: (r.type, json.loads(r.data_json)) for r in exported.collect()}
+    assert got == saved
 
 
 def test_insert_new_documents_never_overwrites(spark, sf001, scratch_dir):
