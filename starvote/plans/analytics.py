@@ -277,17 +277,18 @@ def jury_vs_audience(spark: SparkSession, root: str, jury: str = "Jury",
 
 
 JURY_VS_AUDIENCE_SQL = """
-SELECT v.edition_year, v.partname AS participant_name,
-       COUNT(v.vote) FILTER (WHERE w.category = j.catid) AS jury_votes,
-       AVG(v.vote) FILTER (WHERE w.category = j.catid) AS jury_mean,
-       COUNT(v.vote) FILTER (WHERE w.category = a.catid) AS audience_votes,
-       AVG(v.vote) FILTER (WHERE w.category = a.catid) AS audience_mean,
-       AVG(v.vote) FILTER (WHERE w.category = j.catid)
-         - AVG(v.vote) FILTER (WHERE w.category = a.catid) AS mean_gap
-FROM votes v JOIN viewers w ON v.viewerid = w.viewerid
-CROSS JOIN (SELECT catid FROM viewercategory WHERE catname = 'Jury') j
-CROSS JOIN (SELECT catid FROM viewercategory WHERE catname = 'Audience') a
-WHERE v.edition_year IS NOT NULL AND v.partname IS NOT NULL AND v.vote BETWEEN 1 AND 5
-  AND (w.category = j.catid OR w.category = a.catid)
-GROUP BY v.edition_year, v.partname
+WITH labelled AS (
+  SELECT v.edition_year, v.partname, v.vote,
+         w.category = (SELECT catid FROM viewercategory WHERE catname = 'Jury') AS jury,
+         w.category = (SELECT catid FROM viewercategory WHERE catname = 'Audience') AS audience
+  FROM votes v JOIN viewers w ON v.viewerid = w.viewerid
+  WHERE v.edition_year IS NOT NULL AND v.partname IS NOT NULL AND v.vote BETWEEN 1 AND 5)
+SELECT edition_year, partname AS participant_name,
+       COUNT(vote) FILTER (WHERE jury) AS jury_votes,
+       AVG(vote) FILTER (WHERE jury) AS jury_mean,
+       COUNT(vote) FILTER (WHERE audience) AS audience_votes,
+       AVG(vote) FILTER (WHERE audience) AS audience_mean,
+       AVG(vote) FILTER (WHERE jury) - AVG(vote) FILTER (WHERE audience) AS mean_gap
+FROM labelled WHERE jury OR audience
+GROUP BY edition_year, partname
 """

@@ -93,13 +93,13 @@ def test_mode_totals_maps_and_documents(spark, gold):
 
 
 def test_invariants_between_report_forms(spark, gold):
-    total_r1 = reports.votes_by_demographic(spark, gold).agg(F.sum("total_votes")).first()[0]
-    total_r7 = reports.fact_extract(spark, gold).agg(F.sum("total_votes")).first()[0]
-    total_n1 = serving.mode_totals(spark, gold).agg(F.sum("total_votes")).first()[0]
-    assert total_r1 == total_r7 == total_n1 == 6
-    r2 = reports.votes_by_demographic_star(spark, gold)
-    w7 = star.fact_votes_summary(spark, gold).where(F.col("edition_year").isin(2021, 2023))
-    assert sorted(rows(r2)) == sorted(rows(w7))
+    normalized = reports.votes_by_demographic(spark, gold).agg(F.sum("total_votes")).first()[0]
+    extract = reports.fact_extract(spark, gold).agg(F.sum("total_votes")).first()[0]
+    by_mode = serving.mode_totals(spark, gold).agg(F.sum("total_votes")).first()[0]
+    assert normalized == extract == by_mode == 6
+    star_totals = reports.votes_by_demographic_star(spark, gold)
+    summary = star.fact_votes_summary(spark, gold).where(F.col("edition_year").isin(2021, 2023))
+    assert sorted(rows(star_totals)) == sorted(rows(summary))
 
 
 # -- bad and boundary inputs --------------------------------------------------
