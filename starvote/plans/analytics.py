@@ -292,3 +292,50 @@ SELECT edition_year, partname AS participant_name,
 FROM labelled WHERE jury OR audience
 GROUP BY edition_year, partname
 """
+
+
+def late_vote_share(spark: SparkSession, root: str) -> DataFrame:
+    """Votes cast before, on and after each edition's final night, per mode.
+
+    The final night is the calendar date holding the most vote rows of the
+    edition (the latest such date on a tie).  Reports rows per edition and
+    mode with the share cast after that date, to size the lateness limits of
+    the streaming jobs.  Rows with a null year or vote time are left out.
+    """
+    votes = (_votes(spark, root)
+             .where(F.col("edition_year").isNotNull() & F.col("votedate").isNotNull())
+             .select("edition_year", F.col("votemode").alias("vote_mode"),
+                     F.to_date("votedate").alias("vote_day")))
+    per_day = votes.groupBy("edition_year", "vote_day").agg(F.count(F.lit(1)).alias("n"))
+    # One row per edition and day reaches this window.
+    busiest = Window.partitionBy("edition_year").orderBy(F.col("n").desc(),
+                                                        F.col("vote_day").desc())
+    finals = (per_day.withColumn("_pos", F.row_number().over(busiest)).where("_pos = 1")
+              .select("edition_year", F.col("vote_day").alias("final_night")))
+    day = F.col("vote_day")
+    counted = (votes.join(finals, "edition_year")
+               .groupBy("edition_year", "vote_mode", "final_night")
+               .agg(F.count(F.lit(1)).alias("vote_rows"),
+                    F.count_if(day < F.col("final_night")).alias("early_rows"),
+                    F.count_if(day == F.col("final_night")).alias("final_night_rows"),
+                    F.count_if(day > F.col("final_night")).alias("late_rows")))
+    return counted.withColumn("late_share", F.col("late_rows") / F.col("vote_rows"))
+
+
+LATE_VOTE_SHARE_SQL = """
+WITH v AS (
+  SELECT edition_year, votemode AS vote_mode, CAST(votedate AS DATE) AS vote_day FROM votes
+  WHERE edition_year IS NOT NULL AND votedate IS NOT NULL),
+finals AS (
+  SELECT edition_year, vote_day AS final_night FROM (
+    SELECT edition_year, vote_day,
+           row_number() OVER (PARTITION BY edition_year ORDER BY COUNT(*) DESC, vote_day DESC) AS pos
+    FROM v GROUP BY edition_year, vote_day) WHERE pos = 1)
+SELECT v.edition_year, v.vote_mode, f.final_night, COUNT(*) AS vote_rows,
+       COUNT(*) FILTER (WHERE v.vote_day < f.final_night) AS early_rows,
+       COUNT(*) FILTER (WHERE v.vote_day = f.final_night) AS final_night_rows,
+       COUNT(*) FILTER (WHERE v.vote_day > f.final_night) AS late_rows,
+       COUNT(*) FILTER (WHERE v.vote_day > f.final_night) / COUNT(*) AS late_share
+FROM v JOIN finals f USING (edition_year)
+GROUP BY v.edition_year, v.vote_mode, f.final_night
+"""
