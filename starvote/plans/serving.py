@@ -220,10 +220,16 @@ def stored_maps(vote_maps: DataFrame) -> DataFrame:
                             "written_at")
 
 
+WIDE_KEY = ["edition_year", "participant_name"]
+
+
 def migrate_maps(new_maps: DataFrame, vote_maps: DataFrame, written_at: dt.datetime) -> DataFrame:
-    """Upsert map rows into the stored wide rows, replacing whole rows by key."""
+    """Upsert map rows into the stored wide rows, replacing whole rows by key.
+
+    Stored rows sharing a key are copies of one row and count once.
+    """
     fresh = new_maps.withColumn("written_at", F.lit(written_at).cast("timestamp_ntz"))
-    return upsert(stored_maps(vote_maps), fresh, ["edition_year", "participant_name"])
+    return upsert(stored_maps(vote_maps.dropDuplicates(WIDE_KEY)), fresh, WIDE_KEY)
 
 
 def migrate_wide_rows(spark: SparkSession, root: str, years=DEFAULT_YEARS,
@@ -253,7 +259,7 @@ def vote_maps_for_year(spark: SparkSession, root: str, year: int = 2021) -> Data
 def stale_vote_maps(spark: SparkSession, root: str, years=DEFAULT_YEARS) -> DataFrame:
     """Keys whose stored wide row is missing, extra or different from fresh totals."""
     fresh = votes_by_participant(spark, root, years).withColumnRenamed("votes", "fresh")
-    stored = (stored_maps(VotingTables(spark, root).vote_maps)
+    stored = (stored_maps(VotingTables(spark, root).vote_maps.dropDuplicates(WIDE_KEY))
               .where(F.col("edition_year").isin(*[int(y) for y in years]))
               .select("edition_year", "participant_name", F.col("votes").alias("stored")))
     both = stored.join(fresh, ["edition_year", "participant_name"], "full")
