@@ -41,24 +41,24 @@ def load_warehouse(tables: VotingTables, store: TableStore) -> dict[str, int]:
     flags = vote_flags(tables)
     split_path = run.write("vote_split", flags.withColumn("reason", reject_reason()))
     split = spark.read.schema(SPLIT_SCHEMA).parquet(split_path)
-    run.write("source_checks", rule_summary(tables, split))
-    run.write("quarantine_votes", split.where(F.col("reason").isNotNull())
-              .select(*VOTE_COLUMNS, "copies", "reason"))
     clean = split.where(F.col("reason").isNull()).select(*VOTE_COLUMNS)
     star = Star(tables, votes=clean)
-    for name in DIMENSIONS:
-        run.write(name, star.table(name))
+    # Checks, quarantine and dimensions do not depend on each other.
+    run.write_many(
+        [("source_checks", rule_summary(tables, split), {}),
+         ("quarantine_votes", split.where(F.col("reason").isNotNull())
+          .select(*VOTE_COLUMNS, "copies", "reason"), {})]
+        + [(name, star.table(name), {}) for name in DIMENSIONS])
     # Facts are computed from the written dimensions, not re-derived.
     written = Star(tables, votes=clean).use(**{
         name: spark.read.schema(STAR_SCHEMAS[name]).parquet(run.folder(name))
         for name in DIMENSIONS})
-    run.write("fact_votes", written.fact_votes, partition_by=("edition_year",),
-              sort_by=("participant_name",))
+    by_year = {"partition_by": ("edition_year",), "sort_by": ("participant_name",)}
+    run.write_many([("fact_votes", written.fact_votes, by_year),
+                    ("fact_county_votes", written.fact_county_votes, by_year)])
     written.use(fact_votes=spark.read.schema(STAR_SCHEMAS["fact_votes"])
                 .parquet(run.folder("fact_votes")))
-    for name in ("fact_votes_summary", "fact_county_votes"):
-        run.write(name, written.table(name), partition_by=("edition_year",),
-                  sort_by=("participant_name",))
+    run.write("fact_votes_summary", written.fact_votes_summary, **by_year)
     run.commit()
     return {name: run.row_counts[name] for name in PUBLISHED}
 

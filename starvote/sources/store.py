@@ -24,6 +24,7 @@ import os
 import re
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -64,6 +65,14 @@ class Run:
         tasks and files, and ``split_by`` (a high-cardinality column) lets
         even one hot ``sort_by`` value span several tasks.
         """
+        path, rows = self._write_folder(table, df, partition_by, sort_by, split_by, fmt)
+        self.row_counts[table] = self.row_counts.get(table, 0) + rows
+        self.entries.append((table, path, None))
+        return path
+
+    def _write_folder(self, table: str, df: DataFrame, partition_by: tuple[str, ...] = (),
+                      sort_by: tuple[str, ...] = (), split_by: tuple[str, ...] = (),
+                      fmt: str = "parquet") -> tuple[str, int]:
         path = self.folder(table)
         out = df
         if partition_by:
@@ -77,9 +86,24 @@ class Run:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        self.row_counts[table] = self.row_counts.get(table, 0) + observation.get["rows"]
-        self.entries.append((table, path, None))
-        return path
+        return path, observation.get["rows"]
+
+    def write_many(self, writes: list[tuple[str, DataFrame, dict]], threads: int = 4) -> list[str]:
+        """Write independent tables at once, as concurrent Spark jobs.
+
+        ``writes`` holds ``(table, df, options)`` with the options of
+        :meth:`write`.  Small tables leave most of the cluster idle when
+        written one after another; submitted together, their jobs share it.
+        The folders are listed in the given order whatever the finishing order.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, min(threads, len(writes)))) as pool:
+            futures = [pool.submit(self._write_folder, table, df, **options)
+                       for table, df, options in writes]
+            results = [f.result() for f in futures]
+        for (table, _, _), (path, rows) in zip(writes, results):
+            self.row_counts[table] = self.row_counts.get(table, 0) + rows
+            self.entries.append((table, path, None))
+        return [path for path, _ in results]
 
     def keep(self, table: str, paths: list[tuple[str, str | None]]) -> None:
         """List folders of an earlier commit as part of ``table`` in this run."""
