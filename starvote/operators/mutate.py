@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import shared_dir
 from .relational import BROADCAST_ROW_LIMIT
 
 
@@ -92,31 +93,28 @@ def surrogate_key(df: DataFrame, order_col: str, key_name: str,
 
     The keys depend only on the set of values, so every run over the same
     input gives the same keys.  A small input (at most ``small_limit``
-    values, checked) is numbered by one window.  A large numeric one is cut
-    into contiguous value ranges at approximate quantiles; each range is
-    numbered by its own task and shifted by the row count of all earlier
-    ranges, so no task holds more than about ``rows_per_bucket`` values.
+    values, checked) is numbered by one window.  A large one is cut into
+    contiguous value ranges by range partitioning; the ranges are frozen with
+    a checkpoint in the shared checkpoint folder (so counting them and
+    numbering them see the same cut), each range is numbered by its own task
+    and shifted by the row count of all earlier ranges, so no task holds more
+    than about ``rows_per_bucket`` values.
     """
     values = df.select(order_col).where(F.col(order_col).isNotNull()).distinct()
     if values.limit(small_limit + 1).count() <= small_limit:
         w = Window.orderBy(F.col(order_col))
         return values.withColumn(key_name, F.row_number().over(w).cast("long"))
-    if not isinstance(values.schema[order_col].dataType, T.NumericType):
-        raise ValueError("large surrogate keys need a numeric order column")
+    shared_dir(df.sparkSession)
     n = values.count()
-    buckets = max(2, math.ceil(n / rows_per_bucket))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(values.approxQuantile(order_col, probs, 0.001)))
-    # Bucket = number of bounds at or below the value: monotone in the value,
-    # so buckets are contiguous ranges.
-    bound_arr = F.array(*[F.lit(b).cast("double") for b in bounds])
-    bucket = F.size(F.filter(bound_arr, lambda b: b <= F.col(order_col).cast("double")))
-    bucketed = values.withColumn("_bucket", bucket)
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(
-            Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    w = Window.partitionBy("_bucket").orderBy(F.col(order_col))
-    return (bucketed.join(F.broadcast(offsets.select("_bucket", "_offset")), "_bucket")
+    parts = max(2, math.ceil(n / rows_per_bucket))
+    ranged = (values.repartitionByRange(parts, order_col)
+              .withColumn("_range", F.spark_partition_id()).checkpoint())
+    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per range reaches this window and the broadcast below.
+    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_offset"))
+    w = Window.partitionBy("_range").orderBy(F.col(order_col))
+    return (ranged.join(F.broadcast(offsets), "_range")
             .withColumn(key_name, (F.row_number().over(w) + F.col("_offset")).cast("long"))
-            .drop("_bucket", "_offset"))
+            .drop("_range", "_offset"))

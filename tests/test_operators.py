@@ -26,6 +26,12 @@ def test_surrogate_keys_are_dense_and_ordered_on_both_paths(spark):
     large = {r.viewerid: r.k for r in surrogate_key(df, "viewerid", "k", rows_per_bucket=200,
                                                     small_limit=10).collect()}
     assert small == want and large == want
+    names = df.select(F.when(F.col("viewerid").isNotNull(),
+                             F.format_string("v%d", "viewerid")).alias("name"))
+    large_names = {r.name: r.k for r in surrogate_key(names, "name", "k", rows_per_bucket=200,
+                                                      small_limit=10).collect()}
+    assert large_names == {name: rank for rank, name in
+                           enumerate(sorted(f"v{v}" for v in want), start=1)}
 
 
 def test_top_k_with_ties_matches_brute_force(spark):
