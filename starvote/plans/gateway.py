@@ -79,9 +79,14 @@ def classify_lines(tables: VotingTables, vote_batches: DataFrame | None = None)
     # Only valid lines take part in key matching, so rejected lines with
     # null keys never pile up in one task.
     good = lines.where("_valid")
-    # Keys already in votes: shrink votes to the keys the feed mentions (a
-    # semi join) before deduplicating them.
-    known = (tables.votes.select(*VOTE_KEY).join(good.select(*VOTE_KEY), VOTE_KEY, "left_semi")
+    # Keys already in votes.  A match needs the same vote time, so votes are
+    # first cut to the calendar days the feed covers: a broadcast semi join
+    # on the day, whose size is bounded by the calendar (four-digit years),
+    # so only votes of those days are shuffled to meet the feed's keys.
+    feed_days = good.select(F.to_date("votedate").alias("_day")).distinct()
+    same_days = tables.votes.select(*VOTE_KEY).join(
+        F.broadcast(feed_days), F.to_date(F.col("votedate")) == F.col("_day"), "left_semi")
+    known = (same_days.join(good.select(*VOTE_KEY), VOTE_KEY, "left_semi")
              .distinct().withColumn("_in_votes", F.lit(True)))
     first = F.row_number().over(Window.partitionBy(*VOTE_KEY).orderBy(*[F.col(c).asc() for c in ARRIVAL_ORDER]))
     good = (good.join(known, VOTE_KEY, "left").withColumn("_position", first)

@@ -2,7 +2,8 @@
 
 Jobs that cut lineage, keep streaming checkpoints or publish tables need a
 folder every executor can reach.  On a cluster that is the folder named by
-``spark.checkpoint.dir``; the library never invents a machine-local one.
+``spark.checkpoint.dir``, which must be set; only in local mode, where one
+machine is the whole cluster, is a folder created when none is named.
 """
 
 from __future__ import annotations
