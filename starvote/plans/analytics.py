@@ -48,13 +48,26 @@ def heavy_voters(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
 
 
 def voter_turnout(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct voters, ballots, vote rows and scored votes per edition and mode."""
-    return (_votes(spark, root)
-            .groupBy("edition_year", F.col("votemode").alias("vote_mode"))
-            .agg(F.count_distinct("viewerid").alias("voters"),
-                 F.count_distinct("viewerid", "votedate").alias("ballots"),
-                 F.count(F.lit(1)).alias("vote_rows"),
-                 F.count("vote").alias("scored_votes")))
+    """Distinct voters, ballots, vote rows and scored votes per edition and mode.
+
+    Counted in stages (ballot, then viewer, then edition and mode) rather
+    than with two distinct counts in one aggregate, which would copy every
+    vote row once per distinct count before the shuffle.
+    """
+    group = ["edition_year", "vote_mode"]
+    per_ballot = (_votes(spark, root).withColumnRenamed("votemode", "vote_mode")
+                  .groupBy(*group, "viewerid", "votedate")
+                  .agg(F.count(F.lit(1)).alias("n_rows"), F.count("vote").alias("n_scored")))
+    per_viewer = (per_ballot.groupBy(*group, "viewerid")
+                  .agg(F.count("votedate").alias("n_ballots"), F.sum("n_rows").alias("n_rows"),
+                       F.sum("n_scored").alias("n_scored")))
+    return (per_viewer.groupBy(*group)
+            .agg(F.count("viewerid").alias("voters"),
+                 F.sum(F.when(F.col("viewerid").isNotNull(), F.col("n_ballots")))
+                 .alias("ballots"),
+                 F.sum("n_rows").alias("vote_rows"), F.sum("n_scored").alias("scored_votes"))
+            .select(*group, "voters", F.coalesce("ballots", F.lit(0)).cast("long").alias("ballots"),
+                    F.col("vote_rows").cast("long"), F.col("scored_votes").cast("long")))
 
 
 def home_support_share(spark: SparkSession, root: str, label: str = AUDIENCE) -> DataFrame:
