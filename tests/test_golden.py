@@ -52,6 +52,8 @@ def test_home_county_votes_both_forms(spark, gold):
     expected = [("Cork", "Ann", 1), ("Cork", "Ann", 1), ("Dublin", "Bo", 0)]
     assert rows(reports.home_county_votes(spark, gold)) == expected
     assert rows(reports.home_county_votes_star(spark, gold)) == expected
+    assert rows(reports.home_county_votes(spark, gold, include_year=True)) == [
+        ("Cork", "Ann", 1, 2021), ("Cork", "Ann", 1, 2023), ("Dublin", "Bo", 0, 2023)]
 
 
 def test_income_both_forms(spark, gold):
