@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import DEFAULT_YEARS
@@ -26,6 +26,17 @@ from ..sources.tables import VotingTables
 from .star import Star, with_star
 
 
+def utc_now_ntz(moment: dt.datetime) -> Column:
+    """``moment`` as a zone-less timestamp literal, its UTC wall-clock time.
+
+    Built from text, so neither the Python nor the session time zone shifts it.
+    """
+    if moment.tzinfo is not None:
+        moment = moment.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return F.to_timestamp_ntz(F.lit(moment.strftime("%Y-%m-%d %H:%M:%S.%f")),
+                              F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS"))
+
+
 # -- totals, maps and documents ----------------------------------------------
 
 def totals_by_mode(star: Star, years=DEFAULT_YEARS) -> DataFrame:
@@ -187,7 +198,7 @@ def insert_new_documents(spark: SparkSession, root: str, years=DEFAULT_YEARS,
     store = TableStore(spark, store_root)
     manifest = store.manifest()
     run = store.begin()
-    saved_at = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
+    saved_at = utc_now_ntz(dt.datetime.now(dt.timezone.utc))
     additions = decided.where("saved").select(
         F.col("_id").alias("doc_id"), F.col("type").alias("doc_type"),
         F.to_json(F.struct("_id", "type", "data")).alias("body"), saved_at.alias("saved_at"))
@@ -228,7 +239,7 @@ def migrate_maps(new_maps: DataFrame, vote_maps: DataFrame, written_at: dt.datet
 
     Stored rows sharing a key are copies of one row and count once.
     """
-    fresh = new_maps.withColumn("written_at", F.lit(written_at).cast("timestamp_ntz"))
+    fresh = new_maps.withColumn("written_at", utc_now_ntz(written_at))
     return upsert(stored_maps(vote_maps.dropDuplicates(WIDE_KEY)), fresh, WIDE_KEY)
 
 
