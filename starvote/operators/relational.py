@@ -45,10 +45,13 @@ def with_match_flag(df: DataFrame, keys: DataFrame, on: str, flag: str,
     """Add boolean ``flag``: whether ``df[on]`` occurs in ``keys[key_col]``.
 
     The key side is reduced to distinct non-null values first, so the join
-    never multiplies rows.
+    never multiplies rows.  Rows whose ``on`` is null can match nothing and
+    bypass the join: shuffled on a null key they would all meet in one task.
     """
     key_col = key_col or on
     distinct_keys = (keys.select(F.col(key_col).alias(on)).where(F.col(on).isNotNull())
                      .distinct().withColumn(flag, F.lit(True)))
-    return (df.join(distinct_keys, on=on, how="left")
-            .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
+    matched = (df.where(F.col(on).isNotNull()).join(distinct_keys, on=on, how="left")
+               .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
+    unmatched = df.where(F.col(on).isNull()).withColumn(flag, F.lit(False))
+    return matched.unionByName(unmatched)
