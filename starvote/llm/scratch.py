@@ -1,0 +1,19 @@
+"""Intermediate results that outlive lost executors."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ..session import shared_dir
+
+
+def durable(frame: DataFrame) -> DataFrame:
+    """``frame`` written once to the shared checkpoint folder and read from there after.
+
+    Later steps neither recompute it nor depend on the executors that made it.
+    """
+    context = frame.sparkSession.sparkContext
+    folder = shared_dir(frame.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return frame.checkpoint()
