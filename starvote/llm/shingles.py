@@ -63,12 +63,16 @@ def blocks(texts: Sequence[str | None], limit: int = BLOCK_BYTES) -> Iterator[tu
         yield first, held
 
 
-def word_hashes(raws: list[bytes], fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word of the texts in order, and the number of words of each text."""
+def word_hashes(raws: list[bytes], fold_case: bool = True,
+                gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of the texts in order, and the number of words of each text.
+
+    ``gaps`` tells for every byte value whether it parts words.
+    """
     data = np.frombuffer(b"\n".join([*raws, b""]), dtype=np.uint8)
     if not len(data):
         return np.zeros(0, dtype=np.uint64), np.zeros(len(raws), dtype=np.int64)
-    space = _SPACE[data]
+    space = gaps[data]
     edges = np.flatnonzero(np.diff(space, prepend=True))
     starts, ends = edges[0::2], edges[1::2]
     up, down = _POWERS.upto(len(data) + 1)
