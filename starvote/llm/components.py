@@ -28,6 +28,14 @@ def _link_smaller(edges: DataFrame) -> DataFrame:
     return moved.unionByName(lowest.select("a", F.col("low").alias("b")))
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node has one edge or is pointed at, but never both."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("into")))
+    return ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into")).where(
+        "out + into > 1").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for every node of ``edges(a, b)``.
 
@@ -35,12 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = durable(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                     .distinct())
-    seen = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if state == seen:
-            break
-        seen = state
+    while not _settled(edges):
         edges = durable(_link_smaller(_link_larger(edges).distinct()).distinct())
     roots = edges.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

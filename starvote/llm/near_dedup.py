@@ -12,8 +12,8 @@
 4. Families are compared on full shingle sets, in cells of bounded size.  A
    family is cut by set size, since sets whose sizes differ by more than the
    similarity allows can't be linked, and then at random; every two cells that
-   may hold a link meet once.  A cell returns only the links that join
-   different groups, never all pairs.
+   may hold a link meet once.  A cell returns one link per text, never all
+   pairs.
 
 Texts with equal sets are folded into one before step 2.
 
@@ -40,7 +40,7 @@ from .shingles import blocks, mix, shingle_sets
 ROWS = 7
 BANDS = 30
 PERMUTATIONS = ROWS * BANDS // 2
-CELL_SHINGLES = 400_000
+CELL_SHINGLES = 150_000
 CELL_TEXTS = 2_000
 
 _RNG = np.random.default_rng(77)
@@ -91,10 +91,9 @@ def _signatures(width: int):
 
 def _cell_links(width: int, percent: int):
     def run(table: pa.Table) -> pa.Table:
-        """Links that join different groups among one cell's texts."""
+        """Links among one cell's texts, given as a link of each text to the smallest id of its group."""
         ids = table.column("id").to_numpy()
         side = table.column("side").to_numpy()
-        found_a, found_b = [], []
         parts = [shingle_sets(raws, width) for _, raws in blocks(table.column("text").to_pylist())]
         counts = np.concatenate([c for _, c in parts])
         codes = np.unique(np.concatenate([h for h, _ in parts]), return_inverse=True)[1]
@@ -119,9 +118,10 @@ def _cell_links(width: int, percent: int):
             for v in np.flatnonzero(open_ & (100 * shared >= percent * union)):
                 if group[v] != group[u]:
                     group[group == group[v]] = group[u]
-                    found_a.append(ids[u])
-                    found_b.append(ids[v])
-        return pa.table({"a": pa.array(found_a, pa.int64()), "b": pa.array(found_b, pa.int64())})
+        lowest = np.full(len(ids), np.iinfo(np.int64).max)
+        np.minimum.at(lowest, group, ids)
+        linked = ids != lowest[group]
+        return pa.table({"a": pa.array(ids[linked], pa.int64()), "b": pa.array(lowest[group][linked], pa.int64())})
     return run
 
 
