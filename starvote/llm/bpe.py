@@ -8,6 +8,11 @@
    chunk that asked.
 3. Texts and tokens join by chunk; each text is put together by position.
 
+Texts are read once for their words and once for their numbers, which is cheaper
+than to store both.  A chunk is named by a digest of its words in order; should
+the second reading come in another order, as after an unrepeatable shuffle, the
+names differ and the job fails rather than mix up texts.
+
 Words end where the split pattern always ends a match, before white space, so
 encoding word by word gives the tokens of the whole text.  Decoding looks every
 token up in the table of token bytes.
@@ -22,6 +27,7 @@ Tokens are little-endian unsigned 32-bit numbers in one binary value per text.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import re
 import zlib
@@ -33,10 +39,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_type
 
 from ..sources.tables import table_path
-from .scratch import durable
 
 # How the vocabulary's texts are split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -93,11 +98,12 @@ def joined(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, picks: np.
 
 
 def _pack(values: np.ndarray) -> bytes:
-    return zlib.compress(values.astype("<u4").tobytes(), 1)
+    """Numbers compressed with all their first bytes first, then all second ones, and so on."""
+    return zlib.compress(values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(data), dtype="<u4")
+    return np.frombuffer(zlib.decompress(data), dtype=np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
 
 class _Numbers(dict):
@@ -108,42 +114,51 @@ class _Numbers(dict):
         return number
 
 
-def _number_words(buckets: int, schema: pa.Schema):
-    """Texts as word numbers, and the words themselves by ``bucket``, chunk by chunk."""
-    id_type = schema.field("id").type
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list, list[np.ndarray], list[bytes]]]:
+    """Name, ids, word numbers by text and distinct words of every chunk."""
+    part = TaskContext.get().partitionId().to_bytes(8, "little")
+    ids, texts, numbers, size = [], [], _Numbers(), 0
 
-    def emit(chunk: int, ids: list, texts: list[np.ndarray], numbers: _Numbers) -> Iterator[pa.RecordBatch]:
+    def closed() -> tuple[int, list, list[np.ndarray], list[bytes]]:
         words = [word.encode() for word in numbers]
-        bucket = np.array([zlib.crc32(word) % buckets for word in words], dtype=np.int64)
-        order = np.argsort(bucket, kind="stable")
-        place = np.empty(len(words), dtype=np.int64)
-        place[order] = np.arange(len(words))  # words are renumbered by bucket
-        yield pa.RecordBatch.from_arrays([
-            pa.array([chunk] * len(ids), pa.int64()), pa.array(ids, id_type), pa.nulls(len(ids), pa.int32()),
-            pa.array([_pack(place[t]) for t in texts], pa.binary())], schema=schema)
-        used, first = np.unique(bucket[order], return_index=True)
-        ends = [*first[1:], len(words)]
-        yield pa.RecordBatch.from_arrays([
-            pa.array([chunk] * len(used), pa.int64()), pa.nulls(len(used), id_type), pa.array(used, pa.int32()),
-            pa.array([_END.join([words[i] for i in order[a:b]]) for a, b in zip(first, ends)], pa.binary())],
-            schema=schema)
+        name = hashlib.blake2b(_END.join([part, *words]), digest_size=8).digest()
+        return int.from_bytes(name, "little", signed=True), ids, texts, words
+
+    for batch in batches:
+        for id_, text in zip(batch.column(0), batch.column(1)):
+            text = text.as_py() or ""
+            found = _WORD.findall(text)
+            ids.append(id_.as_py())
+            texts.append(np.fromiter(map(numbers.__getitem__, found), dtype=np.int64, count=len(found)))
+            size += len(text)
+            if size > CHUNK_BYTES:
+                yield closed()
+                ids, texts, numbers, size = [], [], _Numbers(), 0
+    if ids:
+        yield closed()
+
+
+def _numbered_texts(id_type: pa.DataType):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, ids, texts, _ in _chunks(batches):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([name] * len(ids), pa.int64()), pa.array(ids, id_type),
+                 pa.array(map(_pack, texts), pa.binary())], names=["chunk", "id", "data"])
+    return run
 
+
+def _distinct_words(buckets: int):
+    """Words of every chunk by bucket, in order of their numbers; bucket -1 lists the bucket of every number."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk = TaskContext.get().partitionId() << 32
-        ids, texts, numbers, size = [], [], _Numbers(), 0
-        for batch in batches:
-            for id_, text in zip(batch.column(0), batch.column(1)):
-                text = text.as_py() or ""
-                found = _WORD.findall(text)
-                ids.append(id_.as_py())
-                texts.append(np.fromiter(map(numbers.__getitem__, found), dtype=np.int64, count=len(found)))
-                size += len(text)
-                if size > CHUNK_BYTES:
-                    yield from emit(chunk, ids, texts, numbers)
-                    chunk += 1
-                    ids, texts, numbers, size = [], [], _Numbers(), 0
-        if ids:
-            yield from emit(chunk, ids, texts, numbers)
+        for name, _, _, words in _chunks(batches):
+            bucket = np.array([zlib.crc32(word) % buckets for word in words], dtype=np.int64)
+            order = np.argsort(bucket, kind="stable")
+            used, first = np.unique(bucket[order], return_index=True)
+            ends = [*first[1:], len(words)]
+            blobs = [_END.join([words[i] for i in order[a:b]]) for a, b in zip(first, ends)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([name] * (len(used) + 1), pa.int64()), pa.array([-1, *used], pa.int32()),
+                 pa.array([_pack(bucket), *blobs], pa.binary())], names=["chunk", "bucket", "data"])
     return run
 
 
@@ -153,7 +168,10 @@ def _encode_words(vocabulary: Vocabulary):
         known: dict[bytes, np.ndarray] = {}
         for batch in batches:
             packed = []
-            for blob in batch.column(2).to_pylist():
+            for bucket, blob in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                if bucket < 0:
+                    packed.append(blob)
+                    continue
                 words = blob.split(_END)
                 for word in words:
                     if word not in known:
@@ -168,11 +186,18 @@ def _encode_words(vocabulary: Vocabulary):
 
 def _assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
     """Tokens of one chunk's texts by position."""
-    parts = [_unpack(blob).astype(np.int64) for blob in words.sort_by("bucket").column("tokens").to_pylist()]
-    sizes = np.concatenate([p[1:1 + p[0]] for p in parts] or [np.zeros(0, dtype=np.int64)])
-    tokens = np.concatenate([p[1 + p[0]:] for p in parts] or [np.zeros(0, dtype=np.int64)]).astype("<u4")
-    starts = np.cumsum(sizes) - sizes
-    found = [joined(tokens, starts, sizes, _unpack(blob)).tobytes() for blob in texts.column("data").to_pylist()]
+    if texts.num_rows and not words.num_rows:
+        raise RuntimeError("texts came in another order when read again; store them before encoding")
+    if not texts.num_rows:
+        return pa.table({"id": texts.column("id"), "tokens": pa.array([], pa.binary())})
+    buckets, *parts = [_unpack(blob).astype(np.int64) for blob in words.sort_by("bucket").column("tokens").to_pylist()]
+    none = np.zeros(0, dtype=np.int64)
+    sizes = np.concatenate([none, *(p[1:1 + p[0]] for p in parts)])
+    tokens = np.concatenate([none, *(p[1 + p[0]:] for p in parts)]).astype("<u4")
+    order = np.argsort(buckets, kind="stable")
+    starts, lengths = np.empty_like(sizes), np.empty_like(sizes)
+    starts[order], lengths[order] = np.cumsum(sizes) - sizes, sizes
+    found = [joined(tokens, starts, lengths, _unpack(blob)).tobytes() for blob in texts.column("data").to_pylist()]
     return pa.table({"id": texts.column("id"), "tokens": pa.array(found, pa.binary())})
 
 
@@ -183,11 +208,10 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_
     id_type = rows.schema["id"].dataType
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     schema = T.StructType([T.StructField("chunk", T.LongType()), T.StructField("id", id_type),
-                           T.StructField("bucket", T.IntegerType()), T.StructField("data", T.BinaryType())])
-    numbered = durable(rows.mapInArrow(_number_words(buckets, to_arrow_schema(schema)), schema))
-    words = numbered.where("bucket is not null").select("chunk", "bucket", "data").repartition("bucket")
+                           T.StructField("data", T.BinaryType())])
+    texts = rows.mapInArrow(_numbered_texts(to_arrow_type(id_type)), schema)
+    words = rows.mapInArrow(_distinct_words(buckets), "chunk long, bucket int, data binary").repartition("bucket")
     encoded = words.mapInArrow(_encode_words(vocabulary), "chunk long, bucket int, tokens binary")
-    texts = numbered.where("bucket is null").select("chunk", "id", "data")
     result = T.StructType([T.StructField("id", id_type), T.StructField("tokens", T.BinaryType())])
     return texts.groupBy("chunk").cogroup(encoded.groupBy("chunk")).applyInArrow(
         _assemble, result).withColumnRenamed("id", id_column)
