@@ -2,7 +2,8 @@
 
 Gateways send every field as text.  These expressions accept exactly one
 layout per field and return null for anything else, so a parse never guesses.
-They are built-in column expressions (regular expressions plus ``try_``
+Patterns end with ``\\z``, the very end of the text; ``$`` would also accept a
+line terminator there.  They are built-in column expressions (regular expressions plus ``try_``
 functions), so a bad value never raises under ANSI mode and no Python runs.
 """
 
@@ -14,13 +15,13 @@ from pyspark.sql import functions as F
 from ..schemas import SCORE_RANGE, VOTE_MODES
 
 # Leading and trailing white space (space, tab, line breaks, form feeds).
-_EDGE_SPACE = r"^\s+|\s+$"
+_EDGE_SPACE = r"^\s+|\s+\z"
 # Vote times: four-digit year, dash, month, dash, day, one space, then hours
 # 00 to 23, minutes and seconds 00 to 59.  Calendar validity (no 30 February)
 # is left to try_make_timestamp_ntz.
-TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)$"
+TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)\z"
 # A plain decimal integer: digits only, no sign, point or exponent.
-INTEGER_PATTERN = r"^[0-9]+$"
+INTEGER_PATTERN = r"^[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -59,13 +60,13 @@ def score_digit(c: Column | str) -> Column:
     """A single digit within the allowed score range, as int; else null."""
     low, high = SCORE_RANGE
     text = trimmed(c)
-    return F.when(text.rlike(rf"^[{low}-{high}]$"), text.cast("int"))
+    return F.when(text.rlike(rf"^[{low}-{high}]\z"), text.try_cast("int"))
 
 
 def score_is_valid(c: Column | str) -> Column:
     """True for a score digit, an empty text or a null (no score given)."""
     text = trimmed(c)
-    return F.coalesce(text.rlike(r"^$") | score_digit(c).isNotNull(), F.lit(True))
+    return F.coalesce((text == "") | score_digit(c).isNotNull(), F.lit(True))
 
 
 def valid_mode(c: Column | str) -> Column:

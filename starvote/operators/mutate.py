@@ -8,14 +8,11 @@ rows with surrogate keys and filling omitted columns with defaults.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import shared_dir
-from .relational import BROADCAST_ROW_LIMIT
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -86,29 +83,27 @@ def with_defaults(df: DataFrame, defaults: dict[str, tuple[object, T.DataType |
     return df.withColumns(missing) if missing else df
 
 
-def surrogate_key(df: DataFrame, order_col: str, key_name: str,
-                  rows_per_bucket: int = 2_000_000,
-                  small_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def number_values(df: DataFrame, order_col: str, key_name: str) -> DataFrame:
+    """Number the distinct values of ``order_col`` 1..n in ascending order, for tables of fixed size.
+
+    One task orders all values; use :func:`surrogate_key` for tables that grow.
+    """
+    values = df.select(order_col).where(F.col(order_col).isNotNull()).distinct()
+    return values.withColumn(key_name, F.row_number().over(Window.orderBy(order_col)).cast("long"))
+
+
+def surrogate_key(df: DataFrame, order_col: str, key_name: str) -> DataFrame:
     """Number the distinct values of ``order_col`` 1..n, dense, in ascending order.
 
     The keys depend only on the set of values, so every run over the same
-    input gives the same keys.  A small input (at most ``small_limit``
-    values, checked) is numbered by one window.  A large one is cut into
-    contiguous value ranges by range partitioning; the ranges are frozen with
-    a checkpoint in the shared checkpoint folder (so counting them and
-    numbering them see the same cut), each range is numbered by its own task
-    and shifted by the row count of all earlier ranges, so no task holds more
-    than about ``rows_per_bucket`` values.
+    input gives the same keys.  Values are cut into contiguous ranges, one per
+    shuffle partition, and frozen with a checkpoint in the shared folder, so
+    counting and numbering see the same cut.  Each range is numbered by its own
+    task and shifted by the row count of all earlier ranges.
     """
-    values = df.select(order_col).where(F.col(order_col).isNotNull()).distinct()
-    if values.limit(small_limit + 1).count() <= small_limit:
-        w = Window.orderBy(F.col(order_col))
-        return values.withColumn(key_name, F.row_number().over(w).cast("long"))
     shared_dir(df.sparkSession)
-    n = values.count()
-    parts = max(2, math.ceil(n / rows_per_bucket))
-    ranged = (values.repartitionByRange(parts, order_col)
-              .withColumn("_range", F.spark_partition_id()).checkpoint())
+    values = df.select(order_col).where(F.col(order_col).isNotNull()).distinct()
+    ranged = values.repartitionByRange(order_col).withColumn("_range", F.spark_partition_id()).checkpoint()
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     # One row per range reaches this window and the broadcast below.
     offsets = counts.select("_range", F.coalesce(F.sum("_n").over(

@@ -5,22 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a dimension may have to be shipped whole to every task.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``dim`` only after proving it holds at most ``max_rows`` rows.
-
-    The proof reads at most ``max_rows + 1`` rows.  A larger dimension is
-    returned as is, so the join falls back to a shuffle and adaptive execution
-    still converts it to a broadcast at run time if it turns out small.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
 def label_id(dim: DataFrame, label_col: str, id_col: str, label: str) -> Column:
     """The id whose label equals ``label`` exactly, as an uncorrelated subquery.
 
@@ -45,13 +29,12 @@ def with_match_flag(df: DataFrame, keys: DataFrame, on: str, flag: str,
     """Add boolean ``flag``: whether ``df[on]`` occurs in ``keys[key_col]``.
 
     The key side is reduced to distinct non-null values first, so the join
-    never multiplies rows.  Rows whose ``on`` is null can match nothing and
-    bypass the join: shuffled on a null key they would all meet in one task.
+    never multiplies rows.  Rows whose ``on`` is null match nothing; a second
+    key, a hash of the row, spreads them over all tasks.
     """
     key_col = key_col or on
     distinct_keys = (keys.select(F.col(key_col).alias(on)).where(F.col(on).isNotNull())
-                     .distinct().withColumn(flag, F.lit(True)))
-    matched = (df.where(F.col(on).isNotNull()).join(distinct_keys, on=on, how="left")
-               .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
-    unmatched = df.where(F.col(on).isNull()).withColumn(flag, F.lit(False))
-    return matched.unionByName(unmatched)
+                     .distinct().withColumns({"_spread": F.lit(0).cast("long"), flag: F.lit(True)}))
+    spread = F.when(F.col(on).isNull(), F.xxhash64(*df.columns)).otherwise(F.lit(0).cast("long"))
+    return (df.withColumn("_spread", spread).join(distinct_keys, [on, "_spread"], "left")
+            .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))).drop("_spread"))

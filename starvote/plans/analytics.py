@@ -9,7 +9,7 @@ single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import valid_mode
@@ -17,7 +17,7 @@ from ..functions.tariff import EXACT_YEAR_TARIFF
 from ..operators.ranking import top_k_with_ties
 from ..operators.relational import label_id
 from ..schemas import SCORE_RANGE
-from ..sources.tables import VotingTables
+from ..sources.tables import VotingTables, read_table
 from .reports import AUDIENCE, INCOME_TYPE
 
 
@@ -161,12 +161,40 @@ def vote_charges(spark: SparkSession, root: str) -> DataFrame:
     return per_day.withColumn("charge", (price * F.col("vote_rows")).cast(INCOME_TYPE))
 
 
-def approx_distinct_voters(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct voters per act and edition (HyperLogLog++, ~1% error)."""
+def approx_distinct_voters(spark: SparkSession, root: str, precision: int = 14) -> DataFrame:
+    """Estimated distinct voters per act and edition, from one sketch each (about 0.7% error)."""
     return (_votes(spark, root)
             .where(F.col("edition_year").isNotNull() & F.col("partname").isNotNull())
             .groupBy("edition_year", "partname")
-            .agg(F.approx_count_distinct("viewerid", rsd).cast("double").alias("approx_voters")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("viewerid", precision)).cast("double")
+                 .alias("approx_voters")))
+
+
+def refund_closed_line_votes(spark: SparkSession, root: str) -> DataFrame:
+    """What each viewer is owed per edition for votes charged before the lines opened or after they closed."""
+    nights = read_table(spark, root, "final_nights").select(
+        F.col("edyear").alias("edition_year"), "opens_at", "closes_at")
+    price = EXACT_YEAR_TARIFF.price(F.col("edition_year"), F.col("votemode"))
+    early, late = F.col("votedate") < F.col("opens_at"), F.col("votedate") >= F.col("closes_at")
+    charged = (_votes(spark, root).withColumn("price", price).where("price > 0")
+               .join(nights, "edition_year").where(early | late))
+    return charged.groupBy("viewerid", "edition_year").agg(
+        F.count_if(early).alias("early_votes"), F.count_if(late).alias("late_votes"),
+        F.sum("price").cast(INCOME_TYPE).alias("refund"))
+
+
+def voter_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each edition's new voters vote again in every later edition."""
+    editions = read_table(spark, root, "edition").select(F.col("edyear").alias("edition_year")).distinct()
+    # A viewer's set holds at most one year per edition.
+    years = (_votes(spark, root).join(editions, "edition_year", "left_semi").groupBy("viewerid")
+             .agg(F.collect_set("edition_year").alias("years")))
+    voters = (years.select(F.array_min("years").alias("cohort_year"), F.explode("years").alias("edition_year"))
+              .groupBy("cohort_year", "edition_year").agg(F.count(F.lit(1)).alias("voters")))
+    first = Window.partitionBy("cohort_year")
+    size = F.max(F.when(F.col("edition_year") == F.col("cohort_year"), F.col("voters"))).over(first)
+    return (voters.withColumn("cohort_size", size)
+            .withColumn("retention", F.col("voters") / F.col("cohort_size")))
 
 
 # -- reference SQL (DuckDB) --------------------------------------------------
@@ -249,19 +277,6 @@ LEFT JOIN viewercategory vc ON w.category = vc.catid
 GROUP BY ALL
 """
 
-VOTE_CHARGES_SQL = """
-SELECT edition_year, votemode AS vote_mode, CAST(votedate AS DATE) AS vote_day,
-       COUNT(*) AS vote_rows,
-       CAST(SUM(CASE
-         WHEN edition_year = 2021 AND votemode IN ('Facebook', 'Instagram') THEN 0.20
-         WHEN edition_year = 2021 AND votemode IN ('Web', 'Phone') THEN 0.50
-         WHEN edition_year = 2023 AND votemode IN ('Facebook', 'Instagram') THEN 0.50
-         WHEN edition_year = 2023 AND votemode IN ('Web', 'Phone') THEN 1.00
-         ELSE 0 END) AS DECIMAL(18,2)) AS charge
-FROM votes GROUP BY ALL
-"""
-
-
 def jury_vs_audience(spark: SparkSession, root: str, jury: str = "Jury",
                      audience: str = AUDIENCE) -> DataFrame:
     """Per edition and act, scored votes and mean score from jury and from
@@ -315,23 +330,23 @@ def late_vote_share(spark: SparkSession, root: str) -> DataFrame:
     mode with the share cast after that date, to size the lateness limits of
     the streaming jobs.  Rows with a null year or vote time are left out.
     """
-    votes = (_votes(spark, root)
-             .where(F.col("edition_year").isNotNull() & F.col("votedate").isNotNull())
-             .select("edition_year", F.col("votemode").alias("vote_mode"),
-                     F.to_date("votedate").alias("vote_day")))
-    per_day = votes.groupBy("edition_year", "vote_day").agg(F.count(F.lit(1)).alias("n"))
-    # One row per edition and day reaches this window.
-    busiest = Window.partitionBy("edition_year").orderBy(F.col("n").desc(),
-                                                        F.col("vote_day").desc())
-    finals = (per_day.withColumn("_pos", F.row_number().over(busiest)).where("_pos = 1")
-              .select("edition_year", F.col("vote_day").alias("final_night")))
-    day = F.col("vote_day")
-    counted = (votes.join(finals, "edition_year")
-               .groupBy("edition_year", "vote_mode", "final_night")
-               .agg(F.count(F.lit(1)).alias("vote_rows"),
-                    F.count_if(day < F.col("final_night")).alias("early_rows"),
-                    F.count_if(day == F.col("final_night")).alias("final_night_rows"),
-                    F.count_if(day > F.col("final_night")).alias("late_rows")))
+    per_mode = (_votes(spark, root)
+                .where(F.col("edition_year").isNotNull() & F.col("votedate").isNotNull())
+                .groupBy("edition_year", F.col("votemode").alias("vote_mode"),
+                         F.to_date("votedate").alias("vote_day"))
+                .agg(F.count(F.lit(1)).alias("n")))
+    # From here on there is one row per edition, mode and day.
+    per_day = per_mode.groupBy("edition_year", "vote_day").agg(F.sum("n").alias("n"))
+    finals = per_day.groupBy("edition_year").agg(
+        F.max(F.struct("n", "vote_day"))["vote_day"].alias("final_night"))
+    day, night = F.col("vote_day"), F.col("final_night")
+
+    def rows(when: Column) -> Column:
+        return F.coalesce(F.sum(F.when(when, F.col("n"))), F.lit(0))
+
+    counted = (per_mode.join(finals, "edition_year").groupBy("edition_year", "vote_mode", "final_night")
+               .agg(F.sum("n").alias("vote_rows"), rows(day < night).alias("early_rows"),
+                    rows(day == night).alias("final_night_rows"), rows(day > night).alias("late_rows")))
     return counted.withColumn("late_share", F.col("late_rows") / F.col("vote_rows"))
 
 

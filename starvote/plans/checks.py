@@ -18,6 +18,8 @@ from ..operators.quality import (check_domain, check_foreign_key, check_length,
                                  null_counts, too_long)
 from ..operators.relational import with_match_flag
 from ..schemas import (CATEGORY_NAMES, NORMALIZED_TABLES, SCORE_RANGE, SOURCE_RULES)
+from ..session import default_store_root
+from ..sources.store import TableStore
 from ..sources.tables import VotingTables
 
 VOTE_KEY = ["viewerid", "votedate", "partname"]
@@ -292,9 +294,26 @@ def clean_votes(split: DataFrame) -> DataFrame:
     return split.where(F.col("reason").isNull()).select(*VOTE_COLUMNS)
 
 
-def quarantine_bad_votes(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct vote rows with copy counts and a reject reason (null when clean)."""
-    return split_votes(VotingTables(spark, root))
+def store_split(tables: VotingTables, store: TableStore) -> DataFrame:
+    """Store clean vote rows as ``votes`` and rejected ones, with their reasons, as ``quarantine``.
+
+    The split is computed once and written; both tables come from the written
+    rows.  Returns all rows as stored, clean ones with a null reason.
+    """
+    split = split_votes(tables)
+    run = store.begin()
+    written = tables.spark.read.schema(split.schema).parquet(run.write("split", split))
+    run.write("votes", clean_votes(written), partition_by=("edition_year",), sort_by=("partname",),
+              split_by=("votedate",))
+    run.write("quarantine", written.where(F.col("reason").isNotNull()))
+    run.commit()
+    return store.read("split", split.schema)
+
+
+def quarantine_bad_votes(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Store clean and rejected vote rows; all distinct rows with copy counts and reject reason."""
+    store = TableStore(spark, store_root or default_store_root(spark, "quarantine", root))
+    return store_split(VotingTables(spark, root), store)
 
 
 # -- reference SQL (DuckDB) --------------------------------------------------

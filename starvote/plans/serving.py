@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import DEFAULT_YEARS
 from ..functions.documents import document_id, envelope, upper_initial
@@ -23,7 +24,7 @@ from ..schemas import SOURCE_SCHEMAS
 from ..session import default_store_root
 from ..sources.store import TableStore
 from ..sources.tables import VotingTables
-from .star import Star, with_star
+from .star import Star
 
 
 def utc_now_ntz(moment: dt.datetime) -> Column:
@@ -125,7 +126,7 @@ def rebuild_document_store(totals: DataFrame, store: TableStore, export_root: st
     run.write("documents", saved, partition_by=("edition_year",), sort_by=("_id",))
     conflicts = ordered.where(F.col("attempt") > 1).select("_id", "type", "attempt", "data")
     run.write("conflicts", conflicts)
-    published = store.spark.read.parquet(run.folder("documents"))
+    published = store.spark.read.schema(saved.schema).parquet(run.folder("documents"))
     export = f"{export_root.rstrip('/')}/run={run.run_id}"
     if bare_votes:
         lines = published.select(F.when(F.col("type") == "vote", F.to_json("data"))
@@ -142,9 +143,10 @@ def rebuild_document_store(totals: DataFrame, store: TableStore, export_root: st
 def document_store_counts(store: TableStore) -> DataFrame:
     """Saved and refused documents per type (vote and fact always present)."""
     manifest = store.manifest()
-    saved = store.read("documents", manifest=manifest).groupBy("type") \
+    typed = T.StructType([T.StructField("type", T.StringType())])
+    saved = store.read("documents", typed, manifest).groupBy("type") \
         .agg(F.count(F.lit(1)).alias("n_docs"))
-    refused = store.read("conflicts", manifest=manifest).groupBy("type") \
+    refused = store.read("conflicts", typed, manifest).groupBy("type") \
         .agg(F.count(F.lit(1)).alias("n_conflicts"))
     types = store.spark.createDataFrame([("vote",), ("fact",)], "type string")
     return (types.join(saved, "type", "left").join(refused, "type", "left")
@@ -279,65 +281,12 @@ def stale_vote_maps(spark: SparkSession, root: str, years=DEFAULT_YEARS) -> Data
               .when(~same, "changed"))
     return (both.withColumn("status", status).where(F.col("status").isNotNull())
             .select("edition_year", "participant_name", "status",
-                    F.coalesce(F.size("stored"), F.lit(0)).cast("int").alias("stored_modes"),
-                    F.coalesce(F.size("fresh"), F.lit(0)).cast("int").alias("fresh_modes")))
+                    F.when(F.col("stored").isNull(), 0).otherwise(F.size("stored")).cast("int").alias("stored_modes"),
+                    F.when(F.col("fresh").isNull(), 0).otherwise(F.size("fresh")).cast("int").alias("fresh_modes")))
 
 
 # -- reference SQL (DuckDB) --------------------------------------------------
 
-MODE_TOTALS_SQL = with_star("""
-SELECT v.edition_year, v.participant_name, v.vote_mode, SUM(v.total_votes) AS total_votes
-FROM fact_votes v JOIN dim_participant p ON v.participant_name = p.participant_name
-WHERE v.edition_year IN (2021, 2023)
-GROUP BY ALL
-""")
-
-_MODE_TOTALS_CTE = MODE_TOTALS_SQL.replace("WITH ", "WITH mode_totals AS (WITH ", 1) + ")"
-
-VOTES_BY_PARTICIPANT_SQL = f"""
-{_MODE_TOTALS_CTE}
-SELECT edition_year, participant_name, map_from_entries(list((vote_mode, total_votes))) AS votes
-FROM mode_totals GROUP BY ALL
-"""
-
-VOTE_DOCUMENTS_SQL = f"""
-{_MODE_TOTALS_CTE}
-SELECT CAST(edition_year AS VARCHAR) || ':vote:' || participant_name || ':'
-         || upper(substring(vote_mode, 1, 1)) AS _id,
-       'vote' AS type,
-       {{'edition_year': edition_year, 'participant_name': participant_name,
-         'vote_mode': vote_mode, 'total_votes': total_votes}} AS data
-FROM mode_totals
-"""
-
-FACT_DOCUMENTS_SQL = f"""
-{_MODE_TOTALS_CTE}
-SELECT CAST(edition_year AS VARCHAR) || ':fact:' || participant_name AS _id, 'fact' AS type,
-       {{'edition_year': edition_year, 'participant_name': participant_name,
-         'votes': list_sort(list(DISTINCT CAST(edition_year AS VARCHAR) || ':vote:'
-                  || participant_name || ':' || upper(substring(vote_mode, 1, 1))))}} AS data
-FROM mode_totals GROUP BY edition_year, participant_name
-"""
-
 VOTE_MAPS_FOR_YEAR_SQL = """
 SELECT * FROM vote_maps WHERE edition_year = 2021 ORDER BY participant_name COLLATE "C"
 """
-
-STALE_VOTE_MAPS_SQL = f"""
-{_MODE_TOTALS_CTE},
-fresh AS (SELECT edition_year, participant_name,
-                 list_sort(list((vote_mode, total_votes))) AS entries
-          FROM mode_totals GROUP BY ALL),
-stored AS (SELECT edition_year, participant_name,
-                  list_sort(list_transform(votes, lambda e: (e.vote_mode, e.total_votes))) AS entries
-           FROM vote_maps WHERE edition_year IN (2021, 2023))
-SELECT COALESCE(s.edition_year, f.edition_year) AS edition_year,
-       COALESCE(s.participant_name, f.participant_name) AS participant_name,
-       CASE WHEN s.entries IS NULL THEN 'missing' WHEN f.entries IS NULL THEN 'extra'
-            ELSE 'changed' END AS status,
-       CAST(COALESCE(len(s.entries), 0) AS INTEGER) AS stored_modes,
-       CAST(COALESCE(len(f.entries), 0) AS INTEGER) AS fresh_modes
-FROM stored s FULL JOIN fresh f
-  ON s.edition_year = f.edition_year AND s.participant_name = f.participant_name
-WHERE s.entries IS NULL OR f.entries IS NULL OR s.entries <> f.entries
-"""

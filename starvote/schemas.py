@@ -119,27 +119,4 @@ STAR_SCHEMAS: dict[str, T.StructType] = {
                                  ("total_votes", LONG)),
 }
 
-STAR_KEYS: dict[str, tuple[str, ...]] = {
-    "dim_edition": ("edition_year",),
-    "dim_age": ("age_group_id",),
-    "dim_category": ("category_id",),
-    "dim_county": ("county_id",),
-    "dim_participant": ("participant_name",),
-    "fact_votes": ("edition_year", "participant_name", "vote_mode", "category_id",
-                   "age_group_id"),
-    "fact_votes_summary": ("edition_year", "participant_name", "county_name",
-                           "vote_mode", "age_group_id"),
-    "fact_county_votes": ("edition_year", "county_id", "participant_name",
-                          "category_id"),
-}
-
 FACT_TABLES = ("fact_votes", "fact_votes_summary", "fact_county_votes")
-
-# Wide-row serving shape: one row per edition and act with a mode -> total map.
-VOTE_MAP_SCHEMA = _struct(("edition_year", LONG), ("participant_name", STR),
-                          ("votes", T.MapType(STR, LONG, True)), ("written_at", TS))
-
-VOTE_DOC_DATA = _struct(("edition_year", LONG), ("participant_name", STR),
-                        ("vote_mode", STR), ("total_votes", LONG))
-FACT_DOC_DATA = _struct(("edition_year", LONG), ("participant_name", STR),
-                        ("votes", T.ArrayType(STR, True)))

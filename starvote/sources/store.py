@@ -20,7 +20,6 @@ one on the driver is bounded by the number of partitions, not by data.
 
 from __future__ import annotations
 
-import os
 import re
 import time
 import uuid
@@ -133,18 +132,8 @@ class TableStore:
         if self._newest_commit() is None:
             self.begin().commit()
 
-    def _commit_log_exists(self) -> bool:
-        """Whether the commit log folder exists; a local folder is checked directly."""
-        log = f"{self.root}/_commits"
-        local = log[len("file:"):] if log.startswith("file:") else log
-        if "://" not in log[:10] or log.startswith("file:"):
-            return os.path.isdir(local)
-        return True
-
     def _newest_commit(self) -> str | None:
         """Id of the newest commit, from the folder listing alone (no file is read)."""
-        if not self._commit_log_exists():
-            return None
         try:
             files = self.spark.read.format("text").load(f"{self.root}/_commits").inputFiles()
         except Exception as err:  # no commit yet
@@ -199,9 +188,6 @@ class TableStore:
         run.commit()
         return path
 
-    def tables(self) -> list[str]:
-        return sorted(self.manifest())
-
     def read(self, table: str, schema: T.StructType | None = None,
              manifest: dict | None = None, fmt: str = "parquet") -> DataFrame:
         """The published rows of ``table``, read against ``schema`` when given.

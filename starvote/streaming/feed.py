@@ -5,32 +5,37 @@ stream; on a cluster new files land in it as gateways deliver.  Each job
 keeps its progress in a checkpoint under the shared folder, so a stopped or
 crashed job resumes where it left off.
 
+A micro-batch's results are published with one commit that also records the
+query's id and the batch's number, so a batch replayed after a crash is
+recognised, and a query with a new checkpoint starts a count of its own.
+
 - ``stream_ingest``: appends each valid new vote exactly once.  Every
   micro-batch is classified by the batch rules against the votes table and
-  everything the stream appended before; the batch's output is published
-  with one store commit tagged by the micro-batch id, so a replayed batch
-  (after a crash between write and checkpoint) is recognised and skipped.
-- ``live_tally``: running per-edition, per-act counts.  Redelivered lines
-  are dropped by a de-duplication keyed on the line and its arrival time
-  with a watermark, so its state stays bounded; the tally is an aggregate in
-  complete mode whose every result replaces the published one.
+  everything the stream appended before; rejected lines are set aside once.
+- ``live_tally``: running per-edition, per-act counts.  Counted lines are
+  stored by their day of arrival; a micro-batch looks for its lines among those
+  of the same days and adds the rest to the tally, however late they are.
 - ``windowed_tally``: five-minute event-time windows per act with a
   lateness watermark on the vote time; lines older than the watermark when
   they arrive are dropped, and a window is published once the watermark
-  passes its end.
+  passes its end.  Lines that claim a vote time after their own arrival are
+  left out, as one of them would make all later lines late.
 """
 
 from __future__ import annotations
 
+import json
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.parsing import is_strict_long, score_digit, strict_long, strict_timestamp
-from ..plans.gateway import APPENDED_SCHEMA, QUARANTINE_SCHEMA, RAW_FIELDS, classify_lines
+from ..functions.parsing import score_digit, strict_long, strict_timestamp
+from ..plans.gateway import APPENDED_SCHEMA, LINE_KEY, QUARANTINE_SCHEMA, RAW_FIELDS, classify_lines
 from ..schemas import SOURCE_SCHEMAS
 from ..session import default_store_root
-from ..sources.store import TableStore
+from ..sources.store import Run, TableStore
 from ..sources.tables import VotingTables, table_path
 
 FEED_SCHEMA = SOURCE_SCHEMAS["vote_batches"]
@@ -38,6 +43,10 @@ TALLY_SCHEMA = T.StructType([
     T.StructField("edition_year", T.LongType()), T.StructField("partname", T.StringType()),
     T.StructField("total_votes", T.LongType()),
     T.StructField("last_received_at", T.TimestampNTZType())])
+COUNTED_SCHEMA = T.StructType([
+    *(FEED_SCHEMA[name] for name in LINE_KEY), TALLY_SCHEMA["edition_year"], TALLY_SCHEMA["partname"],
+    T.StructField("vote", T.IntegerType()), FEED_SCHEMA["received_at"],
+    T.StructField("received_day", T.DateType())])
 WINDOW_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampNTZType()),
     T.StructField("window_end", T.TimestampNTZType()),
@@ -63,15 +72,30 @@ def read_feed(spark: SparkSession, path: str, files_per_trigger: int | None = No
     return reader.parquet(path)
 
 
-def _committed_epochs(store: TableStore, manifest: dict) -> set[str]:
-    return {p for p, _ in manifest.get("epochs", [])}
+class Progress:
+    """The newest micro-batch of a query that a store holds."""
+
+    def __init__(self, store: TableStore, checkpoint: str):
+        self.store, self.checkpoint = store, checkpoint
+
+    @cached_property
+    def query(self) -> str:
+        """Id that the query keeps over restarts from the same checkpoint."""
+        (line,) = self.store.spark.read.text(f"{self.checkpoint}/metadata").first()
+        return json.loads(line)["id"]
+
+    def done(self, manifest: dict, batch: int) -> bool:
+        return any(int(number) >= batch for query, number in manifest.get("progress", []) if query == self.query)
+
+    def record(self, run: Run, manifest: dict, batch: int) -> None:
+        others = [entry for entry in manifest.get("progress", []) if entry[0] != self.query]
+        run.keep("progress", [*others, (self.query, str(batch))])
 
 
-def _ingest_batch(tables: VotingTables, store: TableStore):
-    def handle(batch: DataFrame, epoch_id: int) -> None:
+def _ingest_batch(tables: VotingTables, store: TableStore, progress: Progress):
+    def handle(batch: DataFrame, number: int) -> None:
         manifest = store.manifest()
-        tag = f"epoch-{epoch_id}"
-        if tag in _committed_epochs(store, manifest):
+        if progress.done(manifest, number):
             return
         known = tables.votes
         if "votes" in manifest:
@@ -85,14 +109,16 @@ def _ingest_batch(tables: VotingTables, store: TableStore):
         rejected = classified.where(F.col("status") == "rejected") \
             .select(*QUARANTINE_SCHEMA.fieldNames()[:3],
                     *[F.col(f"raw_{c}").alias(c) for c in RAW_FIELDS])
+        if "quarantine" in manifest:
+            earlier = store.read("quarantine", QUARANTINE_SCHEMA, manifest).select(*LINE_KEY)
+            rejected = rejected.join(earlier, LINE_KEY, "left_anti")
         run = store.begin()
         run.keep("votes", manifest.get("votes", []))
         run.write("votes", appended, partition_by=("edition_year",), sort_by=("partname",),
                   split_by=("votedate",))
         run.keep("quarantine", manifest.get("quarantine", []))
         run.write("quarantine", rejected)
-        run.keep("epochs", manifest.get("epochs", []))
-        run.keep("epochs", [(tag, None)])
+        progress.record(run, manifest, number)
         run.commit()
     return handle
 
@@ -104,7 +130,7 @@ def stream_ingest(spark: SparkSession, tables: VotingTables, feed_path: str, sto
     store = TableStore(spark, f"{store_root}/sink")
     store.initialize()
     query = (read_feed(spark, feed_path, files_per_trigger).writeStream
-             .foreachBatch(_ingest_batch(tables, store))
+             .foreachBatch(_ingest_batch(tables, store, Progress(store, f"{store_root}/checkpoint")))
              .option("checkpointLocation", f"{store_root}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -122,32 +148,47 @@ def stream_ingest_votes(spark: SparkSession, root: str, store_root: str | None =
                       "batch_id", "line_no")
 
 
-def _tally_batch(store: TableStore):
-    def handle(batch: DataFrame, epoch_id: int) -> None:
+def _tally_batch(store: TableStore, progress: Progress):
+    def handle(batch: DataFrame, number: int) -> None:
+        manifest = store.manifest()
+        if progress.done(manifest, number):
+            return
+        lines = batch.dropDuplicates(LINE_KEY).select(
+            *LINE_KEY, strict_long("edition_year").alias("edition_year"), "partname",
+            score_digit("vote").alias("vote"), "received_at", F.to_date("received_at").alias("received_day"))
+        if "lines" in manifest:
+            # Copies of a line share its time of arrival, so only those days are read.
+            days = [row[0] for row in lines.select("received_day").distinct().collect()]
+            counted = store.read("lines", COUNTED_SCHEMA, manifest).where(F.col("received_day").isin(days))
+            lines = lines.join(counted.select(*LINE_KEY), LINE_KEY, "left_anti")
         run = store.begin()
-        run.write("tally", batch)
+        run.keep("lines", manifest.get("lines", []))
+        folder = run.write("lines", lines, partition_by=("received_day",), sort_by=LINE_KEY)
+        added = (store.spark.read.schema(COUNTED_SCHEMA).parquet(folder)
+                 .where("edition_year is not null and partname is not null")
+                 .groupBy("edition_year", "partname")
+                 .agg(F.count("vote").alias("total_votes"), F.max("received_at").alias("last_received_at")))
+        if "tally" in manifest:
+            added = (added.unionByName(store.read("tally", TALLY_SCHEMA, manifest))
+                     .groupBy("edition_year", "partname")
+                     .agg(F.sum("total_votes").alias("total_votes"),
+                          F.max("last_received_at").alias("last_received_at")))
+        run.write("tally", added)
+        progress.record(run, manifest, number)
         run.commit()
     return handle
 
 
 def live_tally(spark: SparkSession, feed_path: str, store_root: str,
-               dedupe_horizon: str = "30 days", files_per_trigger: int | None = None) -> DataFrame:
+               files_per_trigger: int | None = None) -> DataFrame:
     """Running vote counts per edition and act from the feed; returns the
     published tally after everything available has been read."""
     store = TableStore(spark, f"{store_root}/sink")
     store.initialize()
-    # Watermarks need zone-aware event times; the cast keeps the order.
-    lines = (read_feed(spark, feed_path, files_per_trigger)
-             .withColumn("_arrival", F.col("received_at").cast("timestamp"))
-             .withWatermark("_arrival", dedupe_horizon)
-             .dropDuplicates(["batch_id", "line_no", "_arrival"]))
-    counted = (lines.where(is_strict_long("edition_year") & F.col("partname").isNotNull())
-               .groupBy(strict_long("edition_year").alias("edition_year"), "partname")
-               .agg(F.count(score_digit("vote")).alias("total_votes"),
-                    F.max("received_at").alias("last_received_at")))
-    query = (counted.writeStream.outputMode("complete").foreachBatch(_tally_batch(store))
-             .option("checkpointLocation", f"{store_root}/checkpoint")
-             .trigger(availableNow=True).start())
+    checkpoint = f"{store_root}/checkpoint"
+    query = (read_feed(spark, feed_path, files_per_trigger).writeStream
+             .foreachBatch(_tally_batch(store, Progress(store, checkpoint)))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     if "tally" not in store.manifest():
         return spark.createDataFrame([], TALLY_SCHEMA)
@@ -160,16 +201,15 @@ def live_vote_tally(spark: SparkSession, root: str, store_root: str | None = Non
     return live_tally(spark, table_path(root, "vote_batches"), store_root)
 
 
-def _append_batch(store: TableStore, table: str):
-    def handle(batch: DataFrame, epoch_id: int) -> None:
+def _append_batch(store: TableStore, table: str, progress: Progress):
+    def handle(batch: DataFrame, number: int) -> None:
         manifest = store.manifest()
-        tag = f"epoch-{epoch_id}"
-        if tag in _committed_epochs(store, manifest):
+        if progress.done(manifest, number):
             return
         run = store.begin()
         run.keep(table, manifest.get(table, []))
         run.write(table, batch)
-        run.keep("epochs", manifest.get("epochs", []) + [(tag, None)])
+        progress.record(run, manifest, number)
         run.commit()
     return handle
 
@@ -183,7 +223,8 @@ def windowed_tally(spark: SparkSession, feed_path: str, store_root: str,
     store.initialize()
     lines = (read_feed(spark, feed_path, files_per_trigger)
              .withColumn("votedate_ts", strict_timestamp("votedate").cast("timestamp"))
-             .where(F.col("votedate_ts").isNotNull() & F.col("partname").isNotNull())
+             .where(F.col("partname").isNotNull()
+                    & (F.col("votedate_ts") <= F.col("received_at").cast("timestamp")))
              .withWatermark("votedate_ts", lateness)
              .dropDuplicates(["batch_id", "line_no", "votedate_ts"]))
     counted = (lines.groupBy(F.window("votedate_ts", window).alias("w"), "partname")
@@ -192,7 +233,8 @@ def windowed_tally(spark: SparkSession, feed_path: str, store_root: str,
                .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
                        F.col("w.end").cast("timestamp_ntz").alias("window_end"),
                        "partname", "vote_lines", "scored_votes"))
-    query = (counted.writeStream.outputMode("append").foreachBatch(_append_batch(store, "windows"))
+    query = (counted.writeStream.outputMode("append").foreachBatch(_append_batch(
+                 store, "windows", Progress(store, f"{store_root}/checkpoint")))
              .option("checkpointLocation", f"{store_root}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()

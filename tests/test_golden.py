@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fixture import golden, ts, write_tables
-from starvote.plans import checks, reports, serving, star, warehouse
+from starvote.plans import analytics, checks, reports, serving, star, warehouse
+from starvote.sources.store import TableStore
 from starvote.sources.tables import VotingTables
 
 
@@ -195,3 +196,49 @@ def test_empty_votes_give_empty_reports(spark, tmp_path):
     assert star.fact_votes(spark, root).count() == 0
     assert checks.duplicate_vote_keys(spark, root).count() == 0
     assert len(checks.data_quality_report(spark, root).collect()) == 25
+
+
+def test_empty_votes_give_an_empty_document_store(spark, tmp_path):
+    root = changed(spark, tmp_path / "tables", lambda t: t["votes"].clear())
+    counts = serving.build_document_store(spark, root, store_root=str(tmp_path / "a"))
+    assert sorted(rows(counts)) == [("fact", 0, 0), ("vote", 0, 0)]
+    assert serving.export_documents(spark, root, store_root=str(tmp_path / "b")).count() == 0
+
+
+def test_quarantine_stores_clean_and_rejected_votes(spark, tmp_path):
+    root = changed(spark, tmp_path / "tables", lambda t: t["votes"].append(
+        (3, ts("2021-05-22 21:00:00"), "SMS", 3, 2021, "Bo")))
+    assert checks.quarantine_bad_votes(spark, root, str(tmp_path / "store")).count() == 10
+    store = TableStore(spark, str(tmp_path / "store"))
+    assert store.read("votes").count() == 9
+    assert rows(store.read("quarantine").select("votemode", "reason")) == [("SMS", "bad_mode")]
+
+
+def test_charges_turnout_and_retention(spark, gold):
+    charges = {(r.edition_year, r.vote_mode): (r.vote_rows, str(r.charge))
+               for r in analytics.vote_charges(spark, gold).collect()}
+    assert charges == {(2021, "Phone"): (3, "1.50"), (2021, "Facebook"): (1, "0.20"), (2023, "Web"): (1, "1.00"),
+                       (2023, "Phone"): (1, "1.00"), (2023, "Instagram"): (1, "0.50"), (2022, "Web"): (1, "0.00"),
+                       (2019, "Facebook"): (1, "0.00")}
+    assert sorted(rows(analytics.voter_retention(spark, gold))) == [
+        (2019, 2019, 1, 1, 1.0), (2019, 2021, 1, 1, 1.0), (2019, 2023, 1, 1, 1.0),
+        (2021, 2021, 2, 2, 1.0), (2021, 2022, 1, 2, 0.5), (2021, 2023, 1, 2, 0.5), (2023, 2023, 1, 1, 1.0)]
+
+
+def test_refunds_cover_votes_outside_the_opening_times(spark, tmp_path):
+    root = changed(spark, tmp_path, lambda t: None)
+    spark.createDataFrame([(2021, ts("2021-05-22 20:05:00"), ts("2021-05-22 20:10:00")),
+                           (2022, ts("2022-05-21 21:00:00"), ts("2022-05-21 22:00:00"))],
+                          "edyear bigint, opens_at timestamp_ntz, closes_at timestamp_ntz").write.parquet(
+        f"{root}/final_nights.parquet")
+    assert sorted(rows(analytics.refund_closed_line_votes(spark, root))) == [
+        (1, 2021, 2, 0, "1.00"), (3, 2021, 0, 1, "0.50")]
+
+
+def test_stale_maps_count_absent_sides_as_zero(spark, tmp_path):
+    def edit(t):
+        t["vote_maps"] = [(2021, "Ann", [("Phone", 2), ("Facebook", 1)], ts("2022-01-01 00:00:00")),
+                          (2021, "Zed", [("Web", 1)], ts("2022-01-01 00:00:00"))]
+    out = rows(serving.stale_vote_maps(spark, changed(spark, tmp_path, edit)))
+    assert sorted(out) == [(2021, "Bo", "missing", 0, 1), (2021, "Zed", "extra", 1, 0),
+                           (2023, "Ann", "missing", 0, 1), (2023, "Bo", "missing", 0, 2)]

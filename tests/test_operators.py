@@ -10,28 +10,24 @@ from oracle import physical_plan
 
 from starvote.functions import parsing
 from starvote.functions.tariff import EXACT_YEAR_TARIFF, THRESHOLD_TARIFF
-from starvote.operators.mutate import surrogate_key, update_from
+from starvote.operators.mutate import number_values, surrogate_key, update_from
 from starvote.operators.ranking import top_k_with_ties
-from starvote.operators.relational import bounded_broadcast
+from starvote.operators.relational import with_match_flag
 from starvote.operators.reshape import first_per_key, to_map, upsert
 
 
-def test_surrogate_keys_are_dense_and_ordered_on_both_paths(spark):
+def test_surrogate_keys_are_dense_and_ordered(spark):
     rng = random.Random(7)
     ids = [rng.randrange(10**10, 10**11) for _ in range(3000)] + [None, None]
     ids += ids[:50]  # repeated ids
     df = spark.createDataFrame([(i,) for i in ids], "viewerid bigint")
     want = {v: k for k, v in enumerate(sorted({i for i in ids if i is not None}), start=1)}
-    small = {r.viewerid: r.k for r in surrogate_key(df, "viewerid", "k").collect()}
-    large = {r.viewerid: r.k for r in surrogate_key(df, "viewerid", "k", rows_per_bucket=200,
-                                                    small_limit=10).collect()}
-    assert small == want and large == want
+    for number in (surrogate_key, number_values):
+        assert {r.viewerid: r.k for r in number(df, "viewerid", "k").collect()} == want
     names = df.select(F.when(F.col("viewerid").isNotNull(),
                              F.format_string("v%d", "viewerid")).alias("name"))
-    large_names = {r.name: r.k for r in surrogate_key(names, "name", "k", rows_per_bucket=200,
-                                                      small_limit=10).collect()}
-    assert large_names == {name: rank for rank, name in
-                           enumerate(sorted(f"v{v}" for v in want), start=1)}
+    assert {r.name: r.k for r in surrogate_key(names, "name", "k").collect()} == {
+        name: rank for rank, name in enumerate(sorted(f"v{v}" for v in want), start=1)}
 
 
 def test_top_k_with_ties_matches_brute_force(spark):
@@ -48,13 +44,21 @@ def test_top_k_with_ties_matches_brute_force(spark):
     assert got == want
 
 
-def test_bounded_broadcast_only_below_the_limit(spark):
-    small = spark.range(10)
-    big = spark.range(1000)
-    fact = spark.range(100000).withColumn("id", F.col("id") % 10)
-    plan_small = physical_plan(fact.join(bounded_broadcast(small, 100), "id"))
-    assert "BroadcastHashJoin" in plan_small or "BroadcastExchange" in plan_small
-    assert bounded_broadcast(big, 100) is big
+def test_match_flag_reads_its_input_once_and_keeps_null_keys(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), (None, 3)], "k string, v int")
+    keys = spark.createDataFrame([("a",), ("a",), (None,)], "k string")
+    out = with_match_flag(rows, keys, "k", "found")
+    assert sorted(map(tuple, out.collect()), key=str) == [
+        ("a", 1, True), ("b", 2, False), (None, 3, False), (None, 3, False)]
+    assert "Union" not in physical_plan(out)
+
+
+@pytest.mark.parametrize("end", ["\u2028", "\u0085", "\u2029"])
+def test_a_line_terminator_after_a_value_is_not_accepted(spark, end):
+    df = spark.createDataFrame([("2021-05-22 20:00:00" + end, "3" + end)], "t string, n string")
+    parsed = df.select(parsing.strict_timestamp("t"), parsing.strict_long("n"), parsing.score_digit("n"),
+                       parsing.score_is_valid("n")).first()
+    assert tuple(parsed) == (None, None, None, False)
 
 
 def test_update_from_keeps_unmatched_rows_and_rejects_repeated_keys(spark):

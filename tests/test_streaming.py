@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fixture import golden, ts, write_tables
 from starvote.plans import gateway
+from starvote.sources.store import TableStore
 from starvote.sources.tables import VotingTables
 from starvote.streaming import feed
 
@@ -100,3 +102,45 @@ def test_windowed_tally_matches_a_batch_count(spark, sf001, scratch_dir):
     horizon = newest - dt.timedelta(minutes=10)
     want = {k: v for k, v in counts.items() if k[0] + dt.timedelta(minutes=5) <= horizon}
     assert got == want
+
+
+def line(batch, number, received, vote="3", viewer="1", voted="2021-05-22 21:00:00", act="Ann"):
+    return (batch, number, ts(received), viewer, voted, "Web", vote, "2021", act)
+
+
+def deliver(spark, folder, lines):
+    """Let one more file land in the feed, made up for the test."""
+    spark.createDataFrame(lines, feed.FEED_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_tally_counts_late_batches_once(spark, scratch_dir):
+    landing, store = f"{scratch_dir}/landing", f"{scratch_dir}/store"
+    new, old = line(2, 1, "2021-09-01 00:00:00"), [line(1, n, "2021-05-22 21:05:00") for n in (1, 2, 3)]
+    for lines in ([new], old, [new, old[0]]):
+        deliver(spark, landing, lines)
+        out = feed.live_tally(spark, landing, store, files_per_trigger=1)
+    assert [tuple(r) for r in out.collect()] == [(2021, "Ann", 4, ts("2021-09-01 00:00:00"))]
+
+
+def test_ingest_sets_a_redelivered_line_aside_once_and_survives_a_new_checkpoint(spark, scratch_dir):
+    root = write_tables(spark, f"{scratch_dir}/tables", golden())
+    landing, store = f"{scratch_dir}/landing", f"{scratch_dir}/store"
+    bad = line(1, 1, "2021-05-22 21:05:00", viewer="nobody")
+    tables = VotingTables(spark, root)
+    for lines in ([bad, line(1, 2, "2021-05-22 21:05:00")], [bad]):
+        deliver(spark, landing, lines)
+        assert feed.stream_ingest(spark, tables, landing, store).count() == 1
+    assert TableStore(spark, f"{store}/sink").read("quarantine").count() == 1
+    os.rename(f"{store}/checkpoint", f"{store}/old-checkpoint")
+    deliver(spark, landing, [line(2, 1, "2021-05-22 22:05:00", voted="2021-05-22 22:00:00")])
+    assert feed.stream_ingest(spark, tables, landing, store).count() == 2
+
+
+def test_a_vote_time_in_the_future_does_not_make_others_late(spark, scratch_dir):
+    landing, store = f"{scratch_dir}/landing", f"{scratch_dir}/store"
+    for lines in ([line(1, 1, "2021-05-22 21:05:00", voted="2099-01-01 00:00:00")],
+                  [line(1, 2, "2021-05-22 21:05:00")],
+                  [line(1, 3, "2021-05-22 22:05:00", voted="2021-05-22 22:00:00")]):
+        deliver(spark, landing, lines)
+        out = feed.windowed_tally(spark, landing, store, files_per_trigger=1)
+    assert [(r.window_start, r.vote_lines) for r in out.collect()] == [(ts("2021-05-22 21:00:00"), 1)]
