@@ -98,7 +98,7 @@ def shingle_sets(raws: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]
     hashes = np.full(len(words), width, dtype=np.uint64)
     for k in range(width):
         nxt = np.zeros(len(words), dtype=np.uint64)
-        nxt[:len(words) - k] = words[k:]
+        nxt[:max(len(words) - k, 0)] = words[k:]
         hashes = mix(hashes + np.where(left > k, nxt, np.uint64(0x5851F42D4C957F2D)))
     whole = (counts[text] < width) & (left == counts[text])
     keep = (left >= width) | whole
