@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
@@ -67,9 +67,9 @@ def host_priors(pages: DataFrame) -> DataFrame:
     hosts = pages.groupBy("suffix", "host", "language").agg(F.sum("weight").alias("on_host"))
     suffixes = hosts.groupBy("suffix", "language").agg(F.sum("on_host").alias("on_suffix"))
     web = suffixes.groupBy("language").agg(F.sum("on_suffix").alias("on_web"))
-    all_pages = web.agg(F.sum("on_web").alias("web_pages"), F.count("*").alias("languages"))
-    web = web.join(F.broadcast(all_pages)).select(  # one row
-        "language", ((F.col("on_web") + 1) / (F.col("web_pages") + F.col("languages"))).alias("p_web"))
+    every = Window.partitionBy()  # over one row per language
+    web = web.select("language", ((F.col("on_web") + 1) / (
+        F.sum("on_web").over(every) + F.count("*").over(every))).alias("p_web"))
     totals = suffixes.groupBy("suffix").agg(F.sum("on_suffix").alias("suffix_pages"))
     suffixes = suffixes.join(web, "language").join(totals, "suffix").select(
         "suffix", "language",

@@ -124,7 +124,8 @@ def quality_rules(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     # The fewer words a text has, the further its mean strays.
     stray = (F.col("high") - F.col("low")) / 2 * (F.sqrt(1 + SHORT / F.greatest("n_words", F.lit(1))) - 1)
     inside = F.col("log_perplexity").between(F.col("low") - stray, F.col("high") + stray)
-    return (measured.join(bands, "language", "left").withColumn("kept", ~F.col("base_failed") & inside)
+    return (measured.join(F.broadcast(bands), "language", "left")  # one row per language
+            .withColumn("kept", ~F.col("base_failed") & inside)
             .withColumn("kept", F.coalesce("kept", F.lit(False)))
             .select(F.col("id").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines",
                     "n_repeat_words", "base_failed", "kept", "log_perplexity", "low", "high"))
