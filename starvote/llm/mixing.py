@@ -147,7 +147,9 @@ def mixed_words(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     words = (F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
              - F.greatest(F.col("start"), F.col("block") * block_words))
     row = ["number", "part", "row"]
-    taken = pieces.select(*row, "block", words.alias("words")).join(turns, ["number", "block"]).groupBy(*row).agg(
+    # Slots grow with the corpus, which their estimated size doesn't show: never broadcast them.
+    taken = pieces.select(*row, "block", words.alias("words")).join(
+        turns.hint("merge"), ["number", "block"]).groupBy(*row).agg(
         F.sum(F.col("words") * F.col("turns")).alias("taken"))
     return placed.join(taken, row, "left").select(
         F.col("id").alias(id_column), "size", "source_size", "target",
