@@ -197,6 +197,56 @@ def voter_retention(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("retention", F.col("voters") / F.col("cohort_size")))
 
 
+def acts_scored_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of acts scored on the same ballots, and how much more often than chance.
+
+    Ballots naming the same acts are counted together first, so pairs are made
+    once per distinct choice of acts, not once per ballot.
+    """
+    ballots = (_votes(spark, root).where(F.col("edition_year").isNotNull() & F.col("partname").isNotNull())
+               .groupBy("edition_year", "viewerid", "votedate")
+               .agg(F.array_sort(F.collect_set("partname")).alias("acts")))
+    choices = ballots.groupBy("edition_year", "acts").agg(F.count(F.lit(1)).alias("ballots"))
+    editions = choices.groupBy("edition_year").agg(F.sum("ballots").alias("n"))
+    named = (choices.select("edition_year", F.explode("acts").alias("act"), "ballots")
+             .groupBy("edition_year", "act").agg(F.sum("ballots").alias("named")))
+    later = F.transform("acts", lambda a, i: F.transform(
+        F.slice("acts", i + 2, F.size("acts")), lambda b: F.struct(a.alias("act_a"), b.alias("act_b"))))
+    pairs = (choices.where(F.size("acts") > 1)
+             .select("edition_year", F.explode(F.flatten(later)).alias("pair"), "ballots")
+             .groupBy("edition_year", "pair.act_a", "pair.act_b").agg(F.sum("ballots").alias("ballots")))
+    for side in ("a", "b"):
+        pairs = pairs.join(named.select("edition_year", F.col("act").alias(f"act_{side}"),
+                                        F.col("named").cast("double").alias(side)),
+                           ["edition_year", f"act_{side}"])
+    lift = F.col("ballots").cast("double") * F.col("n") / (F.col("a") * F.col("b"))
+    return pairs.join(editions, "edition_year").select(
+        "edition_year", "act_a", "act_b", "ballots", lift.alias("lift"))
+
+
+def county_voting_blocs(spark: SparkSession, root: str) -> DataFrame:
+    """Votes from each county for each county's acts, against what both counties' sizes explain."""
+    tables = VotingTables(spark, root)
+    known = tables.county.select(F.col("countyid").alias("voter_county"))
+    editions = tables.edition.select(F.col("edyear").alias("edition_year"))
+    viewers = tables.viewers.select("viewerid", F.col("county").alias("voter_county")).join(
+        known, "voter_county", "left_semi")
+    acts = tables.participants.select("partname", F.col("countyid").alias("act_county")).join(
+        known.withColumnRenamed("voter_county", "act_county"), "act_county", "left_semi")
+    # Votes shrink to one row per edition, county and act before they meet the acts.
+    per_act = (tables.votes.where(F.col("vote").isNotNull()).select("viewerid", "edition_year", "partname")
+               .join(viewers, "viewerid").groupBy("edition_year", "voter_county", "partname")
+               .agg(F.count(F.lit(1)).alias("votes")))
+    cells = (per_act.join(editions, "edition_year", "left_semi").join(acts, "partname")
+             .groupBy("edition_year", "voter_county", "act_county").agg(F.sum("votes").alias("votes")))
+
+    def total(*keys: str) -> Column:
+        return F.sum("votes").over(Window.partitionBy("edition_year", *keys)).cast("double")
+
+    return (cells.withColumn("expected", total("voter_county") * total("act_county") / total())
+            .withColumn("ratio", F.col("votes") / F.col("expected")))
+
+
 # -- reference SQL (DuckDB) --------------------------------------------------
 
 TOP_PARTICIPANTS_BY_EDITION_SQL = """

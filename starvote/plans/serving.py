@@ -245,24 +245,25 @@ def migrate_maps(new_maps: DataFrame, vote_maps: DataFrame, written_at: dt.datet
     return upsert(stored_maps(vote_maps.dropDuplicates(WIDE_KEY)), fresh, WIDE_KEY)
 
 
-def migrate_wide_rows(spark: SparkSession, root: str, years=DEFAULT_YEARS,
-                      store_root: str | None = None) -> DataFrame:
-    """Upsert fresh mode-total maps into vote_maps and store the merged rows,
-    laid out by edition year and sorted by act."""
-    tables = VotingTables(spark, root)
+def store_maps(new_maps: DataFrame, vote_maps: DataFrame, store: TableStore) -> DataFrame:
+    """Upsert ``new_maps`` into ``vote_maps`` and store the merged rows, laid out by edition year and act."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    merged = migrate_maps(votes_by_participant(spark, root, years), tables.vote_maps, now)
-    store_root = store_root or default_store_root(spark, "wide_rows", root)
-    store = TableStore(spark, store_root)
+    stored = migrate_maps(new_maps, vote_maps, now).select(
+        "edition_year", "participant_name",
+        map_to_list(F.col("votes"), "vote_mode", "total_votes").alias("votes"), "written_at")
     run = store.begin()
-    stored = merged.select("edition_year", "participant_name",
-                           map_to_list(F.col("votes"), "vote_mode", "total_votes").alias("votes"),
-                           "written_at")
     run.write("vote_maps", stored, partition_by=("edition_year",), sort_by=("participant_name",))
     run.commit()
     return stored_maps(store.read("vote_maps", SOURCE_SCHEMAS["vote_maps"]))
 
 
+def migrate_wide_rows(spark: SparkSession, root: str, years=DEFAULT_YEARS,
+                      store_root: str | None = None) -> DataFrame:
+    """Upsert fresh mode-total maps into vote_maps and store the merged rows."""
+    store = TableStore(spark, store_root or default_store_root(spark, "wide_rows", root))
+    return store_maps(votes_by_participant(spark, root, years), VotingTables(spark, root).vote_maps, store)
+
+
 def vote_maps_for_year(spark: SparkSession, root: str, year: int = 2021) -> DataFrame:
     """One edition's wide rows in act-name (binary) order, as stored."""
     return (VotingTables(spark, root).vote_maps.where(F.col("edition_year") == F.lit(year))

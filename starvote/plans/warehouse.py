@@ -21,6 +21,7 @@ from ..session import default_store_root
 from ..sources.store import TableStore
 from ..sources.tables import VotingTables, read_table
 from .checks import VOTE_COLUMNS, reject_reason, rule_summary, vote_flags
+from .loading import require_unique_parents
 from .star import Star
 
 DIMENSIONS = ("dim_edition", "dim_age", "dim_category", "dim_county", "dim_participant")
@@ -35,6 +36,7 @@ SPLIT_SCHEMA = T.StructType(list(SOURCE_SCHEMAS["votes"].fields) + [
 def load_warehouse(tables: VotingTables, store: TableStore) -> dict[str, int]:
     """Build and publish the star schema from ``tables``; row counts per table."""
     spark = tables.spark
+    require_unique_parents(tables)  # a repeated viewer or act would multiply the facts
     run = store.begin()
     # One flagged pass over the votes, written once; the checks, the
     # quarantine and the facts all read the written rows.
