@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from .ngrams import TrigramModel, count_trigrams, fit_models, trigrams
+from .ngrams import TrigramModel, count_trigrams, fit_models, ngrams
 from .scratch import durable
 from .shingles import blocks
 
@@ -50,7 +50,7 @@ def _text_evidence(models: dict[str, TrigramModel]):
             pages = [html or "" for html in batch.column(2).to_pylist()]
             declared = [m[1].lower() if (m := _LANG.search(html)) else None for html in pages]
             for first, raws in blocks([page_text(html) for html in pages]):
-                codes, text = trigrams(raws)
+                codes, text = ngrams(raws)
                 fits = np.array([np.bincount(text, weights=models[name].log_probabilities(codes), minlength=len(raws))
                                  for name in names]).T * TEXT_WEIGHT
                 flat = pa.array(fits.ravel())

@@ -1,4 +1,4 @@
-"""Trigrams of characters over a small alphabet, and a smoothed model of them.
+"""N-grams of characters over a small alphabet, and a smoothed model of trigrams.
 
 The alphabet has 64 signs: small letters, one sign each for capitals, digits,
 spaces and line ends, single or grouped marks, and the bytes of other scripts
@@ -27,14 +27,17 @@ for _sign, _chars in enumerate([*(bytes([c]) for c in range(97, 123)), b"ABCDEFG
 _SIGN_OF[128:] = 48 + (np.arange(128) & 15)
 
 
-def trigrams(raws: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all trigrams of the texts, each text led by two empty signs, and the text of each."""
-    sizes = np.array([len(raw) for raw in raws])
-    signs = _SIGN_OF[np.frombuffer(b"".join(b"\0\0" + raw for raw in raws), dtype=np.uint8)]
-    codes = (signs[:-2] * SIGNS + signs[1:-1]) * SIGNS + signs[2:]
-    ends = np.cumsum(sizes + 2)[:-1]
+def ngrams(raws: list[bytes], order: int = 3) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all n-grams of the texts, each text led by empty signs, and the text of each."""
+    sizes, lead = np.array([len(raw) for raw in raws]), order - 1
+    signs = _SIGN_OF[np.frombuffer(b"".join(b"\0" * lead + raw for raw in raws), dtype=np.uint8)]
+    codes = signs[:len(signs) - lead]
+    for k in range(1, order):
+        codes = codes * SIGNS + signs[k:len(signs) - lead + k]
+    ends = np.cumsum(sizes + lead)[:-1]
     whole = np.ones(len(codes), dtype=bool)
-    whole[np.concatenate([ends - 2, ends - 1])] = False  # those that reach into the next text
+    for k in range(1, order):
+        whole[ends - k] = False  # reaches into the next text
     return codes[whole], np.repeat(np.arange(len(raws)), sizes)
 
 
@@ -48,7 +51,7 @@ def count_trigrams(docs: DataFrame, text_column: str, language_column: str) -> D
             names, owner = languages.dictionary, languages.indices.to_numpy()
             counts: dict[int, np.ndarray] = {}
             for first, raws in blocks(batch.column(1).to_pylist()):
-                codes, text = trigrams(raws)
+                codes, text = ngrams(raws)
                 key = owner[first:first + len(raws)][text]
                 for language in np.unique(key):
                     found = np.bincount(codes[key == language], minlength=SIGNS ** 3)
@@ -62,13 +65,20 @@ def count_trigrams(docs: DataFrame, text_column: str, language_column: str) -> D
     return counted.groupBy("language", "code").agg(F.sum("n").alias("n"))
 
 
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """What modified Kneser-Ney smoothing takes from counts of 1, 2 and 3 or more (0 from 0)."""
-    n1, n2, n3, n4 = (max(int((counts == k).sum()), 1) for k in (1, 2, 3, 4))
+def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
+    """What modified Kneser-Ney smoothing takes from counts of 1, 2 and 3 or more (0 from 0).
+
+    The arguments say how many n-grams were counted once, twice, three and four times.
+    """
+    n1, n2, n3, n4 = (max(int(n), 1) for n in (n1, n2, n3, n4))
     y = n1 / (n1 + 2 * n2)
     return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 0.95, 1.9, 2.85])
 
 
+def _cuts(counts: np.ndarray) -> np.ndarray:
+    return discounts(*((counts == k).sum() for k in (1, 2, 3, 4)))[np.minimum(counts, 3).astype(int)]
+
+
 @dataclass
 class TrigramModel:
     """Interpolated modified Kneser-Ney model: trigram codes in order, with what each adds to its lower order."""
@@ -87,13 +97,13 @@ class TrigramModel:
         tails = np.bincount(codes % SIGNS ** 2, minlength=SIGNS ** 2).reshape(SIGNS, SIGNS).astype(np.float64)
         ends = (tails > 0).sum(0).astype(np.float64)
         lower = (ends + lower) / (ends.sum() + 1)
-        cut = _discounts(tails)[np.minimum(tails, 3).astype(int)]
+        cut = _cuts(tails)
         total = tails.sum(1, keepdims=True)
         rest = np.where(total > 0, cut.sum(1, keepdims=True) / np.maximum(total, 1), 1)
         pairs = (tails - cut) / np.maximum(total, 1) + rest * lower
         context = codes // SIGNS
         total = np.bincount(context, weights=counts, minlength=SIGNS ** 2)
-        cut = _discounts(counts)[np.minimum(counts, 3).astype(int)]
+        cut = _cuts(counts)
         back = np.where(total > 0, np.bincount(context, weights=cut, minlength=SIGNS ** 2) / np.maximum(total, 1), 1)
         return cls(codes, (counts - cut) / total[context], np.maximum(back, 1e-9), pairs.ravel())
 

@@ -1,12 +1,14 @@
 """Quality rules: simple counts, then perplexity within its language's band.
 
-Trigrams of all texts are counted by language; a smoothed model of them gives
-every text a perplexity.  Texts far above the usual for their language are noise
-to it, texts far below repeat themselves.  A text that quotes or mixes languages
-is not noise, so each stretch of ``STRETCH`` characters counts by the language
-that expects it most; the band is that of the text's own language.  The band is as wide as ``BAND`` times
-the distance between the quartiles of all texts of a language that pass the
-simple rules, on either side.
+Runs of ``ORDER`` characters are counted over all texts, and a smoothed model of
+the counts gives every text a perplexity.  Texts far above the usual for their
+language are noise, texts far below repeat themselves.  The band is as wide as
+``BAND`` times the distance between the quartiles of all texts of a language
+that pass the simple rules, on either side.
+
+The model grows with the corpus, so it is never held in one place.  Texts are
+kept in chunks of about ``CHUNK_BYTES``; every chunk sends each of its distinct
+runs once to where that run is counted, and gets back what the model says of it.
 
 * null text counts as empty and fails the simple rules;
 * a null language is a language of its own;
@@ -15,22 +17,25 @@ simple rules, on either side.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from .ngrams import TrigramModel, count_trigrams, fit_models, trigrams
+from .ngrams import SIGNS, TrigramModel, discounts, ngrams
 from .scratch import durable
 from .shingles import blocks, mix, word_hashes
 
 LEAST_WORDS = 50
 MOST_REPEATED = 50  # percent of words in repeated windows
-BAND = 4.0
-STRETCH = 48
+BAND = 2.5
+ORDER = 5
+CHUNK_BYTES = 24 << 20
 SHORT = 150
 
 _IS_SPACE = np.zeros(256, dtype=bool)
@@ -67,55 +72,114 @@ def repeated_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
-def least_surprise(raws: list[bytes], models: dict[str, TrigramModel]) -> np.ndarray:
-    """Negative log probability of every text, each stretch of it by the language that fits best."""
-    codes, text = trigrams(raws)
-    if not len(codes):
-        return np.zeros(len(raws))
-    sizes = np.bincount(text, minlength=len(raws))
-    place = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    starts = np.flatnonzero(place % STRETCH == 0)
-    best = np.full(len(starts), -np.inf)
-    for model in models.values():
-        best = np.maximum(best, np.add.reduceat(model.log_probabilities(codes), starts))
-    return -np.bincount(text[starts], weights=best, minlength=len(raws))
-
-
-def measures(docs: DataFrame, models: dict[str, TrigramModel], id_column: str, text_column: str,
-             language_column: str) -> DataFrame:
+_COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+
+
+def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of every text, and the text compressed with the number of its chunk."""
+    chunk, size = TaskContext.get().partitionId() << 32, 0
+    for batch in batches:
+        texts = batch.column(1).to_pylist()
+        for first, raws in blocks(texts):
+            n = len(raws)
+            sizes = np.array([len(r) for r in raws])
+            data, owner = np.frombuffer(b"".join(raws), dtype=np.uint8), np.repeat(np.arange(n), sizes)
+            letters = np.bincount(owner[~_IS_SPACE[data] & (data & 0xC0 != 0x80)], minlength=n)
+            symbols = np.bincount(owner[_IS_SYMBOL[data]], minlength=n)
+            words, repeated = repeated_words(raws)
+            lines = [repeated_lines(text or "") for text in texts[first:first + n]]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.full(n, chunk + size // CHUNK_BYTES)), pa.array([zlib.compress(raw, 1) for raw in raws]),
+                batch.column(0).slice(first, n), batch.column(2).slice(first, n), pa.array(words.astype(np.int64)),
+                pa.array(letters), pa.array(symbols), pa.array(lines, pa.int64()), pa.array(repeated)],
+                names=["chunk", "data", "id", "language", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                       "n_repeat_words"])
+            size += int(sizes.sum())
+
+
+def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``chunk``, ``code`` and ``n`` of the distinct runs of every chunk."""
+    def summed(chunk: int, parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        codes, at = np.unique(np.concatenate([codes for codes, _ in parts]), return_inverse=True)
+        n = np.bincount(at, weights=np.concatenate([n for _, n in parts]), minlength=len(codes))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(codes), chunk)), pa.array(codes.astype(np.int32)), pa.array(n.astype(np.int64))],
+            names=["chunk", "code", "n"])
+
+    current, parts = None, []
+    for batch in batches:
+        chunks = batch.column(0).to_numpy()
+        for chunk in np.unique(chunks):
+            if parts and chunk != current:
+                yield summed(current, parts)
+                parts = []
+            current = chunk
+            own = batch.filter(pa.array(chunks == chunk)).column(1)
+            for _, raws in blocks(zlib.decompress(data.as_py()) for data in own):
+                parts.append(np.unique(ngrams(raws, ORDER)[0], return_counts=True))
+    if parts:
+        yield summed(current, parts)
+
+
+def judge_runs(counted: DataFrame) -> tuple[DataFrame, TrigramModel]:
+    """Modified Kneser-Ney model of the runs in ``counted(chunk, code, n)``.
+
+    Returns ``chunk``, ``code``, the run's ``own`` probability and the weight
+    ``back`` of the lower order, which is the second value: trigrams by the
+    number of different runs that they end.  A run is judged without one of its
+    occurrences, the one in the text that is judged.
+    """
+    tails = counted.groupBy("code").agg(F.sum("n").alias("n")).groupBy((F.col("code") % SIGNS ** 3).alias("tail")).agg(
+        F.count("*").alias("runs"), *(F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2, 3, 4)))
+    found = tails.toPandas().astype("int64")  # at most SIGNS ** 3 rows
+    lower = TrigramModel.fit(found["tail"].to_numpy(), found["runs"].to_numpy())
+    _, one, two, more = map(float, discounts(*found[["n1", "n2", "n3", "n4"]].sum()))
+
+    def cut(n: Column) -> Column:
+        return F.when(n < 1, 0.0).when(n == 1, one).when(n == 2, two).otherwise(more)
+
+    context = Window.partitionBy("context")
+    run = Window.partitionBy("context", "code")
+    judged = (counted.withColumn("context", F.shiftright("code", SIGNS.bit_length() - 1)).repartition("context")
+              .withColumns({"all": F.sum("n").over(run), "chunks": F.count("*").over(run)})
+              .withColumns({"total": F.sum("n").over(context),
+                            "rest": F.sum(cut(F.col("all")) / F.col("chunks")).over(context)}))
+    others = F.col("all") - 1
+    return judged.select(
+        "chunk", "code", ((others - cut(others)) / F.greatest(F.col("total") - 1, F.lit(1))).cast("float").alias("own"),
+        F.when(F.col("total") > 1, F.col("rest") / F.col("total")).otherwise(1.0).cast("float").alias("back")), lower
+
+
+def _mean_surprise(lower: TrigramModel) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Adds to one chunk's texts their mean negative log probability."""
+    def run(texts: pa.Table, runs: pa.Table) -> pa.Table:
+        runs = runs.sort_by("code")
+        codes, own, back = (runs.column(name).to_numpy() for name in ("code", "own", "back"))
+        logs = np.log(own + back * np.exp(lower.log_probabilities(codes % SIGNS ** 3)))
+        means = []
+        for _, raws in blocks(zlib.decompress(data.as_py()) for data in texts.column("data")):
+            found, text = ngrams(raws, ORDER)
+            total = np.bincount(text, weights=logs[np.searchsorted(codes, found)], minlength=len(raws))
+            means.append(-total / np.maximum([len(raw) for raw in raws], 1))
+        return texts.drop_columns(["chunk", "data"]).append_column("log_perplexity", pa.array(np.concatenate(means)))
+    return run
+
+
+def measures(docs: DataFrame, id_column: str, text_column: str, language_column: str) -> DataFrame:
     """Counts and mean log perplexity of every text."""
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                        F.coalesce(F.col(language_column), F.lit("")).alias("language"))
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for first, raws in blocks(texts):
-                n = len(raws)
-                sizes = np.array([len(r) for r in raws])
-                data, owner = np.frombuffer(b"".join(raws), dtype=np.uint8), np.repeat(np.arange(n), sizes)
-                letters = np.bincount(owner[~_IS_SPACE[data] & (data & 0xC0 != 0x80)], minlength=n)
-                symbols = np.bincount(owner[_IS_SYMBOL[data]], minlength=n)
-                words, repeated = repeated_words(raws)
-                lines = [repeated_lines(text or "") for text in texts[first:first + n]]
-                surprise = least_surprise(raws, shared.value)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(first, n), batch.column(2).slice(first, n), pa.array(words.astype(np.int64)),
-                    pa.array(letters), pa.array(symbols), pa.array(lines, pa.int64()), pa.array(repeated),
-                    pa.array(surprise / np.maximum(sizes, 1))],
-                    names=["id", "language", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                           "log_perplexity"])
-    return rows.mapInArrow(run, "id long, language string, n_words long, word_chars long, n_symbols long, "
-                                "n_dup_lines long, n_repeat_words long, log_perplexity double")
+    texts = durable(rows.mapInArrow(_count_texts, f"chunk long, data binary, id long, language string, {_COUNTS}"))
+    runs, lower = judge_runs(texts.select("chunk", "data").mapInArrow(_count_runs, "chunk long, code int, n long"))
+    return texts.groupBy("chunk").cogroup(runs.groupBy("chunk")).applyInArrow(
+        _mean_surprise(lower), f"id long, language string, {_COUNTS}, log_perplexity double")
 
 
 def quality_rules(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                   language_column: str = "lang") -> DataFrame:
     """Counts of every text, ``base_failed``, ``log_perplexity`` and the verdict ``kept``."""
-    models = fit_models(count_trigrams(docs, text_column, language_column))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    measured = durable(measures(docs, models, id_column, text_column, language_column)
+    measured = durable(measures(docs, id_column, text_column, language_column)
                        .withColumn("base_failed", failed))
     quartiles = measured.where("not base_failed").groupBy("language").agg(
         F.percentile_approx("log_perplexity", [0.25, 0.75], 10_000).alias("q"))

@@ -8,7 +8,7 @@ longer text is one block).
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -49,11 +49,11 @@ class _Powers:
 _POWERS = _Powers()
 
 
-def blocks(texts: Sequence[str | None], limit: int = BLOCK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+def blocks(texts: Iterable[str | bytes | None], limit: int = BLOCK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
     """Encoded texts in runs of about ``limit`` bytes, each with the index of its first text."""
     first, held, size = 0, [], 0
     for i, text in enumerate(texts):
-        raw = (text or "").encode("utf-8", "surrogatepass")
+        raw = text if isinstance(text, bytes) else (text or "").encode("utf-8", "surrogatepass")
         if held and size + len(raw) > limit:
             yield first, held
             first, held, size = i, [], 0

@@ -107,13 +107,35 @@ def test_counts_of_the_quality_rules(spark, odd):
 
 
 def test_trigram_model_is_a_distribution():
-    codes, _ = ngrams.trigrams([b"the cat sat on the mat, the dog did not."] * 3)
+    codes, _ = ngrams.ngrams([b"the cat sat on the mat, the dog did not."] * 3)
     model = ngrams.TrigramModel.fit(*np.unique(codes, return_counts=True))
     for context in (int(codes[5]) // ngrams.SIGNS, 4000):
         after = model.log_probabilities(context * ngrams.SIGNS + np.arange(ngrams.SIGNS))
         assert np.exp(after).sum() == pytest.approx(1, abs=1e-6)
 
 
+def test_run_model_is_a_distribution_over_seen_signs(spark):
+    texts = [b"the cat sat on the mat, the dog did not. " * 3, b"a cat and a dog"]
+    rows = [(chunk, int(code), int(n)) for chunk, text in enumerate(texts)
+            for code, n in zip(*np.unique(ngrams.ngrams([text], quality_rules.ORDER)[0], return_counts=True))]
+    judged, _ = quality_rules.judge_runs(spark.createDataFrame(rows, "chunk bigint, code int, n bigint"))
+    judged = judged.collect()
+    assert sorted((r.chunk, r.code) for r in judged) == sorted(row[:2] for row in rows)
+    by_context = collections.defaultdict(dict)
+    for r in judged:
+        assert by_context[r.code // ngrams.SIGNS].setdefault(r.code, (r.own, r.back)) == (r.own, r.back)
+    for runs in by_context.values():
+        assert 0 < max(back for _, back in runs.values()) <= 1 and sum(own for own, _ in runs.values()) <= 1
+
+
+def test_noise_leaves_the_perplexity_band(spark, sf001):
+    found = quality_rules.quality_rules(spark.read.parquet(f"{sf001}/documents.parquet")).toPandas()
+    rows = found.merge(spark.read.parquet(f"{sf001}/labels.parquet").toPandas(), on="doc_id")
+    judged = rows[~rows.base_failed]
+    assert judged[judged.quality == 1].kept.mean() > 0.99
+    assert judged[judged.quality == 0].kept.mean() < 0.8
+
+
 def test_quality_on_held_out_labels(spark, sf001):
     scores = quality.document_quality(spark, sf001).toPandas()
     rows = scores.merge(spark.read.parquet(f"{sf001}/labels.parquet").toPandas(), on="doc_id")
