@@ -7,8 +7,10 @@ language are noise, texts far below repeat themselves.  The band is as wide as
 that pass the simple rules, on either side.
 
 The model grows with the corpus, so it is never held in one place.  Texts are
-kept in chunks of about ``CHUNK_BYTES``; every chunk sends each of its distinct
+taken in chunks of about ``CHUNK_BYTES``; every chunk sends each of its distinct
 runs once to where that run is counted, and gets back what the model says of it.
+Texts are read again for every step, which is cheaper than to store them; should
+they come in another order, as after an unrepeatable shuffle, the job fails.
 
 * null text counts as empty and fails the simple rules;
 * a null language is a language of its own;
@@ -75,26 +77,30 @@ def repeated_lines(text: str) -> int:
 _COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
-def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of every text, and the text compressed with the number of its chunk."""
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, list[bytes]]]:
+    """Number of the chunk, rows and encoded texts of every block; the text is the second column."""
     chunk, size = TaskContext.get().partitionId() << 32, 0
     for batch in batches:
-        texts = batch.column(1).to_pylist()
-        for first, raws in blocks(texts):
-            n = len(raws)
-            sizes = np.array([len(r) for r in raws])
-            data, owner = np.frombuffer(b"".join(raws), dtype=np.uint8), np.repeat(np.arange(n), sizes)
-            letters = np.bincount(owner[~_IS_SPACE[data] & (data & 0xC0 != 0x80)], minlength=n)
-            symbols = np.bincount(owner[_IS_SYMBOL[data]], minlength=n)
-            words, repeated = repeated_words(raws)
-            lines = [repeated_lines(text or "") for text in texts[first:first + n]]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.full(n, chunk + size // CHUNK_BYTES)), pa.array([zlib.compress(raw, 1) for raw in raws]),
-                batch.column(0).slice(first, n), batch.column(2).slice(first, n), pa.array(words.astype(np.int64)),
-                pa.array(letters), pa.array(symbols), pa.array(lines, pa.int64()), pa.array(repeated)],
-                names=["chunk", "data", "id", "language", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                       "n_repeat_words"])
-            size += int(sizes.sum())
+        for first, raws in blocks(batch.column(1).to_pylist()):
+            yield chunk + size // CHUNK_BYTES, batch.slice(first, len(raws)), raws
+            size += sum(map(len, raws))
+
+
+def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of every text, and the text compressed with the number of its chunk."""
+    for chunk, rows, raws in _chunks(batches):
+        n = len(raws)
+        data, owner = np.frombuffer(b"".join(raws), dtype=np.uint8), np.repeat(np.arange(n), list(map(len, raws)))
+        letters = np.bincount(owner[~_IS_SPACE[data] & (data & 0xC0 != 0x80)], minlength=n)
+        symbols = np.bincount(owner[_IS_SYMBOL[data]], minlength=n)
+        words, repeated = repeated_words(raws)
+        lines = [repeated_lines(text or "") for text in rows.column(1).to_pylist()]
+        yield pa.RecordBatch.from_arrays([
+            pa.array(np.full(n, chunk)), pa.array([zlib.compress(raw, 1) for raw in raws]), rows.column(0),
+            rows.column(2), pa.array(words.astype(np.int64)), pa.array(letters), pa.array(symbols),
+            pa.array(lines, pa.int64()), pa.array(repeated)],
+            names=["chunk", "data", "id", "language", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                   "n_repeat_words"])
 
 
 def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,16 +113,12 @@ def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["chunk", "code", "n"])
 
     current, parts = None, []
-    for batch in batches:
-        chunks = batch.column(0).to_numpy()
-        for chunk in np.unique(chunks):
-            if parts and chunk != current:
-                yield summed(current, parts)
-                parts = []
-            current = chunk
-            own = batch.filter(pa.array(chunks == chunk)).column(1)
-            for _, raws in blocks(zlib.decompress(data.as_py()) for data in own):
-                parts.append(np.unique(ngrams(raws, ORDER)[0], return_counts=True))
+    for chunk, _, raws in _chunks(batches):
+        if parts and chunk != current:
+            yield summed(current, parts)
+            parts = []
+        current = chunk
+        parts.append(np.unique(ngrams(raws, ORDER)[0], return_counts=True))
     if parts:
         yield summed(current, parts)
 
@@ -159,7 +161,10 @@ def _mean_surprise(lower: TrigramModel) -> Callable[[pa.Table, pa.Table], pa.Tab
         means = []
         for _, raws in blocks(zlib.decompress(data.as_py()) for data in texts.column("data")):
             found, text = ngrams(raws, ORDER)
-            total = np.bincount(text, weights=logs[np.searchsorted(codes, found)], minlength=len(raws))
+            at = np.searchsorted(codes, found)
+            if len(at) and (at.max() == len(codes) or (codes[at] != found).any()):
+                raise RuntimeError("texts came in another order when read again; store them before judging them")
+            total = np.bincount(text, weights=logs[at], minlength=len(raws))
             means.append(-total / np.maximum([len(raw) for raw in raws], 1))
         return texts.drop_columns(["chunk", "data"]).append_column("log_perplexity", pa.array(np.concatenate(means)))
     return run
@@ -169,8 +174,8 @@ def measures(docs: DataFrame, id_column: str, text_column: str, language_column:
     """Counts and mean log perplexity of every text."""
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                        F.coalesce(F.col(language_column), F.lit("")).alias("language"))
-    texts = durable(rows.mapInArrow(_count_texts, f"chunk long, data binary, id long, language string, {_COUNTS}"))
-    runs, lower = judge_runs(texts.select("chunk", "data").mapInArrow(_count_runs, "chunk long, code int, n long"))
+    texts = rows.mapInArrow(_count_texts, f"chunk long, data binary, id long, language string, {_COUNTS}")
+    runs, lower = judge_runs(rows.mapInArrow(_count_runs, "chunk long, code int, n long"))
     return texts.groupBy("chunk").cogroup(runs.groupBy("chunk")).applyInArrow(
         _mean_surprise(lower), f"id long, language string, {_COUNTS}, log_perplexity double")
 
