@@ -43,6 +43,7 @@ _SPELLED = re.compile(rf"\b(?:plus[\s-]+)?(?:{_DIGIT})(?:[\s-]+(?:{_DIGIT})){{6,
 _SIGN = re.compile(
     r"(?<!\s)\s*[\[({<]\s*(at|dot)\s*[\])}>]\s*"
     r"|(?<=[A-Za-z0-9])\s+(at)\s+(?=[A-Za-z0-9-]+\s+dot\s+[A-Za-z])|(?<=[A-Za-z0-9])\s+(dot)\s+(?=[A-Za-z0-9])", re.I)
+_BRACKETED_AT = re.compile(r"[\[({<]\s*at\s*[\])}>]")
 
 
 def _luhn(digits: str) -> bool:
@@ -146,7 +147,7 @@ def all_data(text: str, plain: list[Span] | None = None) -> list[Span]:
     if not text.isascii():
         traced.replace(_ODD, _plain_letter)
     small = traced.text.lower()
-    if "dot" in small:
+    if "dot" in small or _BRACKETED_AT.search(small):
         traced.replace(_SIGN, lambda m: "@" if (m[1] or m[2] or m[3]).lower() == "at" else ".")
     if any(word in small for word in _DIGITS):
         traced.replace(_SPELLED, _spelled)

@@ -37,6 +37,8 @@ def test_disguised_data_is_found_at_its_source():
     # Addresses and numbers made up for the test.
     cases = {"write jo.doe [at] host (dot) com now": ("email", "jo.doe [at] host (dot) com"),
              "jo at host dot com": ("email", "jo at host dot com"),
+             "jo.doe [at] host.com": ("email", "jo.doe [at] host.com"),
+             "ask jo (AT) host.org": ("email", "jo (AT) host.org"),
              "usеr@еxample.com": ("email", "usеr@еxample.com"),
              "ring plus one five five five one two three four five six": (
                  "phone", "plus one five five five one two three four five six"),
