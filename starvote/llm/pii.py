@@ -39,7 +39,11 @@ _ODD = re.compile("[" + "".join(map(re.escape, _LOOKS_LIKE)) + r"]|(?![0-9])\d")
 
 _DIGITS = dict(zip("zero oh one two three four five six seven eight nine".split(), "00123456789"))
 _DIGIT = "|".join(_DIGITS)
-_SPELLED = re.compile(rf"\b(?:plus[\s-]+)?(?:{_DIGIT})(?:[\s-]+(?:{_DIGIT})){{6,}}\b", re.I)
+_SPELLED = re.compile(rf"\b(?:plus[\s-]+(?=[0-9][0-9 ().-]*(?:{_DIGIT})\b)"
+                      rf"|(?:plus[\s-]+)?(?:{_DIGIT})(?:[\s-]+(?:{_DIGIT}))*\b)", re.I)
+# A number word between a number and another word, as in "555 0100 one day", belongs to the words.
+_COUNTS = re.compile(rf"[ ().-]+(?:{_DIGIT})", re.I)
+_WORD_NEXT = re.compile(r"\s+[^\W\d_]")
 _SIGN = re.compile(
     r"(?<!\s)\s*[\[({<]\s*(at|dot)\s*[\])}>]\s*"
     r"|(?<=[A-Za-z0-9])\s+(at)\s+(?=[A-Za-z0-9-]+\s+dot\s+[A-Za-z])|(?<=[A-Za-z0-9])\s+(dot)\s+(?=[A-Za-z0-9])", re.I)
@@ -132,29 +136,47 @@ class Traced:
 
 
 def _spelled(match: re.Match) -> str:
-    words = re.split(r"[\s-]+", match[0].lower())
-    return "".join("+" if word == "plus" else _DIGITS[word] for word in words)
+    words = re.split(r"[\s-]+", match[0].casefold())
+    return "".join("+" if word == "plus" else _DIGITS[word] for word in words if word)
 
 
 def _plain_letter(match: re.Match) -> str:
     return _LOOKS_LIKE.get(match[0]) or str(unicodedata.digit(match[0]))
 
 
+def _adds_nothing(new: Span, known: Span, text: str) -> bool:
+    """Whether ``new`` lies inside ``known`` or only takes along a number word of the sentence."""
+    if new[0] != known[0] or new[1] < known[1]:
+        return False
+    return new[2] <= known[2] or (new[1] == known[1] and _WORD_NEXT.match(text, new[2]) is not None
+                                  and _COUNTS.fullmatch(text, known[2], new[2]) is not None)
+
+
 def all_data(text: str, plain: list[Span] | None = None) -> list[Span]:
     """Plain and disguised findings, by kind, then start."""
     found = plain_data(text) if plain is None else plain
+    known, new = set(found), []
     traced = Traced(text)
+
+    def search(before: str) -> None:
+        if traced.text == before:
+            return
+        for kind, start, end in plain_data(traced.text):
+            span = (kind, *traced.source(start, end))
+            if span not in known and not any(_adds_nothing(span, s, text) for s in (*found, *new)):
+                new[:] = [s for s in new if not _adds_nothing(s, span, text)] + [span]
+                known.add(span)
+
     if not text.isascii():
         traced.replace(_ODD, _plain_letter)
-    small = traced.text.lower()
+    small = traced.text.casefold()
     if "dot" in small or _BRACKETED_AT.search(small):
         traced.replace(_SIGN, lambda m: "@" if (m[1] or m[2] or m[3]).lower() == "at" else ".")
+    search(text)
     if any(word in small for word in _DIGITS):
+        before = traced.text
         traced.replace(_SPELLED, _spelled)
-    if len(traced.parts) == 1:
-        return found
-    more = [(kind, *traced.source(start, end)) for kind, start, end in plain_data(traced.text)]
-    new = [s for s in more if not any(s[0] == p[0] and p[1] <= s[1] and s[2] <= p[2] for p in found)]
+        search(before)
     return sorted([*found, *new], key=lambda s: (KINDS.index(s[0]), s[1]))
 
 

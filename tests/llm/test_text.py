@@ -42,6 +42,15 @@ def test_disguised_data_is_found_at_its_source():
              "usеr@еxample.com": ("email", "usеr@еxample.com"),
              "ring plus one five five five one two three four five six": (
                  "phone", "plus one five five five one two three four five six"),
+             "plus one five five five one two three four five six": (
+                 "phone", "plus one five five five one two three four five six"),
+             "ring +40 721 one two three four five six now": ("phone", "+40 721 one two three four five six"),
+             "ring plus 40 seven two one 123 four five six": ("phone", "plus 40 seven two one 123 four five six"),
+             "host one nine two dot one six eight dot zero dot one is up": (
+                 "ip", "one nine two dot one six eight dot zero dot one"),
+             "host 10.zero.0.one": ("ip", "10.zero.0.one"),
+             "ring +40 721 555 010 one day": ("phone", "+40 721 555 010"),
+             "card ４111 1111 1111 1111 one of two": ("card", "４111 1111 1111 1111"),
              "１２.1.1.1": ("ip", "１２.1.1.1")}
     for text, want in cases.items():
         assert [(kind, text[a:b]) for kind, a, b in pii.all_data(text)] == [want]
