@@ -29,14 +29,19 @@ _ASSIGN_WORDS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}+")
 
-# name, then = : := or =>, then a quoted literal, a bare value or another name
+# A type between a name and its value: "pwd: str | None = ...", "pwd: &'static str = ..." or "pwd string = ...".
+_TYPE = r"""(?:&(?:'[a-z]++[ \t]++)?)?+\*?[A-Za-z_][A-Za-z_.]*+(?:[\[<][\w\[\]<>., \t|?]*+)?+[?!]?+"""
+_ANNOTATION = (rf"""(?:[ \t]*+:[ \t]*+{_TYPE}(?:[ \t]*+\|[ \t]*+{_TYPE})*+[ \t]*+(?=(?<=[ \t\]>])=(?![=>])|=["'])"""
+               r"""|[ \t]++\*?string(?=[ \t]*+=))?""")
+# name, then = : := or =>, then a quoted literal, a bare value that is no call, or another name
 _PAIR = re.compile(
-    r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["']?[ \t]*+(?::=|=>|[:=])[ \t]*+(?:"([^"\n]*)"|'([^'\n]*)'|([\w+/.=-]++))""",
-    re.ASCII)
+    rf"""(?<![\w.-])([A-Za-z_][\w.-]*+)["']?{_ANNOTATION}[ \t]*+(?::=|=>|[:=])[ \t]*+"""
+    r"""(?:"([^"\n]*)"|'([^'\n]*)'|(?![A-Za-z_.]++\()([\w+/.=-]++))""", re.ASCII)
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 # How strongly a word of a name tells that its value is secret.
-SENSITIVE = {"password": 3, "passwd": 3, "pwd": 3, "pass": 3, "passphrase": 3, "secret": 3, "token": 2, "credential": 3,
-             "credentials": 3, "apikey": 3, "private": 1, "api": 1, "access": 1, "auth": 1, "client": 1, "key": 2}
+SENSITIVE = {"password": 3, "passwd": 3, "pwd": 3, "pass": 3, "passphrase": 3, "secret": 3, "token": 3, "credential": 3,
+             "credentials": 3, "apikey": 3, "private": 1, "api": 1, "access": 1, "auth": 1, "client": 1, "key": 2,
+             "encryption": 1, "decryption": 1, "signing": 1}
 LEAST = 3
 SHORTEST = 8
 

@@ -78,7 +78,14 @@ def test_secrets_are_judged_by_every_name_they_have():
     # Credentials made up for the test.
     cases = {'x = "abcd1234xyz"\nDB_PASS = x': ["abcd1234xyz"], "pwd: hunter2hunter2": ["hunter2hunter2"],
              'clientSecret => "aa11bb22cc"': ["aa11bb22cc"], 'title = "abcd1234xyz"': [], "key: the same": [],
-             'password = "abc12345"': ['password = "abc12345']}
+             'password = "abc12345"': ['password = "abc12345'],
+             'token := "ghp_16C7e42F292c"': ["ghp_16C7e42F292c"], "'token' => 'ghp_16C7e42F292c'": ["ghp_16C7e42F292c"],
+             'x = "ghp_16C7e42F292c"\nGITHUB_TOKEN = x': ["ghp_16C7e42F292c"],
+             'encryption_key = "aa11bb22cc"\nsigningKey: "dd33ee44ff"': ["aa11bb22cc", "dd33ee44ff"],
+             'token := os.Getenv("GITHUB")': [], "pwd: hunter2hunter2 user=bob": ["hunter2hunter2"]}
+    cases |= {f'{declared} = "hunter2hunter2"': ["hunter2hunter2"] for declared in (
+        "db_pwd: str", "const dbPwd: string", "db_pwd: Optional[str]", "db_pwd: str | None", "var dbPwd string",
+        "static DB_PWD: &'static str", "db_pwd: pydantic.SecretStr", "let dbPwd: String?")}
     for text, want in cases.items():
         assert [text[a:b] for _, a, b in secrets.all_secrets(text)] == want
 
