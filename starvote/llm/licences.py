@@ -1,12 +1,11 @@
 """Licence notices in documents.
 
 Texts and templates are read as shingles of five words, without case or marks.
-For each template length, overlapping windows run over the text such that one of
-them holds any whole notice and at most half as much again.  A window and a
-template become candidates when they share the smallest image under one of
-``PERMUTATIONS`` hash permutations; with two thirds of the shingles in common
-that fails once in 3**24 cases.  A candidate counts if the window holds
-``CONTAINED`` of the template's shingles.
+A template counts if ``CONTAINED`` of its shingles stand within one and a half times
+its length, and among them
+
+* one that holds each of its version numbers whole;
+* one that tells it from each similar notice of another licence.
 
 * null and empty texts, and texts under five words, have no notices;
 * every row is searched by itself; a notice found twice is listed once;
@@ -15,6 +14,8 @@ that fails once in 3**24 cases.  A candidate counts if the window holds
 
 from __future__ import annotations
 
+import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +29,6 @@ from .shingles import blocks, mix, word_hashes
 
 WIDTH = 5
 CONTAINED = 0.8
-PERMUTATIONS = 24
 
 # Public notices that name or open a licence, by SPDX identifier.
 NOTICES = {
@@ -46,7 +46,7 @@ NOTICES = {
 
 _GAPS = np.ones(256, dtype=bool)
 _GAPS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
-_FACTORS = np.random.default_rng(9).integers(0, 2**62, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 
 
 def _shingles(raws: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -63,44 +63,66 @@ def _shingles(raws: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, text[:last]
 
 
+def _version_marks(text: str, hashes: list[int]) -> list[set[int]]:
+    """For each number of a notice, such as 2.1, the shingles that hold it whole."""
+    numeric = "".join("1" if re.search(rb"[0-9]", word) else " " for word in _WORD.findall(text.encode()))
+    marks = (set(hashes[max(0, m.end() - WIDTH):m.start() + 1]) for m in re.finditer("1+", numeric))
+    return [mark for mark in marks if mark]
+
+
 class NoticeIndex:
-    """Templates by number of shingles, with their smallest images."""
+    """Templates by their shingles."""
 
     def __init__(self, notices: dict[str, list[str]]):
-        self.names, self.sets = [], []
+        self.names, self.sets, self.marks = [], [], []
         for name, texts in notices.items():
             for text in texts:
-                hashes, _ = _shingles([text.encode()])
-                if not len(hashes):
+                hashes = _shingles([text.encode()])[0].tolist()
+                if not hashes:
                     raise ValueError(f"a notice needs {WIDTH} words: {text}")
                 self.names.append(name)
-                self.sets.append(np.unique(hashes))
+                self.sets.append(set(hashes))
+                self.marks.append(_version_marks(text, hashes))
+        self.holders = defaultdict(list)
+        for i, own in enumerate(self.sets):
+            for shingle in own:
+                self.holders[shingle].append(i)
+            self.marks[i] += [own - other for name, other in zip(self.names, self.sets)
+                              if name != self.names[i] and 2 * len(own & other) >= len(own) and own - other]
+        self.known = np.array(sorted(self.holders), dtype=np.uint64)
+        self.endings = np.zeros(1 << 16, dtype=bool)  # a quick test before the exact one
+        self.endings[self.known & np.uint64(0xFFFF)] = True
+
+    def _holds(self, i: int, hits: list[tuple[int, int]]) -> bool:
+        """Whether places and shingles of one text, in order, hold template ``i``."""
+        size = len(self.sets[i])
+        held: Counter[int] = Counter()
+        first = 0
+        for place, shingle in hits:
+            held[shingle] += 1
+            while hits[first][0] <= place - size - size // 2:
+                old = hits[first][1]
+                held[old] -= 1
+                if not held[old]:
+                    del held[old]
+                first += 1
+            if len(held) >= CONTAINED * size and not any(mark.isdisjoint(held) for mark in self.marks[i]):
+                return True
+        return False
 
     def search(self, raws: list[bytes]) -> list[list[str]]:
         """Names of the licences found in each text, in order of name."""
         found: list[set[str]] = [set() for _ in raws]
         hashes, text = _shingles(raws)
-        for size in {len(s) for s in self.sets}:
-            step = max(1, size // 2)
-            width = size + step - 1
-            padded = np.concatenate([hashes, np.zeros(width + step, dtype=np.uint64)])
-            starts = np.arange(0, len(hashes), step)
-            own = [i for i, s in enumerate(self.sets) if len(s) == size]
-            hits = set()
-            for factor in _FACTORS:
-                images = padded * factor
-                images[padded == 0] = np.iinfo(np.uint64).max
-                low = images[starts]
-                for k in range(1, width):
-                    low = np.minimum(low, images[starts + k])
-                for i in own:
-                    hits.update((i, int(w)) for w in np.flatnonzero(low == (self.sets[i] * factor).min()))
-            for i, window in hits:
-                inside = slice(starts[window], starts[window] + width)
-                for owner in np.unique(text[inside]):
-                    shared = np.isin(self.sets[i], hashes[inside][text[inside] == owner]).sum()
-                    if shared >= CONTAINED * size:
-                        found[owner].add(self.names[i])
+        at = np.flatnonzero(self.endings[hashes & np.uint64(0xFFFF)])
+        at = at[np.isin(hashes[at], self.known)]
+        hits = defaultdict(list)
+        for place, owner, shingle in zip(at.tolist(), text[at].tolist(), hashes[at].tolist()):
+            for i in self.holders[shingle]:
+                hits[owner, i].append((place, shingle))
+        for (owner, i), places in hits.items():
+            if self.names[i] not in found[owner] and self._holds(i, places):
+                found[owner].add(self.names[i])
         return [sorted(names) for names in found]
 
 

@@ -108,6 +108,18 @@ def test_licence_notices_are_found_anywhere(spark):
     assert found == {i: [name] for i, (name, _) in enumerate(notices)}
 
 
+def test_neighbouring_licence_versions_are_told_apart():
+    index = licences.NoticeIndex({
+        "GPL-3.0": ["licensed under the GNU General Public License, version 3"],
+        "LGPL-3.0": ["licensed under the GNU Lesser General Public License, version 3"]})
+    cases = {"licensed under the GNU General Public License, version 2": [],
+             "licensed under the GNU Lesser General Public License, version 2.1": [],
+             "It is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
+             "released under the GNU General Public License, version 3": ["GPL-3.0"],
+             "licensed under the GNU Lesser General Public License, version 3": ["LGPL-3.0"]}
+    assert index.search([text.encode() for text in cases]) == list(cases.values())
+
+
 def test_counts_of_the_quality_rules(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet").where("doc_id is not null").dropDuplicates(["doc_id"])
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
