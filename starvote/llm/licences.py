@@ -30,18 +30,69 @@ from .shingles import blocks, mix, word_hashes
 WIDTH = 5
 CONTAINED = 0.8
 
-# Public notices that name or open a licence, by SPDX identifier.
+
+def _gnu(name: str, version: str, title_date: str, short: bool = True) -> list[str]:
+    """The usual headers of a GNU licence and the title of its full text."""
+    terms, by = "redistribute it and/or modify it under the terms of", "as published by the Free Software Foundation"
+    return [
+        f"{terms} the GNU {name} {by}, either version {version} of the License, or (at your option) any later version",
+        f"{terms} the GNU {name} {by}, version {version} of the License",
+        f"{terms} the GNU {name} version {version} {by}",
+        f"{terms} version {version} of the GNU {name} {by}",
+        *([f"licensed under the GNU {name}, version {version}"] if short else []),
+        *([f"GNU {name} Version {version}, {title_date}"] if title_date else [])]
+
+
+def _creative_commons() -> dict[str, list[str]]:
+    kinds = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+             "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+             "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+    return {f"CC-{kind}-{version}": [
+        f"Licensed under CC {kind} {version}",
+        f"Creative Commons {name if version == '4.0' else name.replace('Derivatives', 'Derivs')} {version} {scope}"]
+        for kind, name in kinds.items() for version, scope in (("3.0", "Unported"), ("4.0", "International"))}
+
+
+# Public notices that name or open a licence, by SPDX identifier.  "BSD" stands for the words all BSD licences share.
 NOTICES = {
     "MIT": ["Released under the MIT License", "Licensed under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
-    "GPL-3.0": ["licensed under the GNU General Public License, version 3"],
-    "LGPL-3.0": ["licensed under the GNU Lesser General Public License, version 3"],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0",
+                   "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"],
+    "GPL-1.0": _gnu("General Public License", "1", "February 1989"),
+    "GPL-2.0": _gnu("General Public License", "2", "June 1991"),
+    "GPL-3.0": _gnu("General Public License", "3", "29 June 2007"),
+    # Many headers call version 2 "Lesser", though its title says "Library".
+    "LGPL-2.0": [*_gnu("Library General Public License", "2", "June 1991"),
+                 *_gnu("Lesser General Public License", "2", "", short=False)],
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3", "29 June 2007"),
+    "AGPL-3.0": _gnu("Affero General Public License", "3", "19 November 2007"),
+    **{f"GFDL-{version}": ["modify this document under the terms of the GNU Free Documentation License, "
+                           f"Version {version}", f"GNU Free Documentation License Version {version}, {date}"]
+       for version, date in (("1.1", "March 2000"), ("1.2", "November 2002"), ("1.3", "3 November 2008"))},
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"],
+    "0BSD": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+             "hereby granted. THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES"],
+    "MPL-1.1": ["subject to the Mozilla Public License Version 1.1", "Mozilla Public License Version 1.1 1. Definitions"],
+    "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0",
+                "Mozilla Public License Version 2.0 1. Definitions"],
+    "EPL-1.0": ["made available under the terms of the Eclipse Public License v1.0",
+                "Eclipse Public License - v 1.0 THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS"],
+    "EPL-2.0": ["made available under the terms of the Eclipse Public License 2.0",
+                "made available under the terms of the Eclipse Public License v2.0",
+                "made available under the terms of the Eclipse Public License v. 2.0",
+                "Eclipse Public License - v 2.0 THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0",
+                "Boost Software License - Version 1.0 - August 17th, 2003"],
+    "Zlib": ["This software is provided 'as-is', without any express or implied warranty. In no event will the authors "
+             "be held liable for any damages arising from the use of this software"],
+    "CC0-1.0": ["Creative Commons Legal Code CC0 1.0 Universal",
+                "dedicated all copyright and related and neighboring rights to this software to the public domain"],
+    **_creative_commons(),
 }
 
 _GAPS = np.ones(256, dtype=bool)

@@ -108,6 +108,30 @@ def test_licence_notices_are_found_anywhere(spark):
     assert found == {i: [name] for i, (name, _) in enumerate(notices)}
 
 
+def test_usual_licence_headers_are_found():
+    gnu = ("This {} is free software{} you can redistribute it and/or modify\n# it under the terms of the GNU {} Public "
+           "License as published by\n# the Free Software Foundation{} either version {} of the License, or\n"
+           "# (at your option) any later version.")
+    cases = {gnu.format("program", ":", "General", ",", "3"): ["GPL-3.0"],
+             gnu.format("program", ";", "General", ";", "2"): ["GPL-2.0"],
+             gnu.format("program", ":", "Affero General", ",", "3"): ["AGPL-3.0"],
+             gnu.format("library", ";", "Lesser General", ";", "2.1"): ["LGPL-2.1"],
+             gnu.format("library", ";", "Lesser General", ";", "2"): ["LGPL-2.0"],
+             gnu.format("library", ";", "Library General", ";", "2"): ["LGPL-2.0"],
+             gnu.format("library", ":", "Lesser General", ",", "3"): ["LGPL-3.0"],
+             "GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n\n Copyright (C) 1989, 1991": ["GPL-2.0"],
+             "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\n Copyright (C) 2007": ["LGPL-3.0"],
+             "Mozilla Public License Version 2.0\n=====\n\n1. Definitions\n-----\n\n1.1. \"Contributor\"": ["MPL-2.0"],
+             "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby "
+             "granted, provided that the above\ncopyright notice and this permission notice appear in all copies.": ["ISC"],
+             "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+             "are made available under the terms of the Eclipse Public License v1.0\nwhich accompanies": ["EPL-1.0"],
+             "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": [
+                 "CC-BY-SA-4.0"]}
+    found = licences.NoticeIndex(licences.NOTICES).search([text.encode() for text in cases])
+    assert dict(zip(cases, found)) == cases
+
+
 def test_neighbouring_licence_versions_are_told_apart():
     index = licences.NoticeIndex({
         "GPL-3.0": ["licensed under the GNU General Public License, version 3"],
