@@ -4,8 +4,8 @@
    hash permutations gives two signature values, the smallest and the largest
    image of the set, so a signature of 210 values costs 105 permutations.
 2. Texts that agree on all ``ROWS`` values of one of the ``BANDS`` bands are
-   candidates.  A pair with similarity 0.85 is missed with probability
-   (1 - 0.85**7)**30, about 1 in 100,000.
+   candidates.  A pair with similarity 0.8 is missed with probability
+   (1 - 0.8**6)**35, about 2 in 100,000; one with 0.85 far less often.
 3. A band's texts are tied to the smallest id among them, not to each other;
    the connected groups of these ties are *families*, which hold every
    candidate pair.
@@ -37,8 +37,8 @@ from .components import connected_components
 from .scratch import durable
 from .shingles import blocks, mix, shingle_sets
 
-ROWS = 7
-BANDS = 30
+ROWS = 6
+BANDS = 35
 PERMUTATIONS = ROWS * BANDS // 2
 CELL_SHINGLES = 150_000
 CELL_TEXTS = 2_000

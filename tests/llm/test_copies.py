@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from starvote.llm import components, exact_dedup, mixing, near_dedup
@@ -126,3 +127,10 @@ def test_mix_meets_its_targets(spark):
         own = [first[i] for i, _, s in rows if s == source]
         assert own[0].source_size == sizes[source] and own[0].target == pytest.approx(target)
         assert abs(sum(r.taken for r in own) - target) <= 0.02 * target + 2 * mixing.BLOCK_WORDS
+
+
+def test_pairs_at_the_lowest_similarity_meet_in_a_band():
+    rng = np.random.default_rng(5)
+    sets = rng.integers(0, 2**63, (10_000, 100), dtype=np.uint64)
+    one, other = (near_dedup.band_keys(part.ravel(), np.full(len(part), 90)) for part in (sets[:, :90], sets[:, 10:]))
+    assert (one == other).any(axis=1).all()  # 80 of 100 values are shared
