@@ -201,6 +201,11 @@ def _assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
     return pa.table({"id": texts.column("id"), "tokens": pa.array(found, pa.binary())})
 
 
+def deal_words(words: DataFrame) -> DataFrame:
+    """Equal words in one task; the lists of buckets, one for each chunk, go anywhere."""
+    return words.repartition("bucket", F.when(F.col("bucket") < 0, F.col("chunk")))
+
+
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
     """``id_column`` and ``tokens`` of every row."""
@@ -210,8 +215,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_
     schema = T.StructType([T.StructField("chunk", T.LongType()), T.StructField("id", id_type),
                            T.StructField("data", T.BinaryType())])
     texts = rows.mapInArrow(_numbered_texts(to_arrow_type(id_type)), schema)
-    words = rows.mapInArrow(_distinct_words(buckets), "chunk long, bucket int, data binary").repartition("bucket")
-    encoded = words.mapInArrow(_encode_words(vocabulary), "chunk long, bucket int, tokens binary")
+    words = rows.mapInArrow(_distinct_words(buckets), "chunk long, bucket int, data binary")
+    encoded = deal_words(words).mapInArrow(_encode_words(vocabulary), "chunk long, bucket int, tokens binary")
     result = T.StructType([T.StructField("id", id_type), T.StructField("tokens", T.BinaryType())])
     return texts.groupBy("chunk").cogroup(encoded.groupBy("chunk")).applyInArrow(
         _assemble, result).withColumnRenamed("id", id_column)

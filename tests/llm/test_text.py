@@ -33,6 +33,21 @@ def test_tokens_equal_those_of_whole_texts_and_decode_to_them(spark, sf0001, voc
         assert np.frombuffer(row.tokens, "<u4").tolist() == vocabulary.encode(text)
 
 
+def test_lists_of_buckets_are_spread_over_tasks(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        words = spark.range(640).selectExpr("id div 16 as chunk", "cast(id % 16 - 1 as int) as bucket")
+        tasks = collections.defaultdict(set)
+        for row in bpe.deal_words(words).selectExpr("bucket", "spark_partition_id() as task").collect():
+            tasks[row.bucket].add(row.task)
+    finally:
+        spark.conf.set(setting, before)
+    assert len(tasks.pop(-1)) > 4
+    assert len(tasks) == 15 and all(len(places) == 1 for places in tasks.values())
+
+
 def test_disguised_data_is_found_at_its_source():
     # Addresses and numbers made up for the test.
     cases = {"write jo.doe [at] host (dot) com now": ("email", "jo.doe [at] host (dot) com"),
