@@ -46,7 +46,8 @@ from ..sources.tables import table_path
 # How the vocabulary's texts are split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-CHUNK_BYTES = 24 << 20
+CHUNK_BYTES = 16 << 20
+ROW_BYTES = 64
 BATCH_BYTES = 16 << 20
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # Unicode white space
 _END = b"\xff"  # between words; no UTF-8 text has this byte
@@ -106,81 +107,82 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.frombuffer(zlib.decompress(data), dtype=np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
 
-class _Numbers(dict):
-    """Numbers words in order of appearance."""
+class _Chunk:
+    """Some texts as the numbers of their words, and their distinct words in order of appearance."""
 
-    def __missing__(self, word: str) -> int:
-        self[word] = number = len(self)
-        return number
+    def __init__(self, part: int, ids: list, found: list[pa.Array]):
+        self.ids = ids
+        self.ends = np.cumsum([len(words) for words in found])
+        numbered = pa.concat_arrays([pa.array([], pa.string()), *found]).dictionary_encode()
+        self.numbers, self.words = numbered.indices.to_numpy(), numbered.dictionary.cast(pa.binary())
+        digest = hashlib.blake2b(part.to_bytes(8, "little"), digest_size=8)
+        digest.update(_END.join(self.words.to_pylist()))
+        self.name = int.from_bytes(digest.digest(), "little", signed=True)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list, list[np.ndarray], list[bytes]]]:
-    """Name, ids, word numbers by text and distinct words of every chunk."""
-    part = TaskContext.get().partitionId().to_bytes(8, "little")
-    ids, texts, numbers, size = [], [], _Numbers(), 0
-
-    def closed() -> tuple[int, list, list[np.ndarray], list[bytes]]:
-        words = [word.encode() for word in numbers]
-        name = hashlib.blake2b(_END.join([part, *words]), digest_size=8).digest()
-        return int.from_bytes(name, "little", signed=True), ids, texts, words
-
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Chunk]:
+    """Texts in chunks of about ``CHUNK_BYTES``; every row counts for ``ROW_BYTES``, empty ones too."""
+    part = TaskContext.get().partitionId()
+    ids, found, size = [], [], 0
     for batch in batches:
         for id_, text in zip(batch.column(0), batch.column(1)):
             text = text.as_py() or ""
-            found = _WORD.findall(text)
             ids.append(id_.as_py())
-            texts.append(np.fromiter(map(numbers.__getitem__, found), dtype=np.int64, count=len(found)))
-            size += len(text)
+            found.append(pa.array(_WORD.findall(text), pa.string()))
+            size += len(text) + ROW_BYTES
             if size > CHUNK_BYTES:
-                yield closed()
-                ids, texts, numbers, size = [], [], _Numbers(), 0
+                yield _Chunk(part, ids, found)
+                ids, found, size = [], [], 0
     if ids:
-        yield closed()
+        yield _Chunk(part, ids, found)
 
 
 def _numbered_texts(id_type: pa.DataType):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, ids, texts, _ in _chunks(batches):
+        for chunk in _chunks(batches):
+            texts = map(_pack, np.split(chunk.numbers, chunk.ends[:-1]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([name] * len(ids), pa.int64()), pa.array(ids, id_type),
-                 pa.array(map(_pack, texts), pa.binary())], names=["chunk", "id", "data"])
+                [pa.array([chunk.name] * len(chunk.ids), pa.int64()), pa.array(chunk.ids, id_type),
+                 pa.array(texts, pa.binary())], names=["chunk", "id", "data"])
     return run
 
 
 def _distinct_words(buckets: int):
     """Words of every chunk by bucket, in order of their numbers; bucket -1 lists the bucket of every number."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, _, _, words in _chunks(batches):
-            bucket = np.array([zlib.crc32(word) % buckets for word in words], dtype=np.int64)
+        for chunk in _chunks(batches):
+            bucket = np.array([zlib.crc32(word.as_buffer()) % buckets for word in chunk.words], dtype=np.int64)
             order = np.argsort(bucket, kind="stable")
             used, first = np.unique(bucket[order], return_index=True)
-            ends = [*first[1:], len(words)]
-            blobs = [_END.join([words[i] for i in order[a:b]]) for a, b in zip(first, ends)]
+            blobs = [_END.join(chunk.words.take(pa.array(places)).to_pylist()) for places in np.split(order, first[1:])
+                     if len(places)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([name] * (len(used) + 1), pa.int64()), pa.array([-1, *used], pa.int32()),
+                [pa.array([chunk.name] * (len(used) + 1), pa.int64()), pa.array([-1, *used], pa.int32()),
                  pa.array([_pack(bucket), *blobs], pa.binary())], names=["chunk", "bucket", "data"])
     return run
 
 
 def _encode_words(vocabulary: Vocabulary):
-    """Tokens of every chunk's words; a task meets all chunks' requests for its words."""
+    """Tokens of every chunk's words; all chunks' requests for the words of a bucket follow each other."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, np.ndarray] = {}
+        known: dict[bytes, bytes] = {}
+        current = -1
         for batch in batches:
-            packed = []
-            for bucket, blob in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                if bucket < 0:
-                    packed.append(blob)
-                    continue
-                words = blob.split(_END)
-                for word in words:
-                    if word not in known:
-                        known[word] = np.array(vocabulary.encode(word.decode()), dtype="<u4").tobytes()
-                tokens = [known[word] for word in words]
-                sizes = np.array([len(t) // 4 for t in tokens])
-                packed.append(_pack(np.concatenate([[len(words)], sizes, np.frombuffer(b"".join(tokens), "<u4")])))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(packed, pa.binary())], names=["chunk", "bucket", "tokens"])
+            for row in range(batch.num_rows):
+                bucket, packed = batch.column(1)[row].as_py(), batch.column(2)[row].as_py()
+                if bucket != current:
+                    known, current = {}, bucket
+                if bucket >= 0:
+                    words = packed.split(_END)
+                    for word in words:
+                        if word not in known:
+                            known[word] = np.array(vocabulary.encode(word.decode()), dtype="<u4").tobytes()
+                    tokens = [known[word] for word in words]
+                    sizes = np.array([len(t) // 4 for t in tokens])
+                    packed = _pack(np.concatenate([[len(words)], sizes, np.frombuffer(b"".join(tokens), "<u4")]))
+                yield pa.RecordBatch.from_arrays(
+                    [*(column.slice(row, 1) for column in batch.columns[:2]), pa.array([packed], pa.binary())],
+                    names=["chunk", "bucket", "tokens"])
     return run
 
 
@@ -190,20 +192,22 @@ def _assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
         raise RuntimeError("texts came in another order when read again; store them before encoding")
     if not texts.num_rows:
         return pa.table({"id": texts.column("id"), "tokens": pa.array([], pa.binary())})
-    buckets, *parts = [_unpack(blob).astype(np.int64) for blob in words.sort_by("bucket").column("tokens").to_pylist()]
-    none = np.zeros(0, dtype=np.int64)
-    sizes = np.concatenate([none, *(p[1:1 + p[0]] for p in parts)])
-    tokens = np.concatenate([none, *(p[1 + p[0]:] for p in parts)]).astype("<u4")
+    buckets, *parts = [_unpack(blob) for blob in words.sort_by("bucket").column("tokens").to_pylist()]
+    none = np.zeros(0, dtype="<u4")
+    sizes = np.concatenate([none, *(p[1:1 + p[0]] for p in parts)]).astype(np.int64)
+    tokens = np.concatenate([none, *(p[1 + p[0]:] for p in parts)])
+    del parts
     order = np.argsort(buckets, kind="stable")
     starts, lengths = np.empty_like(sizes), np.empty_like(sizes)
     starts[order], lengths[order] = np.cumsum(sizes) - sizes, sizes
-    found = [joined(tokens, starts, lengths, _unpack(blob)).tobytes() for blob in texts.column("data").to_pylist()]
-    return pa.table({"id": texts.column("id"), "tokens": pa.array(found, pa.binary())})
+    found = pa.array((joined(tokens, starts, lengths, _unpack(blob.as_py())).tobytes()
+                      for blob in texts.column("data")), pa.binary())
+    return pa.table({"id": texts.column("id"), "tokens": found})
 
 
 def deal_words(words: DataFrame) -> DataFrame:
-    """Equal words in one task; the lists of buckets, one for each chunk, go anywhere."""
-    return words.repartition("bucket", F.when(F.col("bucket") < 0, F.col("chunk")))
+    """Equal words in one task, bucket by bucket; the lists of buckets, one for each chunk, go anywhere."""
+    return words.repartition("bucket", F.when(F.col("bucket") < 0, F.col("chunk"))).sortWithinPartitions("bucket")
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id",

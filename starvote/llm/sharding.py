@@ -64,10 +64,10 @@ def ring_points(spark: SparkSession, shards: int) -> DataFrame:
 def homes(spark: SparkSession, shards: int) -> DataFrame:
     """``place`` and ``home``, the first shard from there on, clockwise."""
     owners = ring_points(spark, shards).groupBy("place").agg(F.min("shard").alias("shard"))
-    order = Window.orderBy("place")
-    following = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    around = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    nearest = [F.first("shard", ignorenulls=True).over(window) for window in (following, around)]
+    # From the last place back, a frame only grows, which takes one pass.
+    following = Window.orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    around = Window.orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    nearest = [F.last("shard", ignorenulls=True).over(window) for window in (following, around)]
     return spark.range(1 << _place_bits(shards)).withColumnRenamed("id", "place").join(owners, "place", "left").select(
         "place", F.coalesce(*nearest).alias("home"))
 

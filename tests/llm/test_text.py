@@ -240,3 +240,23 @@ def test_empty_tables(spark, vocabulary):
     assert bpe.encode_texts(docs, vocabulary).count() == 0
     assert quality_rules.quality_rules(docs).count() == 0
     assert pii.personal_data(docs).count() == secrets.secret_spans(docs).count() == 0
+
+
+def test_chunks_of_empty_and_short_texts_close(monkeypatch):
+    import pyarrow as pa
+
+    class Task:
+        @staticmethod
+        def get():
+            return Task
+
+        @staticmethod
+        def partitionId():
+            return 0
+
+    monkeypatch.setattr(bpe, "TaskContext", Task)
+    monkeypatch.setattr(bpe, "CHUNK_BYTES", 10_000)
+    batch = pa.record_batch({"id": range(3000), "text": ["", None, "a b"] * 1000})
+    chunks = list(bpe._chunks(iter([batch])))
+    assert len(chunks) > 15 and sum(len(chunk.ids) for chunk in chunks) == 3000
+    assert max(len(chunk.ids) for chunk in chunks) * bpe.ROW_BYTES <= 10_000 + bpe.ROW_BYTES
