@@ -46,7 +46,7 @@ from ..sources.tables import table_path
 # How the vocabulary's texts are split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 6 << 20
 ROW_BYTES = 64
 BATCH_BYTES = 16 << 20
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # Unicode white space
@@ -110,19 +110,23 @@ def _unpack(data: bytes) -> np.ndarray:
 class _Chunk:
     """Some texts as the numbers of their words, and their distinct words in order of appearance."""
 
-    def __init__(self, part: int, ids: list, found: list[pa.Array]):
+    def __init__(self, place: tuple[int, int], ids: list, found: list[pa.Array]):
         self.ids = ids
-        self.ends = np.cumsum([len(words) for words in found])
-        numbered = pa.concat_arrays([pa.array([], pa.string()), *found]).dictionary_encode()
+        self.sizes = np.array([len(words) for words in found])
+        words = pa.concat_arrays([pa.array([], pa.string()), *found])
+        found.clear()
+        numbered = words.dictionary_encode()
         self.numbers, self.words = numbered.indices.to_numpy(), numbered.dictionary.cast(pa.binary())
-        digest = hashlib.blake2b(part.to_bytes(8, "little"), digest_size=8)
-        digest.update(_END.join(self.words.to_pylist()))
+        digest = hashlib.blake2b(repr(place).encode(), digest_size=8)
+        for word in self.words:
+            digest.update(word.as_buffer())
+            digest.update(_END)
         self.name = int.from_bytes(digest.digest(), "little", signed=True)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Chunk]:
     """Texts in chunks of about ``CHUNK_BYTES``; every row counts for ``ROW_BYTES``, empty ones too."""
-    part = TaskContext.get().partitionId()
+    part, closed = TaskContext.get().partitionId(), 0
     ids, found, size = [], [], 0
     for batch in batches:
         for id_, text in zip(batch.column(0), batch.column(1)):
@@ -131,19 +135,21 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Chunk]:
             found.append(pa.array(_WORD.findall(text), pa.string()))
             size += len(text) + ROW_BYTES
             if size > CHUNK_BYTES:
-                yield _Chunk(part, ids, found)
+                yield _Chunk((part, closed), ids, found)
+                closed += 1
                 ids, found, size = [], [], 0
     if ids:
-        yield _Chunk(part, ids, found)
+        yield _Chunk((part, closed), ids, found)
 
 
 def _numbered_texts(id_type: pa.DataType):
+    """Ids of every chunk's texts, and the number of words of each followed by all their numbers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
-            texts = map(_pack, np.split(chunk.numbers, chunk.ends[:-1]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([chunk.name] * len(chunk.ids), pa.int64()), pa.array(chunk.ids, id_type),
-                 pa.array(texts, pa.binary())], names=["chunk", "id", "data"])
+                [pa.array([chunk.name], pa.int64()), pa.array([chunk.ids], pa.list_(id_type)),
+                 pa.array([_pack(np.concatenate([chunk.sizes, chunk.numbers]))], pa.binary())],
+                names=["chunk", "ids", "data"])
     return run
 
 
@@ -186,23 +192,29 @@ def _encode_words(vocabulary: Vocabulary):
     return run
 
 
-def _assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
-    """Tokens of one chunk's texts by position."""
-    if texts.num_rows and not words.num_rows:
-        raise RuntimeError("texts came in another order when read again; store them before encoding")
-    if not texts.num_rows:
-        return pa.table({"id": texts.column("id"), "tokens": pa.array([], pa.binary())})
-    buckets, *parts = [_unpack(blob) for blob in words.sort_by("bucket").column("tokens").to_pylist()]
-    none = np.zeros(0, dtype="<u4")
-    sizes = np.concatenate([none, *(p[1:1 + p[0]] for p in parts)]).astype(np.int64)
-    tokens = np.concatenate([none, *(p[1 + p[0]:] for p in parts)])
-    del parts
-    order = np.argsort(buckets, kind="stable")
-    starts, lengths = np.empty_like(sizes), np.empty_like(sizes)
-    starts[order], lengths[order] = np.cumsum(sizes) - sizes, sizes
-    found = pa.array((joined(tokens, starts, lengths, _unpack(blob.as_py())).tobytes()
-                      for blob in texts.column("data")), pa.binary())
-    return pa.table({"id": texts.column("id"), "tokens": found})
+def _assemble(vocabulary: Vocabulary | None):
+    """Tokens of one chunk's texts by position; with a vocabulary also the bytes they stand for."""
+    def run(texts: pa.Table, words: pa.Table) -> pa.Table:
+        if texts.num_rows != 1 or not words.num_rows:
+            raise RuntimeError("texts came in another order when read again; store them before encoding")
+        buckets, *parts = [_unpack(blob) for blob in words.sort_by("bucket").column("tokens").to_pylist()]
+        none = np.zeros(0, dtype="<u4")
+        sizes = np.concatenate([none, *(p[1:1 + p[0]] for p in parts)]).astype(np.int64)
+        tokens = np.concatenate([none, *(p[1 + p[0]:] for p in parts)])
+        del parts
+        order = np.argsort(buckets, kind="stable")
+        starts, lengths = np.empty_like(sizes), np.empty_like(sizes)
+        starts[order], lengths[order] = np.cumsum(sizes) - sizes, sizes
+        ids, data = texts.column("ids").combine_chunks().flatten(), _unpack(texts.column("data")[0].as_py())
+        ends = np.cumsum(data[:len(ids)].astype(np.int64)) + len(ids)
+        found = pa.array((joined(tokens, starts, lengths, data[low:high]).tobytes()
+                          for low, high in zip([len(ids), *ends[:-1]], ends)), pa.binary())
+        columns = {"id": ids, "tokens": found}
+        if vocabulary:
+            columns["decoded"] = pa.array((vocabulary.decode(np.frombuffer(t.as_buffer(), "<u4")) for t in found),
+                                          pa.binary())
+        return pa.table(columns)
+    return run
 
 
 def deal_words(words: DataFrame) -> DataFrame:
@@ -211,19 +223,20 @@ def deal_words(words: DataFrame) -> DataFrame:
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id",
-                 text_column: str = "text") -> DataFrame:
-    """``id_column`` and ``tokens`` of every row."""
+                 text_column: str = "text", decode: bool = False) -> DataFrame:
+    """``id_column`` and ``tokens`` of every row, with ``decode`` also ``decoded``, the bytes they stand for."""
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type = rows.schema["id"].dataType
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    schema = T.StructType([T.StructField("chunk", T.LongType()), T.StructField("id", id_type),
+    schema = T.StructType([T.StructField("chunk", T.LongType()), T.StructField("ids", T.ArrayType(id_type)),
                            T.StructField("data", T.BinaryType())])
     texts = rows.mapInArrow(_numbered_texts(to_arrow_type(id_type)), schema)
     words = rows.mapInArrow(_distinct_words(buckets), "chunk long, bucket int, data binary")
     encoded = deal_words(words).mapInArrow(_encode_words(vocabulary), "chunk long, bucket int, tokens binary")
-    result = T.StructType([T.StructField("id", id_type), T.StructField("tokens", T.BinaryType())])
+    result = T.StructType([T.StructField("id", id_type), T.StructField("tokens", T.BinaryType()),
+                           *([T.StructField("decoded", T.BinaryType())] if decode else [])])
     return texts.groupBy("chunk").cogroup(encoded.groupBy("chunk")).applyInArrow(
-        _assemble, result).withColumnRenamed("id", id_column)
+        _assemble(vocabulary if decode else None), result).withColumnRenamed("id", id_column)
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -248,7 +261,7 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Number and digest of every document's tokens, and digest of the text they decode to."""
     vocabulary = Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    encoded = encode_texts(spark.read.parquet(table_path(root, "documents")), vocabulary)
-    return decode_tokens(encoded, vocabulary).select(
+    encoded = encode_texts(spark.read.parquet(table_path(root, "documents")), vocabulary, decode=True)
+    return encoded.select(
         "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

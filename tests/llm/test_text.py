@@ -23,9 +23,13 @@ def vocabulary():
     return bpe.Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
 
 
-def test_tokens_equal_those_of_whole_texts_and_decode_to_them(spark, sf0001, vocabulary):
+@pytest.mark.parametrize("chunk_bytes", [bpe.CHUNK_BYTES, 2000])
+def test_tokens_equal_those_of_whole_texts_and_decode_to_them(spark, sf0001, vocabulary, monkeypatch, chunk_bytes):
     texts = ODD + [r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()]
-    rows = bpe.decode_tokens(bpe.encode_texts(documents(spark, texts), vocabulary), vocabulary).collect()
+    monkeypatch.setattr(bpe, "CHUNK_BYTES", chunk_bytes)
+    encoded = bpe.encode_texts(documents(spark, texts), vocabulary, decode=True)
+    rows = bpe.decode_tokens(encoded.withColumnRenamed("decoded", "at_once"), vocabulary).collect()
+    assert all(row.at_once == row.decoded for row in rows)
     assert len(rows) == len(texts)
     for row in rows:
         text = texts[row.doc_id] or ""
