@@ -15,17 +15,26 @@ from pyspark.sql import functions as F
 
 from .scratch import durable
 
+SPREAD = 64
+
+
+def with_lowest(links: DataFrame) -> DataFrame:
+    """``links(a, b)`` with ``low``, the smallest ``b`` of all links of the same ``a``."""
+    spread = links.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(SPREAD)))
+    parts = spread.groupBy("a", "part").agg(F.min("b").alias("low"))
+    lowest = parts.groupBy("a").agg(F.min("low").alias("low"))
+    return spread.join(parts.select("a", "part").join(lowest, "a"), ["a", "part"]).drop("part")
+
 
 def _link_larger(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    lowest = both.groupBy("a").agg(F.min("b").alias("low"))
-    return both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
+    return with_lowest(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
 
 
 def _link_smaller(edges: DataFrame) -> DataFrame:
-    lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
-    moved = edges.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-    return moved.unionByName(lowest.select("a", F.col("low").alias("b")))
+    # The smallest neighbour keeps its link to the node; the others get one to the smallest.
+    return with_lowest(edges).select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"),
+                                     F.col("low").alias("b"))
 
 
 def _settled(edges: DataFrame) -> bool:

@@ -15,11 +15,13 @@
    may hold a link meet once.  A cell returns one link per text, never all
    pairs.
 
-Texts with equal sets are folded into one before step 2.
+Texts with equal sets are folded into one before step 2.  What is linked are
+texts: a node is the smallest id of a set together with a digest of the set.
 
 * null and empty texts have no shingles and are linked with nothing;
 * rows without an id are kept and linked with nothing;
-* rows that share an id are each grouped by their own text;
+* rows that share an id are each grouped by their own text; of near copies with one
+  id, one text stays;
 * an empty table gives an empty result; other columns are ignored.
 """
 
@@ -33,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from .components import connected_components
+from .components import SPREAD, connected_components
 from .scratch import durable
 from .shingles import blocks, mix, shingle_sets
 
@@ -83,23 +85,37 @@ def _signatures(width: int):
                     offsets = np.concatenate([[0], np.cumsum(some)]).astype(np.int32) * BANDS
                     keys = pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(first, len(raws)), pa.array(counts.astype(np.int64)),
+                    [ids.slice(first, len(raws)), batch.column(2).slice(first, len(raws)),
+                     pa.array(counts.astype(np.int64)),
                      pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)), keys],
-                    names=["id", "n", "set1", "set2", "bands"])
+                    names=["id", "text_hash", "n", "set1", "set2", "bands"])
     return run
 
 
+def _links(a: np.ndarray, b: np.ndarray) -> pa.Table:
+    """Links between nodes given as ids and digests."""
+    return pa.table({name: pa.StructArray.from_arrays([pa.array(ends[:, k], pa.int64()) for k in (0, 1)],
+                                                      names=["id", "set1"]) for name, ends in (("a", a), ("b", b))})
+
+
 def _cell_links(width: int, percent: int):
     def run(table: pa.Table) -> pa.Table:
-        """Links among one cell's texts, given as a link of each text to the smallest id of its group."""
-        ids = table.column("id").to_numpy()
-        side = table.column("side").to_numpy()
+        """Links among one cell's texts, given as a link of each text to the smallest of its group."""
         parts = [shingle_sets(raws, width) for _, raws in blocks(table.column("text").to_pylist())]
-        counts = np.concatenate([c for _, c in parts])
-        codes = np.unique(np.concatenate([h for h, _ in parts]), return_inverse=True)[1]
+        hashes, counts = (np.concatenate(p) for p in zip(*parts))
+        sums = np.zeros(len(counts), dtype=np.uint64)
+        sums[counts > 0] = np.add.reduceat(hashes, (np.cumsum(counts) - counts)[counts > 0]) if len(hashes) else 0
+        # A row whose id has several texts comes with each of them; one of them has its set.
+        nodes = np.stack([table.column("id").to_numpy(), table.column("set1").to_numpy()], axis=1)
+        own = sums.view(np.int64) == nodes[:, 1]
+        hashes = hashes[np.repeat(own, counts)]
+        counts, nodes, side = counts[own], nodes[own], table.column("side").to_numpy()[own]
+        if not len(nodes):
+            return _links(nodes, nodes)
+        codes = np.unique(hashes, return_inverse=True)[1]
         owner = np.repeat(np.arange(len(counts)), counts)
         starts = np.cumsum(counts) - counts
-        group = np.arange(len(ids))
+        group = np.arange(len(nodes))
         mark = np.zeros(int(codes.max(initial=-1)) + 1, dtype=bool)
         split = side.max() > side.min()
         for u in np.flatnonzero(side == side.min()):
@@ -112,16 +128,18 @@ def _cell_links(width: int, percent: int):
                 continue
             own = codes[starts[u]:starts[u] + counts[u]]
             mark[own] = True
-            shared = np.bincount(owner[mark[codes]], minlength=len(ids))
+            shared = np.bincount(owner[mark[codes]], minlength=len(nodes))
             mark[own] = False
             union = counts[u] + counts - shared
             for v in np.flatnonzero(open_ & (100 * shared >= percent * union)):
                 if group[v] != group[u]:
                     group[group == group[v]] = group[u]
-        lowest = np.full(len(ids), np.iinfo(np.int64).max)
-        np.minimum.at(lowest, group, ids)
-        linked = ids != lowest[group]
-        return pa.table({"a": pa.array(ids[linked], pa.int64()), "b": pa.array(lowest[group][linked], pa.int64())})
+        order = np.lexsort((nodes[:, 1], nodes[:, 0], group))
+        firsts = order[np.diff(group[order], prepend=-1) != 0]
+        lowest = np.empty_like(group)
+        lowest[group[firsts]] = firsts
+        linked = np.arange(len(nodes)) != lowest[group]
+        return _links(nodes[linked], nodes[lowest[group][linked]])
     return run
 
 
@@ -136,7 +154,7 @@ def _cells(members: DataFrame, percent: int) -> DataFrame:
     below = slices.select("family", (F.col("size_class") + 1).alias("size_class"), F.col("slices").alias("below"))
     key = ["family", "size_class"]
     placed = (sized.join(slices.join(above, key, "left").join(below, key, "left"), key)
-              .withColumn("own", F.pmod(F.xxhash64("id"), F.col("slices")).cast("int")))
+              .withColumn("own", F.pmod(F.xxhash64("node"), F.col("slices")).cast("int")))
 
     def cell(low, s, high, t, side):
         return F.struct(low.alias("low"), s.alias("s"), high.alias("high"), t.alias("t"), side.alias("side"))
@@ -149,8 +167,8 @@ def _cells(members: DataFrame, percent: int) -> DataFrame:
     down = F.when(F.col("below").isNotNull(), F.transform(
         F.sequence(F.lit(0), F.col("below") - 1), lambda t: cell(c - 1, t, c, own, F.lit(1))))
     none = F.array().cast("array<struct<low:int,s:int,high:int,t:int,side:int>>")
-    return placed.select("id", "family", F.explode(F.concat(
-        within, F.coalesce(up, none), F.coalesce(down, none))).alias("cell")).select("id", "family", "cell.*")
+    return placed.select("node.*", "family", F.explode(F.concat(
+        within, F.coalesce(up, none), F.coalesce(down, none))).alias("cell")).select("id", "set1", "family", "cell.*")
 
 
 def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -158,44 +176,48 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     """Group texts linked by a shingle similarity of ``percent`` or more.
 
     Returns ``id_column``, ``n_shingles``, ``component_id`` (the smallest id
-    reachable over links) and ``kept`` (whether that is the row's own id).
+    reachable over links), ``kept`` (whether the row stays for its group) and
+    ``text_hash``, which tells the texts of a repeated id apart.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    signed = durable(texts.mapInArrow(
-        _signatures(width), "id long, n long, set1 long, set2 long, bands array<long>"))
+    signed = durable(texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
+        _signatures(width), "id long, text_hash long, n long, set1 long, set2 long, bands array<long>")
+        .withColumn("part", F.pmod(F.xxhash64("id"), F.lit(SPREAD))))
     same_set = ["set1", "set2", "n"]
-    sets = signed.where("n > 0 and id is not null").groupBy(*same_set).agg(
-        F.min("id").alias("first_id"), F.first("bands").alias("bands"))
-    sets = durable(sets)
-
-    keyed = sets.select("first_id", F.explode("bands").alias("key"))
-    tied = keyed.groupBy("key").agg(F.min("first_id").alias("low"), F.max("first_id").alias("high")).where("low < high")
-    ties = keyed.join(tied, "key").select(F.col("first_id").alias("a"), F.col("low").alias("b"))
+    # A set that very many texts share is folded in parts first, and given back to the texts by part.
+    parts = durable(signed.where("n > 0 and id is not null").groupBy(*same_set, "part").agg(
+        F.min("id").alias("first_id"), F.first("bands").alias("bands")))
+    sets = durable(parts.groupBy(*same_set).agg(F.min("first_id").alias("first_id"), F.first("bands").alias("bands"))
+                   .withColumn("node", F.struct(F.col("first_id").alias("id"), "set1")))
+
+    keyed = sets.select("node", F.explode("bands").alias("key"))
+    tied = keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    ties = keyed.join(tied, "key").select(F.col("node").alias("a"), F.col("low").alias("b"))
     families = connected_components(ties)
-    members = durable(sets.select("first_id", "n").join(families, F.col("first_id") == F.col("node"))
-                      .select(F.col("first_id").alias("id"), "n", F.col("component").alias("family")))
+    members = durable(sets.select("node", "n").join(families, "node")
+                      .select("node", "n", F.col("component").alias("family")))
 
     cells = _cells(members, percent)
     compared = cells.join(texts, "id").groupBy("family", "low", "s", "high", "t").applyInArrow(
-        _cell_links(width, percent), "a long, b long")
+        _cell_links(width, percent), "a struct<id:long,set1:long>, b struct<id:long,set1:long>")
     groups = connected_components(compared)
 
-    folded = sets.select(*same_set, "first_id").join(
-        groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
-        *same_set, F.coalesce("component", "first_id").alias("component"))
-    component = F.coalesce("component", "id")
-    return signed.join(folded, same_set, "left").select(
+    folded = sets.join(groups, "node", "left").select(*same_set, F.coalesce("component", "node").alias("component"))
+    found = signed.join(parts.select(*same_set, "part").join(folded, same_set), [*same_set, "part"], "left")
+    stays = (F.col("id") == F.col("component.id")) & (F.col("set1") == F.col("component.set1"))
+    return found.select(
         F.col("id").alias(id_column), F.col("n").alias("n_shingles"),
-        F.when(F.col("id").isNotNull(), component).alias("component_id"),
-        F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
+        F.when(F.col("id").isNotNull(), F.coalesce("component.id", "id")).alias("component_id"),
+        (F.col("component").isNull() | F.coalesce(stays, F.lit(True))).alias("kept"), "text_hash")
 
 
 def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                      width: int = 5, percent: int = 80) -> DataFrame:
-    """One row of each group of near copies, with all its columns."""
+    """One text of each group of near copies, with all columns of its rows."""
     dropped = near_copies(docs, id_column, text_column, width, percent).where("not kept").select(
-        F.col(id_column).alias("_dropped_id")).distinct()
-    return docs.join(dropped, docs[id_column] == dropped["_dropped_id"], "left_anti")
+        F.col(id_column).alias("_dropped_id"), F.col("text_hash").alias("_dropped_text")).distinct()
+    return docs.join(dropped, (docs[id_column] == dropped["_dropped_id"])
+                     & (F.xxhash64(docs[text_column]) == dropped["_dropped_text"]), "left_anti")
 
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:

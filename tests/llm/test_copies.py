@@ -79,7 +79,24 @@ def brute_components(rows, width, percent):
 def test_near_copies(spark, corpus, monkeypatch, width, percent):
     monkeypatch.setattr(near_dedup, "CELL_SHINGLES", 300)  # families span several cells
     found = near_dedup.near_copies(documents(spark, corpus), width=width, percent=percent).collect()
-    assert {r.doc_id: tuple(r)[1:] for r in found} == brute_components(corpus, width, percent)
+    assert {r.doc_id: tuple(r)[1:4] for r in found} == brute_components(corpus, width, percent)
+
+
+def test_each_text_of_a_repeated_id_keeps_its_group(spark):
+    one, two = (" ".join(f"{name}{k}" for k in range(60)) for name in "ab")
+    rows = [(1, one, "s"), (1, two, "s"), (2, one + " end", "s"), (3, two + " end", "s"), (1, one + " last", "s"),
+            (1, one, "t")]
+    left = near_dedup.drop_near_copies(documents(spark, rows)).collect()
+    assert {r.doc_id for r in left} == {1}
+    assert sorted(r.text[0] for r in left if r.text != one) in (["a", "b"], ["b"])
+    # One text of each group stays, with all rows that repeat it.
+    assert len({r.text for r in left}) == 2
+
+
+def test_components_of_a_star(spark):
+    star = [(1000 + k, 999) for k in range(300)]
+    found = components.connected_components(spark.createDataFrame(star, "a bigint, b bigint")).collect()
+    assert {r.component for r in found} == {999} and len(found) == 301
 
 
 def test_components_of_a_long_chain(spark):
