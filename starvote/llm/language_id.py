@@ -84,13 +84,14 @@ def page_languages(pages: DataFrame, models: dict[str, TrigramModel], id_column:
                    url_column: str = "url", html_column: str = "html") -> DataFrame:
     """``id_column``, ``lang``, its ``probability``, the ``declared`` language and the ``host``."""
     names = sorted(models)
-    if not names:
-        raise ValueError("at least one language is needed")
     rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"))
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     read = durable(rows.mapInArrow(_text_evidence(models), "id long, url string, declared string, fits array<double>")
                    .withColumn("host", F.coalesce(host, F.lit("")))
                    .withColumn("suffix", F.regexp_extract("host", r"([^.]*)$", 1)).drop("url"))
+    if not names:
+        return read.select(F.col("id").alias(id_column), F.lit(None).cast("string").alias("lang"),
+                           F.lit(None).cast("double").alias("probability"), "declared", "host")
     known = F.array(*map(F.lit, names))
 
     def shares(logs: str):

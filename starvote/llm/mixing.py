@@ -164,11 +164,11 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     """
     taken = mixed_words(docs, id_column, text_column, source_column, seed=seed, **options).where("taken > 0")
     share = F.col("taken") / F.col("size")
-    times = taken.select(F.col(id_column).alias("_id"), F.floor(
-        share + _uniform(F.lit(seed), F.col(id_column))).cast("int").alias("_times")).where("_times > 0").groupBy(
-        "_id").agg(F.max("_times").alias("_times"))
-    return (docs.join(times, docs[id_column] == times["_id"])
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns))
+    times = taken.select(F.col(id_column).alias("id"), F.floor(
+        share + _uniform(F.lit(seed), F.col(id_column))).cast("int").alias("times")).where("times > 0").groupBy(
+        "id").agg(F.max("times").alias("times"))
+    rows = docs.select(F.col(id_column).alias("id"), F.struct(*docs.columns).alias("row"))
+    return rows.join(times, "id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -25,7 +25,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
@@ -140,16 +140,15 @@ def judge_runs(counted: DataFrame) -> tuple[DataFrame, TrigramModel]:
     def cut(n: Column) -> Column:
         return F.when(n < 1, 0.0).when(n == 1, one).when(n == 2, two).otherwise(more)
 
-    context = Window.partitionBy("context")
-    run = Window.partitionBy("context", "code")
-    judged = (counted.withColumn("context", F.shiftright("code", SIGNS.bit_length() - 1)).repartition("context")
-              .withColumns({"all": F.sum("n").over(run), "chunks": F.count("*").over(run)})
-              .withColumns({"total": F.sum("n").over(context),
-                            "rest": F.sum(cut(F.col("all")) / F.col("chunks")).over(context)}))
+    # Up to here there is one row per run, and a context has SIGNS runs at most.
+    context = F.shiftright("code", SIGNS.bit_length() - 1).alias("context")
+    runs = counted.groupBy("code").agg(F.sum("n").alias("all")).select("code", "all", context)
+    contexts = runs.groupBy("context").agg(F.sum("all").alias("total"), F.sum(cut(F.col("all"))).alias("rest"))
     others = F.col("all") - 1
-    return judged.select(
-        "chunk", "code", ((others - cut(others)) / F.greatest(F.col("total") - 1, F.lit(1))).cast("float").alias("own"),
-        F.when(F.col("total") > 1, F.col("rest") / F.col("total")).otherwise(1.0).cast("float").alias("back")), lower
+    model = runs.join(contexts, "context").select(
+        "code", ((others - cut(others)) / F.greatest(F.col("total") - 1, F.lit(1))).cast("float").alias("own"),
+        F.when(F.col("total") > 1, F.col("rest") / F.col("total")).otherwise(1.0).cast("float").alias("back"))
+    return counted.join(model.hint("merge"), "code").select("chunk", "code", "own", "back"), lower
 
 
 def _mean_surprise(lower: TrigramModel) -> Callable[[pa.Table, pa.Table], pa.Table]:

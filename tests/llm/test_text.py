@@ -8,7 +8,8 @@ import re
 import numpy as np
 import pytest
 
-from starvote.llm import bpe, language_id, licences, ngrams, pii, quality, quality_rules, secrets
+from starvote.llm import (bpe, language_id, licences, mixing, near_dedup, ngrams, pii, quality, quality_rules,
+                          secrets)
 
 ODD = [None, "", " ", "x" * 300_000, " " * 3000, "　a\x1c!\x1c  b \n\n c ", "été " * 40]
 
@@ -244,6 +245,19 @@ def test_empty_tables(spark, vocabulary):
     assert bpe.encode_texts(docs, vocabulary).count() == 0
     assert quality_rules.quality_rules(docs).count() == 0
     assert pii.personal_data(docs).count() == secrets.secret_spans(docs).count() == 0
+    assert licences.licence_notices(docs).count() == 0
+    pages = spark.createDataFrame([(1, "http://a.de/", "<p>hallo")], "page_id bigint, url string, html string")
+    unknown = language_id.page_languages(pages, language_id.learn_languages(docs)).collect()
+    assert [(r.page_id, r.lang, r.host) for r in unknown] == [(1, None, "a.de")]
+
+
+def test_columns_may_have_any_name(spark):
+    docs = spark.createDataFrame([(i, f"word{i} " * 9, "s", 1, True, 2, 3) for i in range(9)],
+                                 "doc_id bigint, text string, source string, _id int, good boolean, times int, id int")
+    labels = spark.createDataFrame([(i, i % 2, 1) for i in range(9)], "doc_id bigint, quality int, _id int")
+    model = quality.learn_quality(docs, labels)
+    for kept in (quality.keep_good(docs, model), mixing.mix_sources(docs), near_dedup.drop_near_copies(docs)):
+        assert kept.columns == docs.columns and kept.count() <= 9 * 3
 
 
 def test_chunks_of_empty_and_short_texts_close(monkeypatch):
