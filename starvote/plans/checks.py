@@ -306,7 +306,7 @@ def store_split(tables: VotingTables, store: TableStore) -> DataFrame:
     run.write("votes", clean_votes(written), partition_by=("edition_year",), sort_by=("partname",),
               split_by=("votedate",))
     run.write("quarantine", written.where(F.col("reason").isNotNull()))
-    run.commit()
+    run.publish()
     return store.read("split", split.schema)
 
 

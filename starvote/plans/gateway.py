@@ -1,14 +1,15 @@
-"""Batch ingest of the raw gateway feed into the votes table.
+"""Batch ingest of the raw gateway feed into the shared votes.
 
 Gateways deliver vote lines as text in batches; some batches arrive twice
 and some arrive days late.  A line is identified by ``(batch_id, line_no)``,
 so redelivered copies collapse to one line.  Lines are parsed strictly,
 checked against the source rules, and classified as appended, duplicate (its
 vote key is already in votes or on an earlier line) or rejected.  Appended
-rows are added to a votes extension table and rejected lines, with their raw
-text, to a quarantine table; both are keyed by line, so a rerun over the
-same feed adds nothing twice.  The vote fact is then refreshed by rewriting
-only the edition-year partitions that received rows.
+rows join the votes of the shared root with the line they came from, and
+rejected lines are set aside there with their raw text.  A line that is stored
+already is not stored again, so a run may be repeated at any time, also after
+it broke off half-way.  The vote fact is then refreshed by rebuilding only the
+edition years that received rows.
 """
 
 from __future__ import annotations
@@ -21,22 +22,21 @@ from ..functions.parsing import (is_strict_long, score_digit, score_is_valid, st
                                  strict_timestamp, trimmed, valid_mode)
 from ..operators.relational import with_match_flag
 from ..schemas import SOURCE_SCHEMAS, STAR_SCHEMAS
-from ..session import default_store_root
-from ..sources.store import TableStore
-from ..sources.tables import VotingTables
+from ..session import default_store_root, durable
+from ..sources.store import TableStore, append_rows, new_run_id, stored_rows
+from ..sources.tables import VotingTables, table_path
+from .shared import LAYOUT, ORIGIN, shared_root, votes_with_origin, with_origin
 from .star import Star, build_fact_votes
 
 LINE_KEY = ["batch_id", "line_no"]
 VOTE_KEY = ["viewerid", "votedate", "partname"]
 VOTE_COLUMNS = ["viewerid", "votedate", "votemode", "vote", "edition_year", "partname"]
 RAW_FIELDS = ["viewerid", "votedate", "votemode", "vote", "edition_year", "partname"]
-# Votes added from the feed keep their line key and arrival time.
-APPENDED_SCHEMA = T.StructType(list(SOURCE_SCHEMAS["votes"].fields) + [
-    T.StructField("batch_id", T.LongType()), T.StructField("line_no", T.IntegerType()),
-    T.StructField("received_at", T.TimestampNTZType())])
 # Rejected lines keep their raw text.
 QUARANTINE_SCHEMA = SOURCE_SCHEMAS["vote_batches"]
 ARRIVAL_ORDER = ("received_at", "batch_id", "line_no")
+# Each load of an edition year's facts is a partition of its own; the last one counts.
+FACT_LOADS = T.StructType([*STAR_SCHEMAS["fact_votes"], T.StructField("loaded_at", T.StringType())])
 
 
 def distinct_lines(vote_batches: DataFrame) -> DataFrame:
@@ -63,78 +63,74 @@ def typed_lines(lines: DataFrame) -> DataFrame:
          & is_strict_long("edition_year")).alias("_format_ok"))
 
 
-def classify_lines(tables: VotingTables, vote_batches: DataFrame | None = None) -> DataFrame:
-    """Every distinct line with typed columns and status appended, duplicate or rejected."""
-    lines = typed_lines(distinct_lines(tables.vote_batches if vote_batches is None
-                                       else vote_batches))
+def checked_lines(tables: VotingTables, vote_batches: DataFrame) -> DataFrame:
+    """Every distinct line with typed columns and status valid or rejected."""
+    lines = typed_lines(distinct_lines(vote_batches))
     lines = with_match_flag(lines, tables.viewers, "viewerid", "_viewer_ok")
     lines = with_match_flag(lines, tables.participants, "partname", "_act_ok")
     editions = (tables.edition.select(F.col("edyear").alias("edition_year"))
                 .where(F.col("edition_year").isNotNull()).distinct()
                 .withColumn("_year_ok", F.lit(True)))
     lines = lines.join(editions, "edition_year", "left")
-    valid = (F.col("_format_ok") & F.col("_viewer_ok") & F.col("_act_ok")
-             & F.coalesce(F.col("_year_ok"), F.lit(False)))
-    lines = lines.withColumn("_valid", F.coalesce(valid, F.lit(False)))
+    valid = F.col("_format_ok") & F.col("_viewer_ok") & F.col("_act_ok") & F.col("_year_ok")
+    return lines.withColumn("status", F.when(valid, "valid").otherwise("rejected"))
+
+
+def known_keys(votes: DataFrame, lines: DataFrame) -> DataFrame:
+    """Vote keys of ``lines`` that ``votes`` hold, and the feed line of a vote that came from one.
+
+    A match needs the same vote time, so only votes of the lines' days are read:
+    the days, as many as the calendar has at most, prune the partitions of the
+    votes at run time.
+    """
+    days = lines.select(F.to_date("votedate").alias("vote_day")).distinct()
+    votes = votes.select(*VOTE_KEY, "vote_day", *LINE_KEY).join(F.broadcast(days), "vote_day", "left_semi")
+    return votes.join(lines.select(*VOTE_KEY), VOTE_KEY, "left_semi").groupBy(*VOTE_KEY).agg(
+        F.bool_or(F.col("batch_id").isNull()).alias("_given"), F.max(F.struct(*LINE_KEY)).alias("_origin"))
+
+
+def classify_lines(tables: VotingTables, vote_batches: DataFrame | None = None,
+                   votes: DataFrame | None = None) -> DataFrame:
+    """Every distinct line with typed columns and status appended, duplicate or rejected.
+
+    ``stored`` tells whether a line's vote was appended to the votes before.
+    """
+    lines = durable(checked_lines(tables, tables.vote_batches if vote_batches is None else vote_batches))
     # Only valid lines take part in key matching, so rejected lines with
     # null keys never pile up in one task.
-    good = lines.where("_valid")
-    # Keys already in votes.  A match needs the same vote time, so votes are
-    # first cut to the calendar days the feed covers: a broadcast semi join
-    # on the day, whose size is bounded by the calendar (four-digit years),
-    # so only votes of those days are shuffled to meet the feed's keys.
-    feed_days = good.select(F.to_date("votedate").alias("_day")).distinct()
-    same_days = tables.votes.select(*VOTE_KEY).join(
-        F.broadcast(feed_days), F.to_date(F.col("votedate")) == F.col("_day"), "left_semi")
-    known = (same_days.join(good.select(*VOTE_KEY), VOTE_KEY, "left_semi")
-             .distinct().withColumn("_in_votes", F.lit(True)))
+    good = lines.where("status = 'valid'")
+    known = known_keys(with_origin(tables.votes) if votes is None else votes, good)
     first = F.row_number().over(Window.partitionBy(*VOTE_KEY).orderBy(*[F.col(c).asc() for c in ARRIVAL_ORDER]))
+    stored = ~F.col("_given") & (F.col("_origin") == F.struct(*LINE_KEY))
     good = (good.join(known, VOTE_KEY, "left").withColumn("_position", first)
-            .withColumn("status", F.when(F.col("_in_votes") | (F.col("_position") > 1),
-                                         "duplicate").otherwise("appended")))
-    bad = lines.where(~F.col("_valid")).withColumn("status", F.lit("rejected"))
-    return good.unionByName(bad, allowMissingColumns=True)
+            .withColumn("stored", F.coalesce(stored, F.lit(False)))
+            .withColumn("status", F.when(F.col("stored"), "appended")
+                        .when(F.col("_given").isNotNull() | (F.col("_position") > 1), "duplicate")
+                        .otherwise("appended")))
+    return good.unionByName(lines.where("status = 'rejected'"), allowMissingColumns=True)
 
 
-def _lines_out(classified: DataFrame) -> DataFrame:
-    return classified.select(*LINE_KEY, *VOTE_COLUMNS, "status")
-
+def ingest_lines(spark: SparkSession, shared: str, vote_batches: DataFrame) -> DataFrame:
+    """Append the valid new lines to the votes of the ``shared`` root and set rejected ones aside.
 
-def ingest_lines(tables: VotingTables, store: TableStore) -> DataFrame:
-    """Classify the feed, then append new rows and quarantine rejected lines.
-
-    Lines already appended or quarantined by an earlier run are left out of
-    the writes, so reruns are idempotent.  Returns the classification.
+    Returns the classification, which is worked out once and written.
     """
-    classified = classify_lines(tables)
-    manifest = store.manifest()
-    run = store.begin()
-    appended = classified.where(F.col("status") == "appended") \
-        .select(*APPENDED_SCHEMA.fieldNames())
-    rejected = classified.where(F.col("status") == "rejected") \
-        .select(*LINE_KEY, "received_at", *[F.col(f"raw_{c}").alias(c) for c in RAW_FIELDS])
-    for table, rows, partition, schema in (
-            ("votes_appended", appended, ("edition_year",), APPENDED_SCHEMA),
-            ("quarantine", rejected, (), QUARANTINE_SCHEMA)):
-        earlier = manifest.get(table, [])
-        if earlier:
-            rows = rows.join(store.read(table, schema, manifest).select(*LINE_KEY),
-                             LINE_KEY, "left_anti")
-        run.keep(table, earlier)
-        if partition:
-            run.write(table, rows, partition_by=partition, sort_by=("partname",),
-                      split_by=("votedate",))
-        else:
-            run.write(table, rows)
-    run.commit()
-    return _lines_out(classified)
+    classified = durable(classify_lines(VotingTables(spark, shared), vote_batches, votes_with_origin(spark, shared)))
+    appended = classified.where("status = 'appended' and not stored").withColumn("added_at", F.lit(new_run_id()))
+    append_rows(appended.select(*VOTE_COLUMNS, *ORIGIN, F.to_date("votedate").alias("vote_day")),
+                table_path(shared, "votes"), **LAYOUT)
+    rejected = classified.where("status = 'rejected'").select(
+        *LINE_KEY, "received_at", *[F.col(f"raw_{c}").alias(c) for c in RAW_FIELDS])
+    aside = table_path(shared, "quarantine")
+    append_rows(rejected.join(stored_rows(spark, aside, QUARANTINE_SCHEMA).select(*LINE_KEY), LINE_KEY, "left_anti"),
+                aside)
+    return classified.select(*LINE_KEY, *VOTE_COLUMNS, "status")
 
 
 def ingest_vote_batches(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Parse gateway lines, append the valid new votes, quarantine the rest;
     one row per distinct line with its typed columns and status."""
-    store = TableStore(spark, store_root or default_store_root(spark, "ingest", root))
-    return ingest_lines(VotingTables(spark, root), store)
+    return ingest_lines(spark, shared_root(spark, root, store_root), VotingTables(spark, root).vote_batches)
 
 
 def parse_vote_timestamps(spark: SparkSession, root: str) -> DataFrame:
@@ -167,59 +163,55 @@ def votes_year_layout(spark: SparkSession, root: str, store_root: str | None = N
     # votedate splits one hot act's rows over several tasks and files.
     run.write("votes", votes, partition_by=("edition_year",), sort_by=("partname",),
               split_by=("votedate",))
-    run.commit()
+    run.publish()
     return store.read("votes", SOURCE_SCHEMAS["votes"])
 
 
-def refresh_fact_years(star: Star, new_votes: DataFrame, store: TableStore) -> list[int]:
-    """Rebuild the stored vote fact for the edition years ``new_votes`` touch.
+def _last_loads(loads: DataFrame) -> DataFrame:
+    # Both columns are partition columns: this reads no rows of the facts.
+    return loads.groupBy("edition_year").agg(F.max("loaded_at").alias("loaded_at"))
+
+
+def stored_facts(spark: SparkSession, shared: str) -> DataFrame:
+    """The vote fact of the ``shared`` root, each edition year as loaded last."""
+    loads = stored_rows(spark, table_path(shared, "fact_votes"), FACT_LOADS)
+    return loads.join(F.broadcast(_last_loads(loads)), ["edition_year", "loaded_at"], "left_semi").select(
+        *STAR_SCHEMAS["fact_votes"].fieldNames())
 
-    Other years keep their stored partitions.  ``new_votes`` carries the line
-    key; rows already appended by an earlier refresh are skipped, so a rerun
-    rewrites nothing.  Returns the rewritten years.
+
+def refresh_fact_years(spark: SparkSession, shared: str) -> list[int]:
+    """Rebuild the stored vote fact for edition years that got votes since they were loaded.
+
+    Other years keep their stored partitions.  Returns these years; the first call
+    loads all years and returns none.
     """
-    manifest = store.manifest()
-    if "fact_votes" not in manifest:
-        run = store.begin()
-        run.write("fact_votes", star.fact_votes, partition_by=("edition_year",),
-                  sort_by=("participant_name",))
-        run.write("votes_appended", new_votes.limit(0), partition_by=("edition_year",))
-        run.commit()
-        manifest = store.manifest()
-    earlier = store.read("votes_appended", APPENDED_SCHEMA, manifest)
-    fresh = new_votes.join(earlier.select(*LINE_KEY), LINE_KEY, "left_anti")
-    years = sorted(r[0] for r in fresh.where(F.col("edition_year").isNotNull())
-                   .select("edition_year").distinct().collect())
-    if not years:
-        return []
-    all_votes = star.votes.unionByName(earlier.select(*VOTE_COLUMNS)) \
-        .unionByName(fresh.select(*VOTE_COLUMNS))
-    rebuilt = build_fact_votes(all_votes.where(F.col("edition_year").isin(*years)),
-                               star.tables.viewers, star.dim_participant)
-    touched = {str(y) for y in years}
-    run = store.begin()
-    run.keep("fact_votes", [(p, v) for p, v in
-                            store.partition_paths("fact_votes", "edition_year", manifest)
-                            if v not in touched])
-    run.write("fact_votes", rebuilt, partition_by=("edition_year",),
-              sort_by=("participant_name",))
-    run.keep("votes_appended", manifest.get("votes_appended", []))
-    run.write("votes_appended", fresh, partition_by=("edition_year",), sort_by=("partname",),
-              split_by=("votedate",))
-    run.commit()
-    return years
+    started, path = new_run_id(), table_path(shared, "fact_votes")
+    star = Star(VotingTables(spark, shared))
+    loads = stored_rows(spark, path, FACT_LOADS)
+    last = {row.edition_year: row.loaded_at for row in _last_loads(loads).collect()}  # one row per edition
+    votes, years = star.votes, []
+    if last:
+        added = votes_with_origin(spark, shared).where("added_at is not null and edition_year is not null")
+        years = [row.edition_year for row in added.groupBy("edition_year").agg(F.max("added_at").alias("at")).collect()
+                 if row["at"] > last.get(row.edition_year, "")]
+        votes = votes.where(F.col("edition_year").isin(years))
+        if not years:
+            return []
+    facts = build_fact_votes(votes, star.tables.viewers, star.dim_participant)
+    append_rows(facts.withColumn("loaded_at", F.lit(started)), path,
+                partition_by=("edition_year", "loaded_at"), sort_by=("participant_name",))
+    return sorted(years)
 
 
 def refresh_facts_for_new_votes(spark: SparkSession, root: str,
                                 store_root: str | None = None) -> DataFrame:
-    """Merge newly ingested votes into the stored vote fact, rewriting only the
-    edition years they touch; returns the published fact."""
-    tables = VotingTables(spark, root)
-    store = TableStore(spark, store_root or default_store_root(spark, "refresh", root))
-    new_votes = classify_lines(tables).where(F.col("status") == "appended") \
-        .select(*APPENDED_SCHEMA.fieldNames())
-    refresh_fact_years(Star(tables), new_votes, store)
-    return store.read("fact_votes", STAR_SCHEMAS["fact_votes"])
+    """Append the feed's new votes and rebuild the stored vote fact for the edition
+    years they touch; returns the stored fact."""
+    shared = shared_root(spark, root, store_root)
+    refresh_fact_years(spark, shared)
+    ingest_lines(spark, shared, VotingTables(spark, root).vote_batches)
+    refresh_fact_years(spark, shared)
+    return stored_facts(spark, shared)
 
 
 # -- reference SQL (DuckDB) --------------------------------------------------

@@ -65,7 +65,7 @@ def judge(table: str, rows: DataFrame, parents: dict[str, DataFrame]) -> DataFra
 
 
 def load_tables(tables: VotingTables, store: TableStore) -> DataFrame:
-    """Judge and store all tables in one commit; rows read, loaded and refused of each."""
+    """Judge and store all tables in one refresh; rows read, loaded and refused of each."""
     require_unique_parents(tables)
     run = store.begin()
     judged: dict[str, DataFrame] = {}
@@ -79,7 +79,7 @@ def load_tables(tables: VotingTables, store: TableStore) -> DataFrame:
         F.to_json(F.struct(*SOURCE_SCHEMAS[name].fieldNames())).alias("row")) for name, rows in judged.items()]
     run.write_many([(name, rows.where("loaded > 0").select(*SOURCE_SCHEMAS[name].fieldNames()), {})
                     for name, rows in judged.items()] + [("refused", reduce(DataFrame.unionByName, refused), {})])
-    run.commit()
+    run.publish()
 
     def total(value: Column | str) -> Column:
         return F.coalesce(F.sum(value), F.lit(0)).cast("long")

@@ -1,8 +1,7 @@
 """Publishing gateway votes to everything that is built from votes.
 
-The shared votes are the source table and the rows appended from the feed.
-``shared_tables`` gives any job the voting tables with those votes, so what was
-appended once is seen by all later loads and reports.
+The feed's new votes join the votes of the shared root.  The warehouse and both
+serving stores are then rebuilt from that root, as any later job can be.
 """
 
 from __future__ import annotations
@@ -16,28 +15,14 @@ from .. import DEFAULT_YEARS
 from ..session import default_store_root
 from ..sources.store import TableStore
 from ..sources.tables import VotingTables
-from .gateway import APPENDED_SCHEMA, VOTE_COLUMNS, ingest_lines
+from .gateway import ingest_lines
 from .loading import require_unique_parents
 from .serving import mode_maps, rebuild_document_store, store_maps, totals_by_mode
+from .shared import shared_root, votes_with_origin
 from .star import StoredStar
 from .warehouse import load_warehouse
 
 
-def appended_votes(store: TableStore) -> DataFrame:
-    """Votes that came from the feed so far, with their line keys."""
-    if "votes_appended" not in store.manifest():
-        return store.spark.createDataFrame([], APPENDED_SCHEMA)
-    return store.read("votes_appended", APPENDED_SCHEMA)
-
-
-def shared_tables(spark: SparkSession, root: str, store_root: str | None = None) -> VotingTables:
-    """The voting tables of ``root`` with the votes published from the feed among its votes."""
-    store = TableStore(spark, f"{store_root or default_store_root(spark, 'published', root)}/feed")
-    tables = VotingTables(spark, root)
-    tables.votes = tables.votes.unionByName(appended_votes(store).select(*VOTE_COLUMNS))
-    return tables
-
-
 def publish_new_votes(spark: SparkSession, root: str, years=DEFAULT_YEARS,
                       store_root: str | None = None) -> DataFrame:
     """Append the feed's valid new votes, then rebuild the warehouse and both serving stores.
@@ -46,21 +31,22 @@ def publish_new_votes(spark: SparkSession, root: str, years=DEFAULT_YEARS,
     and the totals that the stored vote fact and vote documents carry.  A second
     run over the same feed finds every line appended already and changes nothing.
     """
-    store_root = store_root or default_store_root(spark, "published", root)
-    feed, warehouse, documents, wide_rows = (
-        TableStore(spark, f"{store_root}/{name}") for name in ("feed", "warehouse", "documents", "wide_rows"))
     require_unique_parents(VotingTables(spark, root))
-    ingest_lines(shared_tables(spark, root, store_root), feed)
-    tables = shared_tables(spark, root, store_root)
+    store_root = store_root or default_store_root(spark, "shared", root)
+    shared = shared_root(spark, root, store_root)
+    ingest_lines(spark, shared, VotingTables(spark, root).vote_batches)
+    warehouse, documents = (TableStore(spark, f"{store_root}/{name}") for name in ("warehouse", "documents"))
+    tables = VotingTables(spark, shared)
     load_warehouse(tables, warehouse)
     star = StoredStar(warehouse)
     totals = totals_by_mode(star, years)
     rebuild_document_store(totals, documents, f"{store_root}/export")
-    store_maps(mode_maps(totals), tables.vote_maps, wide_rows)
+    store_maps(mode_maps(totals), tables.vote_maps, f"{store_root}/wide_rows")
 
+    votes = votes_with_origin(spark, shared)
     saved = documents.read("documents").where("type = 'vote'").select(
         "edition_year", F.col("data.total_votes").alias("total_votes"))
-    counts = {"vote_rows": (tables.votes, F.count(F.lit(1))), "feed_rows": (appended_votes(feed), F.count(F.lit(1))),
+    counts = {"vote_rows": (votes, F.count(F.lit(1))), "feed_rows": (votes, F.count("batch_id")),
               "fact_total": (star.fact_votes, F.sum("total_votes")), "document_total": (saved, F.sum("total_votes"))}
     measured = [rows.groupBy(F.col("edition_year").cast("long").alias("edition_year")).agg(value.alias(name))
                 for name, (rows, value) in counts.items()]

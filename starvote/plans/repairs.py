@@ -60,7 +60,7 @@ def repair(tables: VotingTables, store: TableStore) -> DataFrame:
         "rows").unionByName(corrections.select(
             F.lit("partname").alias("column_name"), F.col("partname").alias("old_value"),
             F.col("act").alias("new_value"), "rows")))
-    run.commit()
+    run.publish()
     return store.read("votes", repaired.schema).select(*VOTE_COLUMNS, "mode_repaired", "name_repaired")
 
 

@@ -18,12 +18,11 @@ from pyspark.sql import types as T
 
 from .. import DEFAULT_YEARS
 from ..functions.documents import document_id, envelope, upper_initial
-from ..operators.reshape import (first_per_key, list_to_map, map_to_list, to_array, to_map,
-                                 union_documents, upsert)
+from ..operators.reshape import first_per_key, list_to_map, map_to_list, to_array, to_map, union_documents
 from ..schemas import SOURCE_SCHEMAS
 from ..session import default_store_root
-from ..sources.store import TableStore
-from ..sources.tables import VotingTables
+from ..sources.store import TableStore, append_rows, newest_rows, stored_rows
+from ..sources.tables import VotingTables, table_path
 from .star import Star
 
 
@@ -126,7 +125,7 @@ def rebuild_document_store(totals: DataFrame, store: TableStore, export_root: st
     run.write("documents", saved, partition_by=("edition_year",), sort_by=("_id",))
     conflicts = ordered.where(F.col("attempt") > 1).select("_id", "type", "attempt", "data")
     run.write("conflicts", conflicts)
-    published = store.spark.read.schema(saved.schema).parquet(run.folder("documents"))
+    published = store.spark.read.schema(saved.schema).parquet(table_path(run.root, "documents"))
     export = f"{export_root.rstrip('/')}/run={run.run_id}"
     if bare_votes:
         lines = published.select(F.when(F.col("type") == "vote", F.to_json("data"))
@@ -136,17 +135,16 @@ def rebuild_document_store(totals: DataFrame, store: TableStore, export_root: st
     else:
         (published.select("_id", "type", "data", "edition_year").write.mode("errorifexists")
          .partitionBy("edition_year").json(export))
-    run.commit()
+    run.publish()
     return {"run_id": run.run_id, "export": export}
 
 
 def document_store_counts(store: TableStore) -> DataFrame:
     """Saved and refused documents per type (vote and fact always present)."""
-    manifest = store.manifest()
     typed = T.StructType([T.StructField("type", T.StringType())])
-    saved = store.read("documents", typed, manifest).groupBy("type") \
+    saved = store.read("documents", typed).groupBy("type") \
         .agg(F.count(F.lit(1)).alias("n_docs"))
-    refused = store.read("conflicts", typed, manifest).groupBy("type") \
+    refused = store.read("conflicts", typed).groupBy("type") \
         .agg(F.count(F.lit(1)).alias("n_conflicts"))
     types = store.spark.createDataFrame([("vote",), ("fact",)], "type string")
     return (types.join(saved, "type", "left").join(refused, "type", "left")
@@ -196,32 +194,25 @@ def insert_new_documents(spark: SparkSession, root: str, years=DEFAULT_YEARS,
     tables = VotingTables(spark, root)
     votes_docs = vote_documents(spark, root, years)
     decided = insert_documents(save_order(votes_docs, fact_docs(votes_docs)), tables.docstore)
-    store_root = store_root or default_store_root(spark, "docstore", root)
-    store = TableStore(spark, store_root)
-    manifest = store.manifest()
-    run = store.begin()
+    path = _additions(spark, root, store_root)
     saved_at = utc_now_ntz(dt.datetime.now(dt.timezone.utc))
     additions = decided.where("saved").select(
         F.col("_id").alias("doc_id"), F.col("type").alias("doc_type"),
         F.to_json(F.struct("_id", "type", "data")).alias("body"), saved_at.alias("saved_at"))
-    if "additions" in manifest:
-        # Documents an earlier insert already added are stored; never add them twice.
-        earlier = store.read("additions", SOURCE_SCHEMAS["docstore"], manifest).select("doc_id")
-        additions = additions.join(earlier, "doc_id", "left_anti")
-    run.keep("additions", manifest.get("additions", []))
-    run.write("additions", additions)
-    run.commit()
+    # Documents an earlier insert already added are stored; never add them twice.
+    earlier = stored_rows(spark, path, SOURCE_SCHEMAS["docstore"]).select("doc_id")
+    append_rows(additions.join(earlier, "doc_id", "left_anti"), path)
     return decided.drop("data")
 
 
+def _additions(spark: SparkSession, root: str, store_root: str | None) -> str:
+    return table_path(store_root or default_store_root(spark, "docstore", root), "docstore")
+
+
 def document_collection(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """The stored documents plus every document added by earlier inserts."""
-    store_root = store_root or default_store_root(spark, "docstore", root)
-    store = TableStore(spark, store_root)
-    base = VotingTables(spark, root).docstore
-    if "additions" not in store.manifest():
-        return base
-    return base.unionByName(store.read("additions", SOURCE_SCHEMAS["docstore"]))
+    added = stored_rows(spark, _additions(spark, root, store_root), SOURCE_SCHEMAS["docstore"])
+    return VotingTables(spark, root).docstore.unionByName(added)
 
 
 # -- the wide-row store ------------------------------------------------------
@@ -236,32 +227,30 @@ def stored_maps(vote_maps: DataFrame) -> DataFrame:
 WIDE_KEY = ["edition_year", "participant_name"]
 
 
-def migrate_maps(new_maps: DataFrame, vote_maps: DataFrame, written_at: dt.datetime) -> DataFrame:
-    """Upsert map rows into the stored wide rows, replacing whole rows by key.
+def store_maps(new_maps: DataFrame, vote_maps: DataFrame, store_root: str) -> DataFrame:
+    """Upsert ``new_maps`` into the stored wide rows, replacing whole rows by key.
 
-    Stored rows sharing a key are copies of one row and count once.
+    The table starts with the rows of ``vote_maps``, of which those sharing a key
+    are copies of one row.  After that only the new rows are written, each year's in
+    its own partition, and the newest row of a key counts.  Returns all rows that count.
     """
-    fresh = new_maps.withColumn("written_at", utc_now_ntz(written_at))
-    return upsert(stored_maps(vote_maps.dropDuplicates(WIDE_KEY)), fresh, WIDE_KEY)
-
-
-def store_maps(new_maps: DataFrame, vote_maps: DataFrame, store: TableStore) -> DataFrame:
-    """Upsert ``new_maps`` into ``vote_maps`` and store the merged rows, laid out by edition year and act."""
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    stored = migrate_maps(new_maps, vote_maps, now).select(
-        "edition_year", "participant_name",
-        map_to_list(F.col("votes"), "vote_mode", "total_votes").alias("votes"), "written_at")
-    run = store.begin()
-    run.write("vote_maps", stored, partition_by=("edition_year",), sort_by=("participant_name",))
-    run.commit()
-    return stored_maps(store.read("vote_maps", SOURCE_SCHEMAS["vote_maps"]))
+    spark, path = new_maps.sparkSession, table_path(store_root, "vote_maps")
+    layout = {"partition_by": ("edition_year",), "sort_by": ("participant_name",)}
+    stored = stored_rows(spark, path, SOURCE_SCHEMAS["vote_maps"])
+    if stored.isEmpty():
+        append_rows(vote_maps.dropDuplicates(WIDE_KEY), path, **layout)
+    now = utc_now_ntz(dt.datetime.now(dt.timezone.utc))
+    append_rows(new_maps.select(*WIDE_KEY, map_to_list(F.col("votes"), "vote_mode", "total_votes").alias("votes"),
+                                now.alias("written_at")), path, **layout)
+    stored = stored_rows(spark, path, SOURCE_SCHEMAS["vote_maps"])
+    return stored_maps(newest_rows(stored, WIDE_KEY, "written_at"))
 
 
 def migrate_wide_rows(spark: SparkSession, root: str, years=DEFAULT_YEARS,
                       store_root: str | None = None) -> DataFrame:
     """Upsert fresh mode-total maps into vote_maps and store the merged rows."""
-    store = TableStore(spark, store_root or default_store_root(spark, "wide_rows", root))
-    return store_maps(votes_by_participant(spark, root, years), VotingTables(spark, root).vote_maps, store)
+    return store_maps(votes_by_participant(spark, root, years), VotingTables(spark, root).vote_maps,
+                      store_root or default_store_root(spark, "wide_rows", root))
 
 
 def vote_maps_for_year(spark: SparkSession, root: str, year: int = 2021) -> DataFrame:

@@ -4,9 +4,9 @@ One run checks the seven source tables, splits the votes into clean and
 rejected rows, writes the split once (cutting lineage: everything after it
 reads the written rows, so a lost executor recomputes from files, not from
 the source joins), builds five dimensions and three facts from the clean
-rows, and publishes all of them with a single commit.  A failure before the
-commit publishes nothing; a rerun publishes a complete new set and nothing
-from earlier runs stays visible.
+rows into one new folder, which is named as the published one at the end.  A
+failure before that publishes nothing; a rerun publishes a complete new set and
+nothing from earlier runs stays visible.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from ..operators.mutate import surrogate_key, with_defaults
 from ..schemas import DEFAULT_CATEGORY, FACT_TABLES, SOURCE_SCHEMAS, STAR_SCHEMAS
 from ..session import default_store_root
 from ..sources.store import TableStore
-from ..sources.tables import VotingTables, read_table
+from ..sources.tables import VotingTables, read_table, table_path
 from .checks import VOTE_COLUMNS, reject_reason, rule_summary, vote_flags
 from .loading import require_unique_parents
 from .star import Star
@@ -53,15 +53,15 @@ def load_warehouse(tables: VotingTables, store: TableStore) -> dict[str, int]:
         + [(name, star.table(name), {}) for name in DIMENSIONS])
     # Facts are computed from the written dimensions, not re-derived.
     written = Star(tables, votes=clean).use(**{
-        name: spark.read.schema(STAR_SCHEMAS[name]).parquet(run.folder(name))
+        name: spark.read.schema(STAR_SCHEMAS[name]).parquet(table_path(run.root, name))
         for name in DIMENSIONS})
     by_year = {"partition_by": ("edition_year",), "sort_by": ("participant_name",)}
     run.write_many([("fact_votes", written.fact_votes, by_year),
                     ("fact_county_votes", written.fact_county_votes, by_year)])
     written.use(fact_votes=spark.read.schema(STAR_SCHEMAS["fact_votes"])
-                .parquet(run.folder("fact_votes")))
+                .parquet(table_path(run.root, "fact_votes")))
     run.write("fact_votes_summary", written.fact_votes_summary, **by_year)
-    run.commit()
+    run.publish()
     return {name: run.row_counts[name] for name in PUBLISHED}
 
 
@@ -76,14 +76,13 @@ def build_warehouse(spark: SparkSession, root: str, store_root: str | None = Non
 
 def reconcile(store: TableStore) -> DataFrame:
     """Per edition: scored clean votes against totals carried by the stored facts."""
-    manifest = store.manifest()
-    clean = (store.read("vote_split", SPLIT_SCHEMA, manifest).where(F.col("reason").isNull())
+    clean = (store.read("vote_split", SPLIT_SCHEMA).where(F.col("reason").isNull())
              .where(F.col("edition_year").isNotNull())
              .groupBy("edition_year").agg(F.count("vote").alias("source_votes")))
     facts = {}
     for name, alias in (("fact_votes", "fact_votes_total"),
                         ("fact_votes_summary", "summary_total")):
-        facts[alias] = (store.read(name, STAR_SCHEMAS[name], manifest).groupBy("edition_year")
+        facts[alias] = (store.read(name, STAR_SCHEMAS[name]).groupBy("edition_year")
                         .agg(F.sum("total_votes").cast("long").alias(alias)))
     out = clean
     for alias, df in facts.items():

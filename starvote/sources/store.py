@@ -1,41 +1,30 @@
-"""A folder of Parquet tables published in atomic runs.
-
-Plain Parquet has no transaction across tables, and a job must not delete
-what an earlier run left behind.  So every run writes its tables into fresh
-folders ``<root>/<table>/run=<run id>/...`` and then appends one commit
-record to ``<root>/_commits``.  The newest commit names, for every table,
-the folders that make it up; readers see only committed folders.  That gives:
-
-- all-or-nothing publishing: tables written by a run that fails before its
-  commit are never read;
-- full refreshes: a run that rewrites a table lists only its own folders, so
-  nothing from an earlier run survives in the published table;
-- partition refreshes: a run may keep some partitions of a table from the
-  previous commit and list new folders for the partitions it rewrote;
-- appends: a run may list the previous folders of a table plus a new one.
-
-Commit records are tiny (one row per table folder), so reading the newest
-one on the driver is bounded by the number of partitions, not by data.
+"""Stored tables: ordinary Parquet folders that Spark writes and any job reads.
+
+A *refresh* writes complete tables, each as ``<table>.parquet``, into a new folder
+and then names that folder in the store's marker.  Until then readers see the
+folder named before, and afterwards only the new one, so a refresh that fails
+publishes nothing.  A published folder is a root like any other: every job that
+takes a root can read it.
+
+Between refreshes, rows are *appended* to a table of the published folder.  Nothing
+is ever overwritten or removed; where rows replace earlier ones, the newest count
+(``newest_rows``).
 """
 
 from __future__ import annotations
 
-import re
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMIT_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("partition_value", T.StringType()),
-    T.StructField("seq", T.LongType()),
-])
+from .tables import table_path
+
+MARKER = T.StructType([T.StructField("value", T.StringType())])
 
 
 def new_run_id() -> str:
@@ -43,165 +32,96 @@ def new_run_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-@dataclass
-class Run:
-    store: "TableStore"
-    run_id: str = field(default_factory=new_run_id)
-    entries: list[tuple[str, str, str | None]] = field(default_factory=list)
-    row_counts: dict[str, int] = field(default_factory=dict)
+def append_rows(rows: DataFrame, path: str, partition_by: tuple[str, ...] = (),
+                sort_by: tuple[str, ...] = (), split_by: tuple[str, ...] = ()) -> int:
+    """Add ``rows`` to the Parquet folder ``path`` and return their number.
+
+    With ``partition_by``, rows are range-partitioned on the partition
+    columns, then ``sort_by``, then ``split_by``: each task writes a
+    contiguous, sorted slice, a large partition value spreads over many
+    tasks and files, and ``split_by`` (a high-cardinality column) lets
+    even one hot ``sort_by`` value span several tasks.
+    """
+    if partition_by:
+        rows = rows.repartitionByRange(*partition_by, *sort_by, *split_by)
+    if partition_by or sort_by:
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by, *split_by)
+    # Rows are counted as they are written, not by reading them back.
+    observation = Observation(f"rows-{uuid.uuid4()}")
+    writer = rows.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("append")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+    return observation.get["rows"]
+
+
+def stored_rows(spark: SparkSession, path: str, schema: T.StructType, form: str = "parquet") -> DataFrame:
+    """Rows appended to ``path`` so far, none if there is no such table yet."""
+    try:
+        return spark.read.schema(schema).format(form).load(path).select(*schema.fieldNames())
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
 
-    def folder(self, table: str) -> str:
-        return f"{self.store.root}/{table}/run={self.run_id}"
+def newest_rows(rows: DataFrame, key: list[str], written: str) -> DataFrame:
+    """Of the rows that share ``key``, the one ``written`` last."""
+    order = Window.partitionBy(*key).orderBy(F.desc(written))
+    return rows.withColumn("_turn", F.row_number().over(order)).where("_turn = 1").drop("_turn")
 
-    def write(self, table: str, df: DataFrame, partition_by: tuple[str, ...] = (),
-              sort_by: tuple[str, ...] = (), split_by: tuple[str, ...] = (),
-              fmt: str = "parquet") -> str:
-        """Write ``df`` as this run's folder of ``table`` and list it for commit.
 
-        With ``partition_by``, rows are range-partitioned on the partition
-        columns, then ``sort_by``, then ``split_by``: each task writes a
-        contiguous, sorted slice, a large partition value spreads over many
-        tasks and files, and ``split_by`` (a high-cardinality column) lets
-        even one hot ``sort_by`` value span several tasks.
-        """
-        path, rows = self._write_folder(table, df, partition_by, sort_by, split_by, fmt)
-        self.row_counts[table] = self.row_counts.get(table, 0) + rows
-        self.entries.append((table, path, None))
+class Refresh:
+    """One new folder of complete tables, unseen until it is published."""
+
+    def __init__(self, store: "TableStore"):
+        self.store = store
+        self.run_id = new_run_id()
+        self.root = f"{store.root}/tables/{self.run_id}"
+        self.row_counts: dict[str, int] = {}
+
+    def write(self, table: str, rows: DataFrame, **layout: tuple[str, ...]) -> str:
+        """Write ``rows`` as ``table``, laid out as in ``append_rows``; returns its folder."""
+        path = table_path(self.root, table)
+        self.row_counts[table] = append_rows(rows, path, **layout)
         return path
 
-    def _write_folder(self, table: str, df: DataFrame, partition_by: tuple[str, ...] = (),
-                      sort_by: tuple[str, ...] = (), split_by: tuple[str, ...] = (),
-                      fmt: str = "parquet") -> tuple[str, int]:
-        path = self.folder(table)
-        out = df
-        if partition_by:
-            out = out.repartitionByRange(*partition_by, *sort_by, *split_by)
-        if partition_by or sort_by:
-            out = out.sortWithinPartitions(*partition_by, *sort_by, *split_by)
-        # Rows are counted as they are written, not by reading them back.
-        observation = Observation(f"{table}-{self.run_id}")
-        out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
-        writer = out.write.mode("errorifexists").format(fmt)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(path)
-        return path, observation.get["rows"]
-
-    def write_many(self, writes: list[tuple[str, DataFrame, dict]], threads: int = 4) -> list[str]:
+    def write_many(self, writes: list[tuple[str, DataFrame, dict]], threads: int = 4) -> None:
         """Write independent tables at once, as concurrent Spark jobs.
 
-        ``writes`` holds ``(table, df, options)`` with the options of
-        :meth:`write`.  Small tables leave most of the cluster idle when
-        written one after another; submitted together, their jobs share it.
-        The folders are listed in the given order whatever the finishing order.
+        Small tables leave most of the cluster idle when written one after
+        another; submitted together, their jobs share it.
         """
-        with ThreadPoolExecutor(max_workers=max(1, min(threads, len(writes)))) as pool:
-            futures = [pool.submit(self._write_folder, table, df, **options)
-                       for table, df, options in writes]
-            results = [f.result() for f in futures]
-        for (table, _, _), (path, rows) in zip(writes, results):
-            self.row_counts[table] = self.row_counts.get(table, 0) + rows
-            self.entries.append((table, path, None))
-        return [path for path, _ in results]
-
-    def keep(self, table: str, paths: list[tuple[str, str | None]]) -> None:
-        """List folders of an earlier commit as part of ``table`` in this run."""
-        for path, value in paths:
-            self.entries.append((table, path, value))
-
-    def commit(self) -> None:
-        """Publish every listed folder at once by appending a commit record."""
-        spark = self.store.spark
-        rows = [(t, p, v, i) for i, (t, p, v) in enumerate(self.entries)]
-        (spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1).write
-         .mode("errorifexists").json(f"{self.store.root}/_commits/commit={self.run_id}"))
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            list(pool.map(lambda write: self.write(write[0], write[1], **write[2]), writes))
+
+    def publish(self) -> str:
+        """Make this folder the published one; returns it."""
+        marker = self.store.spark.createDataFrame([(self.run_id,)], "run_id string")
+        marker.coalesce(1).write.mode("append").text(self.store.marker)
+        return self.root
 
 
 class TableStore:
-    """Tables under ``root``, as of the newest commit."""
+    """A folder with refreshed tables, of which the newest published ones count."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.marker = f"{self.root}/published"
 
-    def begin(self) -> Run:
-        return Run(self)
-
-    def initialize(self) -> None:
-        """Start the commit log with an empty commit if the store has none."""
-        if self._newest_commit() is None:
-            self.begin().commit()
-
-    def _newest_commit(self) -> str | None:
-        """Id of the newest commit, from the folder listing alone (no file is read)."""
-        try:
-            files = self.spark.read.format("text").load(f"{self.root}/_commits").inputFiles()
-        except Exception as err:  # no commit yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
-        ids = {m.group(1) for m in (re.search(r"/commit=([^/]+)/", f) for f in files) if m}
-        return max(ids) if ids else None
+    def begin(self) -> Refresh:
+        return Refresh(self)
 
-    def manifest(self) -> dict[str, list[tuple[str, str | None]]]:
-        """Folders of every table in the newest commit (empty before the first).
+    def published(self) -> str | None:
+        """The root folder published last, if any."""
+        newest = stored_rows(self.spark, self.marker, MARKER, "text").agg(F.max("value")).first()[0]
+        return newest and f"{self.root}/tables/{newest}"
 
-        Only the newest commit record is read; older ones are never needed,
-        as every commit lists the complete state.
-        """
-        newest = self._newest_commit()
-        if newest is None:
-            return {}
-        rows = (self.spark.read.schema(_COMMIT_SCHEMA)
-                .json(f"{self.root}/_commits/commit={newest}").collect())
-        out: dict[str, list[tuple[str, str | None]]] = {}
-        for row in sorted(rows, key=lambda r: r.seq):
-            out.setdefault(row.table_name, []).append((row.path, row.partition_value))
-        return out
-
-    def partition_paths(self, table: str, column: str,
-                        manifest: dict | None = None) -> list[tuple[str, str]]:
-        """``(folder, value)`` of every published partition of ``table`` on ``column``.
-
-        Run folders are expanded into their partition folders; the values are
-        read from partition metadata, so only one row per partition reaches
-        the driver.
-        """
-        manifest = self.manifest() if manifest is None else manifest
-        out = []
-        for path, value in manifest.get(table, []):
-            if value is not None:
-                out.append((path, value))
-                continue
-            values = (self.spark.read.parquet(path).select(F.col(column).cast("string"))
-                      .distinct().collect())
-            for (v,) in values:
-                name = "__HIVE_DEFAULT_PARTITION__" if v is None else v
-                out.append((f"{path}/{column}={name}", name))
-        return out
-
-    def append(self, table: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
-        """Add ``rows`` to ``table`` in a run of their own; earlier rows stay."""
-        run = self.begin()
-        run.keep(table, self.manifest().get(table, []))
-        path = run.write(table, rows, partition_by=partition_by)
-        run.commit()
-        return path
-
-    def read(self, table: str, schema: T.StructType | None = None,
-             manifest: dict | None = None, fmt: str = "parquet") -> DataFrame:
-        """The published rows of ``table``, read against ``schema`` when given.
+    def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
+        """The published rows of ``table``, read against ``schema`` when given."""
+        root = self.published()
+        if root is None:
+            raise KeyError(f"nothing is published under {self.root}")
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        rows = reader.parquet(table_path(root, table))
+        return rows if schema is None else rows.select(*schema.fieldNames())
 
-        A schema also fixes the types of partition columns and lets an empty
-        table (no data files) read as zero rows.
-        """
-        manifest = self.manifest() if manifest is None else manifest
-        if table not in manifest:
-            raise KeyError(f"table {table!r} is not published under {self.root}")
-        paths = [p for p, _ in manifest[table]]
-        reader = self.spark.read.format(fmt).option("basePath", f"{self.root}/{table}")
-        if schema is not None:
-            reader = reader.schema(T.StructType(
-                list(schema.fields) + [T.StructField("run", T.StringType())]))
-        df = reader.load(paths).drop("run")
-        return df.select(*schema.fieldNames()) if schema is not None else df

@@ -22,10 +22,11 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str, declared: bool = True) -> DataFrame:
     """Read table ``name`` under ``root``; ``declared=False`` keeps the file schema."""
-    reader = spark.read
+    path = table_path(root, name)
     if declared and name in SOURCE_SCHEMAS:
-        reader = reader.schema(SOURCE_SCHEMAS[name])
-    return reader.parquet(table_path(root, name))
+        schema = SOURCE_SCHEMAS[name]
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return spark.read.parquet(path)
 
 
 class VotingTables:

@@ -5,16 +5,12 @@ stream; on a cluster new files land in it as gateways deliver.  Each job
 keeps its progress in a checkpoint under the shared folder, so a stopped or
 crashed job resumes where it left off.
 
-A micro-batch's results are published with one commit that also records the
-query's id and the batch's number, so a batch replayed after a crash is
-recognised, and a query with a new checkpoint starts a count of its own.
-
-- ``stream_ingest``: appends each valid new vote exactly once.  Every
-  micro-batch is classified by the batch rules against the votes table and
-  everything the stream appended before; rejected lines are set aside once.
-- ``live_tally``: running per-edition, per-act counts.  Counted lines are
-  stored by their day of arrival; a micro-batch looks for its lines among those
-  of the same days and adds the rest to the tally, however late they are.
+- ``stream_ingest``: appends each valid new vote exactly once to the votes of the
+  shared root.  Every micro-batch goes through the batch ingest, which passes over
+  lines that are stored already, so a batch may be replayed after a crash.
+- ``live_tally``: running per-edition, per-act counts.  The stream remembers every
+  line it has counted, so a line counts once however late a copy comes.  Each
+  micro-batch stores the whole tally, of which the newest counts.
 - ``windowed_tally``: five-minute event-time windows per act with a
   lateness watermark on the vote time; lines older than the watermark when
   they arrive are dropped, and a window is published once the watermark
@@ -24,29 +20,23 @@ recognised, and a query with a new checkpoint starts a count of its own.
 
 from __future__ import annotations
 
-import json
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.parsing import score_digit, strict_long, strict_timestamp
-from ..plans.gateway import APPENDED_SCHEMA, LINE_KEY, QUARANTINE_SCHEMA, RAW_FIELDS, classify_lines
+from ..plans.gateway import LINE_KEY, ingest_lines
+from ..plans.shared import shared_root, votes_with_origin
 from ..schemas import SOURCE_SCHEMAS
 from ..session import default_store_root
-from ..sources.store import Run, TableStore
-from ..sources.tables import VotingTables, table_path
+from ..sources.store import append_rows, new_run_id, stored_rows
+from ..sources.tables import table_path
 
 FEED_SCHEMA = SOURCE_SCHEMAS["vote_batches"]
 TALLY_SCHEMA = T.StructType([
     T.StructField("edition_year", T.LongType()), T.StructField("partname", T.StringType()),
     T.StructField("total_votes", T.LongType()),
-    T.StructField("last_received_at", T.TimestampNTZType())])
-COUNTED_SCHEMA = T.StructType([
-    *(FEED_SCHEMA[name] for name in LINE_KEY), TALLY_SCHEMA["edition_year"], TALLY_SCHEMA["partname"],
-    T.StructField("vote", T.IntegerType()), FEED_SCHEMA["received_at"],
-    T.StructField("received_day", T.DateType())])
+    T.StructField("last_received_at", T.TimestampNTZType()), T.StructField("published_at", T.StringType())])
 WINDOW_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampNTZType()),
     T.StructField("window_end", T.TimestampNTZType()),
@@ -72,127 +62,49 @@ def read_feed(spark: SparkSession, path: str, files_per_trigger: int | None = No
     return reader.parquet(path)
 
 
-class Progress:
-    """The newest micro-batch of a query that a store holds."""
-
-    def __init__(self, store: TableStore, checkpoint: str):
-        self.store, self.checkpoint = store, checkpoint
-
-    @cached_property
-    def query(self) -> str:
-        """Id that the query keeps over restarts from the same checkpoint."""
-        (line,) = self.store.spark.read.text(f"{self.checkpoint}/metadata").first()
-        return json.loads(line)["id"]
-
-    def done(self, manifest: dict, batch: int) -> bool:
-        return any(int(number) >= batch for query, number in manifest.get("progress", []) if query == self.query)
-
-    def record(self, run: Run, manifest: dict, batch: int) -> None:
-        others = [entry for entry in manifest.get("progress", []) if entry[0] != self.query]
-        run.keep("progress", [*others, (self.query, str(batch))])
-
-
-def _ingest_batch(tables: VotingTables, store: TableStore, progress: Progress):
-    def handle(batch: DataFrame, number: int) -> None:
-        manifest = store.manifest()
-        if progress.done(manifest, number):
-            return
-        known = tables.votes
-        if "votes" in manifest:
-            known = known.unionByName(store.read("votes", APPENDED_SCHEMA, manifest)
-                                      .select(*SOURCE_SCHEMAS["votes"].fieldNames()))
-        view = VotingTables.of(tables.spark, votes=known, viewers=tables.viewers,
-                               participants=tables.participants, edition=tables.edition)
-        classified = classify_lines(view, batch)
-        appended = classified.where(F.col("status") == "appended") \
-            .select(*APPENDED_SCHEMA.fieldNames())
-        rejected = classified.where(F.col("status") == "rejected") \
-            .select(*QUARANTINE_SCHEMA.fieldNames()[:3],
-                    *[F.col(f"raw_{c}").alias(c) for c in RAW_FIELDS])
-        if "quarantine" in manifest:
-            earlier = store.read("quarantine", QUARANTINE_SCHEMA, manifest).select(*LINE_KEY)
-            rejected = rejected.join(earlier, LINE_KEY, "left_anti")
-        run = store.begin()
-        run.keep("votes", manifest.get("votes", []))
-        run.write("votes", appended, partition_by=("edition_year",), sort_by=("partname",),
-                  split_by=("votedate",))
-        run.keep("quarantine", manifest.get("quarantine", []))
-        run.write("quarantine", rejected)
-        progress.record(run, manifest, number)
-        run.commit()
-    return handle
-
-
-def stream_ingest(spark: SparkSession, tables: VotingTables, feed_path: str, store_root: str,
+def stream_ingest(spark: SparkSession, shared: str, feed_path: str, checkpoint: str,
                   files_per_trigger: int | None = None) -> DataFrame:
-    """Run the ingest stream over everything available in ``feed_path`` and
-    return the votes it has appended so far (over all runs)."""
-    store = TableStore(spark, f"{store_root}/sink")
-    store.initialize()
-    query = (read_feed(spark, feed_path, files_per_trigger).writeStream
-             .foreachBatch(_ingest_batch(tables, store, Progress(store, f"{store_root}/checkpoint")))
-             .option("checkpointLocation", f"{store_root}/checkpoint")
-             .trigger(availableNow=True).start())
+    """Run the ingest stream over everything available in ``feed_path`` and return
+    the votes of the ``shared`` root that came from a feed so far."""
+    def handle(batch: DataFrame, number: int) -> None:
+        ingest_lines(batch.sparkSession, shared, batch)
+
+    query = (read_feed(spark, feed_path, files_per_trigger).writeStream.foreachBatch(handle)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    if "votes" not in store.manifest():
-        return spark.createDataFrame([], APPENDED_SCHEMA).drop("received_at")
-    return store.read("votes", APPENDED_SCHEMA).drop("received_at")
+    return votes_with_origin(spark, shared).where("batch_id is not null")
 
 
 def stream_ingest_votes(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Ingest the gateway feed as a stream; one row per vote key appended."""
-    tables = VotingTables(spark, root)
-    store_root = store_root or default_store_root(spark, "stream_ingest", root)
-    out = stream_ingest(spark, tables, table_path(root, "vote_batches"), store_root)
+    store_root = store_root or default_store_root(spark, "shared", root)
+    out = stream_ingest(spark, shared_root(spark, root, store_root), table_path(root, "vote_batches"),
+                        f"{store_root}/ingest-checkpoint")
     return out.select("viewerid", "votedate", "partname", "votemode", "vote", "edition_year",
                       "batch_id", "line_no")
 
 
-def _tally_batch(store: TableStore, progress: Progress):
-    def handle(batch: DataFrame, number: int) -> None:
-        manifest = store.manifest()
-        if progress.done(manifest, number):
-            return
-        lines = batch.dropDuplicates(LINE_KEY).select(
-            *LINE_KEY, strict_long("edition_year").alias("edition_year"), "partname",
-            score_digit("vote").alias("vote"), "received_at", F.to_date("received_at").alias("received_day"))
-        if "lines" in manifest:
-            # Copies of a line share its time of arrival, so only those days are read.
-            days = [row[0] for row in lines.select("received_day").distinct().collect()]
-            counted = store.read("lines", COUNTED_SCHEMA, manifest).where(F.col("received_day").isin(days))
-            lines = lines.join(counted.select(*LINE_KEY), LINE_KEY, "left_anti")
-        run = store.begin()
-        run.keep("lines", manifest.get("lines", []))
-        folder = run.write("lines", lines, partition_by=("received_day",), sort_by=LINE_KEY)
-        added = (store.spark.read.schema(COUNTED_SCHEMA).parquet(folder)
-                 .where("edition_year is not null and partname is not null")
-                 .groupBy("edition_year", "partname")
-                 .agg(F.count("vote").alias("total_votes"), F.max("received_at").alias("last_received_at")))
-        if "tally" in manifest:
-            added = (added.unionByName(store.read("tally", TALLY_SCHEMA, manifest))
-                     .groupBy("edition_year", "partname")
-                     .agg(F.sum("total_votes").alias("total_votes"),
-                          F.max("last_received_at").alias("last_received_at")))
-        run.write("tally", added)
-        progress.record(run, manifest, number)
-        run.commit()
-    return handle
-
-
 def live_tally(spark: SparkSession, feed_path: str, store_root: str,
                files_per_trigger: int | None = None) -> DataFrame:
     """Running vote counts per edition and act from the feed; returns the
-    published tally after everything available has been read."""
-    store = TableStore(spark, f"{store_root}/sink")
-    store.initialize()
-    checkpoint = f"{store_root}/checkpoint"
-    query = (read_feed(spark, feed_path, files_per_trigger).writeStream
-             .foreachBatch(_tally_batch(store, Progress(store, checkpoint)))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    newest tally after everything available has been read."""
+    lines = (read_feed(spark, feed_path, files_per_trigger).dropDuplicates(LINE_KEY)
+             .select(strict_long("edition_year").alias("edition_year"), "partname",
+                     score_digit("vote").alias("vote"), "received_at")
+             .where("edition_year is not null and partname is not null"))
+    counted = lines.groupBy("edition_year", "partname").agg(
+        F.count("vote").alias("total_votes"), F.max("received_at").alias("last_received_at"))
+    path = table_path(store_root, "tally")
+
+    def handle(tally: DataFrame, number: int) -> None:
+        append_rows(tally.withColumn("published_at", F.lit(new_run_id())), path, partition_by=("published_at",))
+
+    query = (counted.writeStream.outputMode("complete").foreachBatch(handle)
+             .option("checkpointLocation", f"{store_root}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    if "tally" not in store.manifest():
-        return spark.createDataFrame([], TALLY_SCHEMA)
-    return store.read("tally", TALLY_SCHEMA)
+    tallies = stored_rows(spark, path, TALLY_SCHEMA)
+    newest = tallies.agg(F.max("published_at")).first()[0]
+    return tallies.where(F.col("published_at") == F.lit(newest)).drop("published_at")
 
 
 def live_vote_tally(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
@@ -201,26 +113,12 @@ def live_vote_tally(spark: SparkSession, root: str, store_root: str | None = Non
     return live_tally(spark, table_path(root, "vote_batches"), store_root)
 
 
-def _append_batch(store: TableStore, table: str, progress: Progress):
-    def handle(batch: DataFrame, number: int) -> None:
-        manifest = store.manifest()
-        if progress.done(manifest, number):
-            return
-        run = store.begin()
-        run.keep(table, manifest.get(table, []))
-        run.write(table, batch)
-        progress.record(run, manifest, number)
-        run.commit()
-    return handle
-
-
 def windowed_tally(spark: SparkSession, feed_path: str, store_root: str,
                    window: str = "5 minutes", lateness: str = "10 minutes",
                    files_per_trigger: int | None = None) -> DataFrame:
     """Vote counts per act in event-time windows of the vote time, with a
     lateness watermark; returns the windows published so far."""
-    store = TableStore(spark, f"{store_root}/sink")
-    store.initialize()
+    path = table_path(store_root, "windows")
     lines = (read_feed(spark, feed_path, files_per_trigger)
              .withColumn("votedate_ts", strict_timestamp("votedate").cast("timestamp"))
              .where(F.col("partname").isNotNull()
@@ -233,14 +131,11 @@ def windowed_tally(spark: SparkSession, feed_path: str, store_root: str,
                .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
                        F.col("w.end").cast("timestamp_ntz").alias("window_end"),
                        "partname", "vote_lines", "scored_votes"))
-    query = (counted.writeStream.outputMode("append").foreachBatch(_append_batch(
-                 store, "windows", Progress(store, f"{store_root}/checkpoint")))
-             .option("checkpointLocation", f"{store_root}/checkpoint")
-             .trigger(availableNow=True).start())
+    # The file sink keeps its own log, so a replayed micro-batch writes no window twice.
+    query = (counted.writeStream.outputMode("append").format("parquet").option("path", path)
+             .option("checkpointLocation", f"{store_root}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    if "windows" not in store.manifest():
-        return spark.createDataFrame([], WINDOW_SCHEMA)
-    return store.read("windows", WINDOW_SCHEMA)
+    return stored_rows(spark, path, WINDOW_SCHEMA)
 
 
 def windowed_live_tally(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:

@@ -6,7 +6,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from starvote.plans import gateway, star
+from fixture import golden, ts, write_tables
+from starvote.plans import gateway, reports, star
+from starvote.plans.shared import shared_root, votes_with_origin
 from starvote.schemas import STAR_SCHEMAS
 from starvote.sources.tables import VotingTables
 
@@ -78,15 +80,33 @@ def test_ingest_vote_batches(spark, root, scratch_dir):
     assert got == want
 
 
-def test_ingest_rerun_adds_nothing_twice(spark, sf001, scratch_dir):
-    from starvote.sources.store import TableStore
-    first = gateway.ingest_vote_batches(spark, sf001, store_root=scratch_dir)
-    appended = first.where(F.col("status") == "appended").count()
-    gateway.ingest_vote_batches(spark, sf001, store_root=scratch_dir).count()
-    store = TableStore(spark, scratch_dir)
-    stored = store.read("votes_appended", gateway.APPENDED_SCHEMA)
-    assert stored.count() == appended
-    assert stored.select("batch_id", "line_no").distinct().count() == appended
+def test_ingest_rerun_adds_nothing_twice(spark, root, scratch_dir):
+    runs = [sorted(map(tuple, gateway.ingest_vote_batches(spark, root, store_root=scratch_dir).collect()), key=str)
+            for _ in range(2)]
+    assert runs[0] == runs[1]
+    appended = {r[:2] for r in runs[0] if r[-1] == "appended"}
+    stored = votes_with_origin(spark, shared_root(spark, root, scratch_dir)).where("batch_id is not null").collect()
+    assert len(stored) == len(appended) and {(r.batch_id, r.line_no) for r in stored} == appended
+
+
+def test_reports_on_the_shared_root_count_the_feed(spark, tmp_path, scratch_dir):
+    tables = golden()
+    at = ts("2023-05-28 00:00:00")
+    tables["vote_batches"] = [(1, 1, at, "2", "2023-05-27 21:00:00", "Web", "4", "2023", "Ann")]
+    root = write_tables(spark, str(tmp_path), tables)
+    gateway.ingest_vote_batches(spark, root, store_root=scratch_dir)
+    before, after = (sorted(map(tuple, reports.votes_by_demographic(spark, r).collect()), key=str)
+                     for r in (root, shared_root(spark, root, scratch_dir)))
+    assert [row for row in after if row not in before] == [("Ann", 2023, "25-34", "Audience", "Web", 1)]
+    assert len(after) == len(before) + 1
+
+
+def test_matching_reads_only_the_days_of_the_feed(spark, sf001, scratch_dir):
+    shared = shared_root(spark, sf001, scratch_dir)
+    classified = gateway.classify_lines(VotingTables(spark, shared), None, votes_with_origin(spark, shared))
+    plan = classified._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.split("\n") if "FileScan" in line and "vote_day" in line]
+    assert scans and all("dynamicpruning" in line.split("PartitionFilters")[1] for line in scans), plan
 
 
 def test_parse_vote_timestamps(spark, root):
@@ -104,8 +124,13 @@ def test_refresh_equals_full_rebuild(spark, sf001, scratch_dir):
            .select(*gateway.VOTE_COLUMNS))
     full = star.Star(tables, votes=tables.votes.unionByName(new)).fact_votes
     assert sorted(map(tuple, refreshed.collect())) == sorted(map(tuple, full.collect()))
+    path = f"{shared_root(spark, sf001, scratch_dir)}/fact_votes.parquet"
+    loads = spark.read.parquet(path).groupBy("edition_year").agg(F.count_distinct("loaded_at").alias("n")).collect()
+    touched = {r.edition_year for r in new.select("edition_year").distinct().collect()}
+    assert {r.edition_year for r in loads if r.n > 1} == touched & {r.edition_year for r in loads}
+    files = set(spark.read.parquet(path).inputFiles())
     again = gateway.refresh_facts_for_new_votes(spark, sf001, store_root=scratch_dir)
-    assert again.count() == refreshed.count()
+    assert again.count() == refreshed.count() and set(spark.read.parquet(path).inputFiles()) == files
 
 
 def test_votes_year_layout_keeps_every_row(spark, root, scratch_dir):

@@ -142,23 +142,24 @@ def test_tariffs(spark):
                    ("0.00", "0.00"), ("0.00", "0.00")]
 
 
-def test_store_publishes_runs_and_appends(spark, scratch_dir):
-    from starvote.sources.store import TableStore
+def test_store_publishes_whole_refreshes(spark, scratch_dir):
+    from starvote.sources.store import TableStore, append_rows, newest_rows, stored_rows
     store = TableStore(spark, scratch_dir)
-    assert store.manifest() == {}
-    first = spark.createDataFrame([(1, 2021), (2, 2023)], "id int, edition_year int")
-    store.append("t", first, partition_by=("edition_year",))
-    store.append("t", spark.createDataFrame([(3, 2021)], "id int, edition_year int"),
-                 partition_by=("edition_year",))
-    assert sorted(r.id for r in store.read("t").collect()) == [1, 2, 3]
-    run = store.begin()
-    run.write("t", first.where("id = 1"), partition_by=("edition_year",))
-    # Not yet committed: readers still see the earlier rows.
-    assert store.read("t").count() == 3
-    run.commit()
-    assert [r.id for r in store.read("t").collect()] == [1]
-    years = {v for _, v in store.partition_paths("t", "edition_year")}
-    assert years == {"2021"}
+    assert store.published() is None
+    rows = spark.createDataFrame([(1, 2021), (2, 2023)], "id int, edition_year int")
+    for kept in (rows, rows.where("id = 1")):
+        before = store.published()
+        run = store.begin()
+        run.write("t", kept, partition_by=("edition_year",))
+        assert store.published() == before  # readers see nothing of an unpublished run
+        assert run.publish() == store.published()
+        assert sorted(r.id for r in store.read("t").collect()) == sorted(r.id for r in kept.collect())
+    path = f"{scratch_dir}/more.parquet"
+    assert stored_rows(spark, path, rows.schema).count() == 0
+    assert append_rows(rows, path) == 2 and append_rows(rows.limit(1), path) == 1
+    assert stored_rows(spark, path, rows.schema).count() == 3
+    dated = spark.createDataFrame([(1, 5, "a"), (1, 6, "b"), (None, 1, "c")], "id int, at int, name string")
+    assert sorted(r.name for r in newest_rows(dated, ["id"], "at").collect()) == ["b", "c"]
 
 
 def test_find_selects_and_pages_by_id(spark):

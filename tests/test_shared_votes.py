@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 from collections import Counter
 from itertools import combinations
 
@@ -9,6 +10,7 @@ import pytest
 
 from fixture import golden, ts, write_tables
 from starvote.plans import analytics, docstore, loading, publishing, repairs
+from starvote.plans.shared import shared_root
 from starvote.sources.store import TableStore
 from starvote.sources.tables import VotingTables
 
@@ -135,7 +137,7 @@ def test_repeated_parent_key_stores_nothing(spark, tmp_path, scratch_dir):
     for job in (loading.load_voting_tables, publishing.publish_new_votes):
         with pytest.raises(ValueError, match="1 in viewers"):
             job(spark, root, store_root=scratch_dir)
-    assert not TableStore(spark, scratch_dir).manifest() and not TableStore(spark, f"{scratch_dir}/feed").manifest()
+    assert not os.listdir(scratch_dir)
 
 
 def test_published_votes_reach_every_store(spark, tmp_path, scratch_dir):
@@ -150,5 +152,5 @@ def test_published_votes_reach_every_store(spark, tmp_path, scratch_dir):
     for _ in range(2):
         out = publishing.publish_new_votes(spark, root, store_root=scratch_dir).collect()
         assert {r.edition_year: tuple(r)[1:] for r in out} == want
-    assert publishing.shared_tables(spark, root, scratch_dir).votes.count() == 10
+    assert VotingTables(spark, shared_root(spark, root, scratch_dir)).votes.count() == 10
     assert VotingTables(spark, root).votes.count() == 9

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from fixture import golden, ts, write_tables
 from starvote.plans import gateway
-from starvote.sources.store import TableStore
-from starvote.sources.tables import VotingTables
+from starvote.plans.shared import shared_root
 from starvote.streaming import feed
 
 COLS = ["viewerid", "votedate", "partname", "votemode", "vote", "edition_year", "batch_id",
@@ -43,12 +42,11 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, sf001, scratch_dir,
 
 def test_feed_arriving_in_files_across_restarts(spark, sf001, scratch_dir, expected):
     landing = os.path.join(scratch_dir, "landing")
-    tables = VotingTables(spark, sf001)
-    store = os.path.join(scratch_dir, "store")
+    shared = shared_root(spark, sf001, scratch_dir)
     for part in feed_parts(spark, sf001):
         # A gateway delivers the next slice; the job is restarted each time.
         part.coalesce(1).write.mode("append").parquet(landing)
-        out = feed.stream_ingest(spark, tables, landing, store, files_per_trigger=1)
+        out = feed.stream_ingest(spark, shared, landing, f"{scratch_dir}/checkpoint", files_per_trigger=1)
     got = {tuple(r) for r in out.select(*COLS).collect()}
     assert got == expected
     assert out.groupBy("viewerid", "votedate", "partname").count().where("count > 1").count() == 0
@@ -124,16 +122,14 @@ def test_tally_counts_late_batches_once(spark, scratch_dir):
 
 def test_ingest_sets_a_redelivered_line_aside_once_and_survives_a_new_checkpoint(spark, scratch_dir):
     root = write_tables(spark, f"{scratch_dir}/tables", golden())
-    landing, store = f"{scratch_dir}/landing", f"{scratch_dir}/store"
+    landing, shared = f"{scratch_dir}/landing", shared_root(spark, root, scratch_dir)
     bad = line(1, 1, "2021-05-22 21:05:00", viewer="nobody")
-    tables = VotingTables(spark, root)
     for lines in ([bad, line(1, 2, "2021-05-22 21:05:00")], [bad]):
         deliver(spark, landing, lines)
-        assert feed.stream_ingest(spark, tables, landing, store).count() == 1
-    assert TableStore(spark, f"{store}/sink").read("quarantine").count() == 1
-    os.rename(f"{store}/checkpoint", f"{store}/old-checkpoint")
+        assert feed.stream_ingest(spark, shared, landing, f"{scratch_dir}/first").count() == 1
+    assert spark.read.parquet(f"{shared}/quarantine.parquet").count() == 1
     deliver(spark, landing, [line(2, 1, "2021-05-22 22:05:00", voted="2021-05-22 22:00:00")])
-    assert feed.stream_ingest(spark, tables, landing, store).count() == 2
+    assert feed.stream_ingest(spark, shared, landing, f"{scratch_dir}/second").count() == 2
 
 
 def test_a_vote_time_in_the_future_does_not_make_others_late(spark, scratch_dir):

@@ -18,10 +18,7 @@ def test_build_warehouse_is_repeatable(spark, sf001, scratch_dir):
     second = dict(warehouse.build_warehouse(spark, sf001, store_root=scratch_dir).collect())
     assert second == first
     store = TableStore(spark, scratch_dir)
-    manifest = store.manifest()
-    runs = {path.split("run=")[1].split("/")[0] for entries in manifest.values()
-            for path, _ in entries}
-    assert len(runs) == 1  # only the latest run is published
+    assert store.read("fact_votes").count() == first["fact_votes"]  # only the latest run is read
 
 
 def test_reconciliation_balances(spark, sf001, scratch_dir):
@@ -52,6 +49,23 @@ def test_migrate_wide_rows_upserts_whole_rows(spark, sf001, scratch_dir):
         assert votes == (fresh[key] if key in fresh else stored[key])
 
 
+def test_upsert_adds_rows_and_leaves_other_years_files_alone(spark, sf001, scratch_dir):
+    def files():
+        years = {}
+        for path in spark.read.parquet(f"{scratch_dir}/vote_maps.parquet").inputFiles():
+            years.setdefault(path.split("edition_year=")[1].split("/")[0], set()).add(path)
+        return years
+
+    first = serving.migrate_wide_rows(spark, sf001, store_root=scratch_dir)
+    maps, before = {(r.edition_year, r.participant_name): r.votes for r in first.collect()}, files()
+    new = spark.createDataFrame([(2021, "Nobody", {"Web": 3}), (2021, min(a for y, a in maps if y == 2021), {"Web": 1})],
+                                "edition_year bigint, participant_name string, votes map<string,bigint>")
+    after = serving.store_maps(new, None, scratch_dir).collect()
+    assert {(r.edition_year, r.participant_name): r.votes for r in after} == maps | {tuple(r)[:2]: r.votes for r in new.collect()}
+    assert {year for year, paths in files().items() if paths != before[year]} == {"2021"}
+    assert all(before[year] <= paths for year, paths in files().items())
+
+
 def test_document_store_counts_and_export(spark, sf001, scratch_dir):
     counts = {r.doc_type: (r.n_docs, r.n_conflicts) for r in
               serving.build_document_store(spark, sf001, store_root=scratch_dir).collect()}
