@@ -1,13 +1,14 @@
-"""Spelling repairs of the stored votes.
+"""Repairs of the stored voting tables.
 
 Modes and act names that differ from a known one only by letter case or white
 space are corrected.  What to correct is decided once per distinct text, and the
-votes then look their text up.
+votes then look their text up.  Counties stored more than once are merged, and acts
+and viewers are pointed at the county that stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..schemas import VOTE_MODES
@@ -67,3 +68,39 @@ def repair(tables: VotingTables, store: TableStore) -> DataFrame:
 def repair_votes(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Votes with misspelled modes and act names corrected, and which of them changed."""
     return repair(VotingTables(spark, root), TableStore(spark, store_root or default_store_root(spark, "repairs", root)))
+
+
+def merge_counties(tables: VotingTables, store: TableStore) -> DataFrame:
+    """Store counties, acts and viewers with one county row per name; returns what became of every county.
+
+    Names count as the same if they differ only by case or white space; a null or
+    blank name is like no other.  The row with the smallest id stays.
+    """
+    spelling = plain_spelling(F.col("countyname"))
+    name = F.when(spelling != "", spelling)
+    kept = F.when(name.isNull(), F.col("countyid")).otherwise(F.min("countyid").over(Window.partitionBy(name)))
+    merged = tables.county.withColumn("kept_id", kept)  # counties are few: a country has tens of them
+    moves = merged.where("kept_id <> countyid").select("countyid", "kept_id")
+
+    def moved(rows: DataFrame, column: str) -> DataFrame:
+        found = rows.join(moves, rows[column] == moves["countyid"], "left")
+        new = F.coalesce("kept_id", rows[column]).alias(column)
+        return found.select(*[new if c == column else rows[c] for c in rows.columns])
+
+    run = store.begin()
+    run.write_many([("county", merged.where("kept_id = countyid").drop("kept_id"), {}),
+                    ("participants", moved(tables.participants, "countyid"), {}),
+                    ("viewers", moved(tables.viewers, "county"), {})])
+    run.publish()
+    acts = tables.participants.groupBy("countyid").agg(F.count("*").alias("acts_moved"))
+    viewers = tables.viewers.groupBy(F.col("county").alias("countyid")).agg(F.count("*").alias("viewers_moved"))
+    counted = merged.select("countyid", "kept_id").join(acts, "countyid", "left").join(viewers, "countyid", "left")
+    gone = F.col("kept_id") != F.col("countyid")
+    return counted.select("countyid", "kept_id", *[
+        F.when(gone, F.coalesce(c, F.lit(0))).otherwise(0).cast("long").alias(c) for c in ("acts_moved", "viewers_moved")])
+
+
+def merge_duplicate_counties(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Counties stored under several ids or spellings merged into one, with the acts and viewers moved."""
+    return merge_counties(VotingTables(spark, root),
+                          TableStore(spark, store_root or default_store_root(spark, "counties", root)))

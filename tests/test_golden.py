@@ -72,9 +72,13 @@ def test_dimensions_and_fact(spark, gold):
     assert rows(star.dim_county(spark, gold)) == [(1, "Cork"), (2, "Dublin")]
     assert sorted(rows(star.dim_participant(spark, gold))) == [("Ann", 1), ("Bo", 2)]
     fact = star.fact_votes(spark, gold)
-    assert fact.count() == 9
-    prices = {(r.edition_year, r.vote_mode): str(r.vote_income) for r in fact.collect()}
-    assert prices[(2019, "Facebook")] == "0.20" and prices[(2022, "Web")] == "1.00"
+    # edition, act, mode, category, age group, county, votes, price
+    assert sorted(rows(fact)) == [
+        (2019, "Ann", "Facebook", 2, 1, 1, 1, "0.20"), (2021, "Ann", "Facebook", 2, 2, 1, 1, "0.20"),
+        (2021, "Ann", "Phone", 1, 1, 1, 1, "0.50"), (2021, "Ann", "Phone", 2, 1, 1, 1, "0.50"),
+        (2021, "Bo", "Phone", 2, 1, 2, 1, "0.50"), (2022, "Bo", "Web", 2, 2, 2, 1, "1.00"),
+        (2023, "Ann", "Web", 2, 1, 1, 1, "1.00"), (2023, "Bo", "Instagram", 2, 2, 2, 1, "0.50"),
+        (2023, "Bo", "Phone", 2, 2, 2, 0, "1.00")]
 
 
 def test_mode_totals_maps_and_documents(spark, gold):

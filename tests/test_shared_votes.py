@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 
 from fixture import golden, ts, write_tables
-from starvote.plans import analytics, docstore, loading, publishing, repairs
+from starvote.plans import analytics, docstore, loading, official, publishing, repairs
 from starvote.plans.shared import shared_root
 from starvote.sources.store import TableStore
 from starvote.sources.tables import VotingTables
@@ -154,3 +154,51 @@ def test_published_votes_reach_every_store(spark, tmp_path, scratch_dir):
         assert {r.edition_year: tuple(r)[1:] for r in out} == want
     assert VotingTables(spark, shared_root(spark, root, scratch_dir)).votes.count() == 10
     assert VotingTables(spark, root).votes.count() == 9
+
+
+def test_refreshed_reports_show_what_the_feed_added(spark, tmp_path, scratch_dir):
+    tables = golden()
+    at = ts("2023-05-28 00:00:00")
+    tables["vote_batches"] = [(1, 1, at, "1", "2023-05-27 21:00:00", "Phone", "4", "2023", "Ann")]
+    root = write_tables(spark, str(tmp_path), tables)
+    for _ in range(2):
+        got = {(r.report, r.edition_year): (r.report_rows, str(r.total), str(r.gained))
+               for r in publishing.refresh_reports(spark, root, scratch_dir).collect()}
+        assert len(got) == 6 * 4
+        assert {r: row for (r, year), row in got.items() if year == 2023} == {
+            "votes_by_demographic": (4, "3.00", "1.00"), "votes_by_demographic_star": (4, "3.00", "1.00"),
+            "home_county_votes": (2, "2.00", "1.00"), "home_county_votes_star": (2, "2.00", "1.00"),
+            "income_by_voter_county": (4, "3.50", "1.00"), "income_by_participant_county": (4, "2.50", "1.00")}
+        assert all(row[2] == "0.00" for (_, year), row in got.items() if year != 2023)
+
+
+def test_official_results(spark, tmp_path, scratch_dir):
+    tables = golden()
+    noon = ts("2021-05-22 20:00:00")
+    tables["votes"] += [tables["votes"][0], (4, noon, " phone", 4, 2021, "bo "), (2, noon, "SMS", 4, 2021, "Bo"),
+                        (2, ts("2021-05-22 22:00:00"), "Web", 4, 2021, "Bo")]
+    root = write_tables(spark, str(tmp_path), tables)
+    spark.createDataFrame([(2021, noon, ts("2021-05-22 22:00:00")), (2023, noon, ts("2023-05-27 20:06:00"))],
+                          "edyear bigint, opens_at timestamp_ntz, closes_at timestamp_ntz").write.parquet(
+        f"{root}/final_nights.parquet")
+    got = official.official_results(spark, root, scratch_dir).collect()
+    assert sorted(map(tuple, got)) == [(2021, "Ann", 4, 3, 1, 1), (2021, "Bo", 4, 2, 1, 2),
+                                       (2023, "Ann", 1, 1, 1, 1), (2023, "Bo", 1, 0, 1, 2)]
+    out = Counter()
+    for r in TableStore(spark, f"{scratch_dir}/results").read("left_out").collect():
+        out[r.reason] += r.copies
+    assert out == {"repeated_row": 1, "bad_mode": 1, "after_closing": 2, "no_score": 1, "no_final_night": 2}
+
+
+def test_counties_of_one_name_are_merged(spark, tmp_path, scratch_dir):
+    tables = golden()
+    tables["county"] += [(5, " CORK "), (40, None), (41, None), (42, " ")]
+    tables["participants"].append(("Cy", 5))
+    tables["viewers"] += [(5, 1, 5, 2), (6, 1, None, 2), (7, 1, 99, 2)]
+    root = write_tables(spark, str(tmp_path), tables)
+    got = {tuple(r) for r in repairs.merge_duplicate_counties(spark, root, scratch_dir).collect()}
+    assert got == {(10, 5, 1, 2), (5, 5, 0, 0), (20, 20, 0, 0), (30, 30, 0, 0), (40, 40, 0, 0), (41, 41, 0, 0),
+                   (42, 42, 0, 0)}
+    store = TableStore(spark, scratch_dir)
+    assert {r.countyid for r in store.read("participants").collect()} == {5, 20}
+    assert sorted(str(r.county) for r in store.read("viewers").collect()) == ["20", "30", "5", "5", "5", "99", "None"]
