@@ -1,13 +1,23 @@
 """Licence notices in documents.
 
 Texts and templates are read as shingles of five words, without case or marks.
-A template counts if ``CONTAINED`` of its shingles stand within one and a half times
-its length, and among them
 
-* one that holds each of its version numbers whole;
-* one that tells it from each similar notice of another licence.
-
-* null and empty texts, and texts under five words, have no notices;
+1. The text is cut into overlapping windows, twice as long as a template and half
+   a template apart, so that a notice lies whole in one of them.
+2. Under each of ``BANDS`` hash permutations a window and a template have a smallest
+   shingle, which makes a band.  A template is looked at where a window agrees with
+   it in a band.  A window that holds ``CONTAINED`` of a template agrees in a band
+   with probability 0.8 / 2.2 or more, so 32 bands miss one notice in two million.
+   As the two can only agree where a template's smallest shingle stands, minima
+   are worked out around such places alone.
+3. The template counts if ``CONTAINED`` of its shingles stand within one and a half
+   times its length, and among them one that holds each of its version numbers whole
+   and one that tells it from each similar notice of another licence.
+
+Names too short for a shingle are read as they stand: SPDX lines, ``BSD 3-Clause`` and
+``under the GPL v3``.
+
+* null and empty texts have no notices;
 * every row is searched by itself; a notice found twice is listed once;
 * an empty table gives an empty result; other columns are ignored.
 """
@@ -29,6 +39,7 @@ from .shingles import blocks, mix, word_hashes
 
 WIDTH = 5
 CONTAINED = 0.8
+BANDS = 32
 
 
 def _gnu(name: str, version: str, title_date: str, short: bool = True) -> list[str]:
@@ -55,7 +66,7 @@ def _creative_commons() -> dict[str, list[str]]:
 
 # Public notices that name or open a licence, by SPDX identifier.  "BSD" stands for the words all BSD licences share.
 NOTICES = {
-    "MIT": ["Released under the MIT License", "Licensed under the MIT License",
+    "MIT": ["Released under the MIT License", "Licensed under the MIT License", "Distributed under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0",
                    "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"],
@@ -98,6 +109,10 @@ NOTICES = {
 _GAPS = np.ones(256, dtype=bool)
 _GAPS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
+_SHORT = re.compile(rb"SPDX-License-Identifier:[ \t]*([^\r\n]*)|\b(BSD)[ -][0-4]-Clause\b"
+                    rb"|\bunder the (?:GNU )?([AL]?GPL)(?:,? version |[ -]?v?)([1-3](?:\.[01])?)(?!\.?[0-9])", re.I)
+_SPDX = re.compile(rb"(?<![A-Za-z0-9.-])(?!(?:AND|OR|WITH)\b)[A-Za-z][A-Za-z0-9.]*(?:-[A-Za-z0-9.]+)*", re.I)
+_TURNS = np.random.default_rng(11).integers(0, 2**63, BANDS, dtype=np.uint64)
 
 
 def _shingles(raws: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -121,8 +136,24 @@ def _version_marks(text: str, hashes: list[int]) -> list[set[int]]:
     return [mark for mark in marks if mark]
 
 
+def short_names(raw: bytes) -> set[str]:
+    """Licences of SPDX lines, without the suffixes for later versions, and BSD and GNU licences by short name."""
+    found = set()
+    for match in _SHORT.finditer(raw):
+        if match[2]:
+            found.add("BSD")
+            continue
+        if match[3]:
+            found.add(f"{match[3].decode().upper()}-{float(match[4])}")
+            continue
+        exceptions = re.sub(rb"\bWITH\s+[^\s)]+", b"", match[1], flags=re.I)
+        names = (re.sub("-(only|or-later)$", "", name.decode()) for name in _SPDX.findall(exceptions))
+        found |= {"BSD" if name.startswith("BSD-") else name for name in names}
+    return found
+
+
 class NoticeIndex:
-    """Templates by their shingles."""
+    """Templates by their bands."""
 
     def __init__(self, notices: dict[str, list[str]]):
         self.names, self.sets, self.marks = [], [], []
@@ -134,13 +165,14 @@ class NoticeIndex:
                 self.names.append(name)
                 self.sets.append(set(hashes))
                 self.marks.append(_version_marks(text, hashes))
-        self.holders = defaultdict(list)
+        self.bands = defaultdict(list)  # smallest shingle: template and permutation
         for i, own in enumerate(self.sets):
-            for shingle in own:
-                self.holders[shingle].append(i)
+            shingles = np.array(sorted(own), dtype=np.uint64)
+            for k in range(BANDS):
+                self.bands[int(shingles[np.argmin(mix(shingles ^ _TURNS[k]))])].append((i, k))
             self.marks[i] += [own - other for name, other in zip(self.names, self.sets)
                               if name != self.names[i] and 2 * len(own & other) >= len(own) and own - other]
-        self.known = np.array(sorted(self.holders), dtype=np.uint64)
+        self.known = np.array(sorted(self.bands), dtype=np.uint64)
         self.endings = np.zeros(1 << 16, dtype=bool)  # a quick test before the exact one
         self.endings[self.known & np.uint64(0xFFFF)] = True
 
@@ -161,19 +193,36 @@ class NoticeIndex:
                 return True
         return False
 
+    def _windows(self, i: int, place: int, first: int, end: int) -> Iterator[tuple[int, int]]:
+        """The windows for template ``i`` that hold ``place``, within one text."""
+        size = len(self.sets[i])
+        step = -(-size // 2)
+        for number in range(max((place - first - 2 * size) // step + 1, 0), (place - first) // step + 1):
+            low = first + number * step
+            yield low, min(low + 2 * size, end)
+
     def search(self, raws: list[bytes]) -> list[list[str]]:
         """Names of the licences found in each text, in order of name."""
-        found: list[set[str]] = [set() for _ in raws]
+        found = [short_names(raw) for raw in raws]
         hashes, text = _shingles(raws)
+        ends = np.searchsorted(text, np.arange(len(raws)), side="right").tolist()
         at = np.flatnonzero(self.endings[hashes & np.uint64(0xFFFF)])
         at = at[np.isin(hashes[at], self.known)]
-        hits = defaultdict(list)
+        seen = set()
         for place, owner, shingle in zip(at.tolist(), text[at].tolist(), hashes[at].tolist()):
-            for i in self.holders[shingle]:
-                hits[owner, i].append((place, shingle))
-        for (owner, i), places in hits.items():
-            if self.names[i] not in found[owner] and self._holds(i, places):
-                found[owner].add(self.names[i])
+            for i, k in self.bands[shingle]:
+                if self.names[i] in found[owner]:
+                    continue
+                for low, high in self._windows(i, place, ends[owner - 1] if owner else 0, ends[owner]):
+                    if (i, low) in seen:
+                        continue
+                    window = hashes[low:high]
+                    if window[np.argmin(mix(window ^ _TURNS[k]))] == shingle:
+                        seen.add((i, low))
+                        held = [(low + j, h) for j, h in enumerate(window.tolist()) if h in self.sets[i]]
+                        if self._holds(i, held):
+                            found[owner].add(self.names[i])
+                            break
         return [sorted(names) for names in found]
 
 

@@ -46,7 +46,8 @@ _COUNTS = re.compile(rf"[ ().-]+(?:{_DIGIT})", re.I)
 _WORD_NEXT = re.compile(r"\s+[^\W\d_]")
 _SIGN = re.compile(
     r"(?<!\s)\s*[\[({<]\s*(at|dot)\s*[\])}>]\s*"
-    r"|(?<=[A-Za-z0-9])\s+(at)\s+(?=[A-Za-z0-9-]+\s+dot\s+[A-Za-z])|(?<=[A-Za-z0-9])\s+(dot)\s+(?=[A-Za-z0-9])", re.I)
+    r"|(?<=[A-Za-z0-9])\s+(at)\s+(?=[A-Za-z0-9-]+\s+dot\s+(?!(?:dot|at)\b)[A-Za-z])"
+    r"|(?<=[A-Za-z0-9])\s+(dot)\s+(?=(?!(?:dot|at)\b)[A-Za-z0-9])", re.I)
 _BRACKETED_AT = re.compile(r"[\[({<]\s*at\s*[\])}>]")
 
 
@@ -152,20 +153,30 @@ def _adds_nothing(new: Span, known: Span, text: str) -> bool:
                                   and _COUNTS.fullmatch(text, known[2], new[2]) is not None)
 
 
+def _covered(span: Span, known: list[Span], text: str) -> bool:
+    """Whether ``span`` adds nothing to its neighbour in ``known``, whose spans are in order."""
+    at = bisect_right(known, span[1], key=lambda s: s[1]) - 1
+    return at >= 0 and _adds_nothing(span, known[at], text)
+
+
 def all_data(text: str, plain: list[Span] | None = None) -> list[Span]:
     """Plain and disguised findings, by kind, then start."""
     found = plain_data(text) if plain is None else plain
-    known, new = set(found), []
+    known = {kind: [s for s in found if s[0] == kind] for kind in KINDS}
+    new: dict[str, list[Span]] = {kind: [] for kind in KINDS}
     traced = Traced(text)
 
     def search(before: str) -> None:
         if traced.text == before:
             return
+        more: dict[str, list[Span]] = {kind: [] for kind in KINDS}
         for kind, start, end in plain_data(traced.text):
             span = (kind, *traced.source(start, end))
-            if span not in known and not any(_adds_nothing(span, s, text) for s in (*found, *new)):
-                new[:] = [s for s in new if not _adds_nothing(s, span, text)] + [span]
-                known.add(span)
+            if not any(_covered(span, spans[kind], text) for spans in (known, new, more)):
+                more[kind].append(span)
+        for kind, spans in more.items():
+            left = [s for s in new[kind] if not _covered(s, spans, text)]
+            new[kind] = sorted([*left, *spans], key=lambda s: s[1])
 
     if not text.isascii():
         traced.replace(_ODD, _plain_letter)
@@ -177,7 +188,7 @@ def all_data(text: str, plain: list[Span] | None = None) -> list[Span]:
         before = traced.text
         traced.replace(_SPELLED, _spelled)
         search(before)
-    return sorted([*found, *new], key=lambda s: (KINDS.index(s[0]), s[1]))
+    return [span for kind in KINDS for span in sorted([*known[kind], *new[kind]], key=lambda s: s[1])]
 
 
 def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

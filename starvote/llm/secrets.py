@@ -2,9 +2,11 @@
 
 Three plain shapes are found first: values after words such as ``password``,
 cloud access keys and long hexadecimal strings.  Then the text is read as
-assignments of literals to names.  A name that takes its value from another name
-passes its own on to that literal, so the literal is judged by every name it
-ends up under.
+assignments.  What stands after a name is read token by token: quoted strings of
+every kind, joined or side by side, make one literal; names and attribute paths
+are references; calls are neither.  A name that takes its value from another name,
+before or after that one is set, passes its own on to the literal, so the literal is
+judged by every name it ends up under.
 
 * null text counts as empty; every row is searched by itself;
 * a literal inside a plain finding is not reported again;
@@ -14,6 +16,9 @@ ends up under.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections import defaultdict
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,10 +38,16 @@ _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}+")
 _TYPE = r"""(?:&(?:'[a-z]++[ \t]++)?)?+\*?[A-Za-z_][A-Za-z_.]*+(?:[\[<][\w\[\]<>., \t|?]*+)?+[?!]?+"""
 _ANNOTATION = (rf"""(?:[ \t]*+:[ \t]*+{_TYPE}(?:[ \t]*+\|[ \t]*+{_TYPE})*+[ \t]*+(?=(?<=[ \t\]>])=(?![=>])|=["'])"""
                r"""|[ \t]++\*?string(?=[ \t]*+=))?""")
-# name, then = : := or =>, then a quoted literal, a bare value that is no call, or another name
-_PAIR = re.compile(
-    rf"""(?<![\w.-])([A-Za-z_][\w.-]*+)["']?{_ANNOTATION}[ \t]*+(?::=|=>|[:=])[ \t]*+"""
-    r"""(?:"([^"\n]*)"|'([^'\n]*)'|(?![A-Za-z_.]++\()([\w+/.=-]++))""", re.ASCII)
+# A name, then = : := or =>; what follows is read by _VALUE, from there on.
+_ASSIGNMENT = re.compile(
+    rf"""(?<![\w.-])([A-Za-z_][\w.-]*+)["'`]?{_ANNOTATION}[ \t]*+(?::=|=>|[:=](?![=:]))[ \t]*+""", re.ASCII)
+_VALUE = re.compile(
+    r"""(?:[rbfu]{0,2}(?:\"{3}(?P<long>(?:[^"]|"(?!""))*+)\"{3}|'{3}(?P<long_single>(?:[^']|'(?!''))*+)'{3}"""
+    r"""|"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)')|`(?P<back>[^`]*+)`)"""
+    r"""|(?P<bare>[\w+/.=-]++)(?![\w(\[])""", re.ASCII | re.I)
+_JOIN = re.compile(r"[ \t]*+(?:[+.\\][ \t]*+\n?|\n(?=[ \t]*+[+.]?[ \t]*+[\"'`]))?[ \t]*+[+.]?[ \t]*+(?=[rbfuRBFU]{0,2}[\"'`])")
+_OPENED = re.compile(r"(?:\([ \t]*+\n?[ \t]*+)?+")
+_REFERENCE = re.compile(r"[A-Za-z_]\w*(?:\.[A-Za-z_]\w*)*", re.ASCII)
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 # How strongly a word of a name tells that its value is secret.
 SENSITIVE = {"password": 3, "passwd": 3, "pwd": 3, "pass": 3, "passphrase": 3, "secret": 3, "token": 3, "credential": 3,
@@ -68,28 +79,57 @@ def _looks_random(value: str) -> bool:
             and re.search("[^A-Za-z]", value) is not None)
 
 
+def _value(text: str, at: int) -> tuple[int, int, str] | str | None:
+    """What is assigned at ``at``: place and content of a literal, the name of a reference, or nothing."""
+    opened = _OPENED.match(text, at).end()
+    match = _VALUE.match(text, opened)
+    if not match:
+        return None
+    if match["bare"] is not None:
+        bare = match["bare"]
+        # An unquoted word is a name; only settings hold bare values, which have digits.
+        if _REFERENCE.fullmatch(bare) and ("." in bare or not re.search("[0-9]", bare) or _name_score(bare)):
+            return bare
+        return *match.span("bare"), bare
+    start, end = match.span(match.lastgroup)
+    parts = [match[match.lastgroup]]
+    while (join := _JOIN.match(text, match.end())) and (match := _VALUE.match(text, join.end())):
+        parts.append(match[match.lastgroup])
+        end = match.end(match.lastgroup)
+    return start, end, "".join(parts)
+
+
 def assigned_secrets(text: str) -> list[Span]:
     """Literals whose names, directly or through other names, tell that they are secret."""
     if "=" not in text and ":" not in text:
         return []
-    literal: dict[str, tuple[int, int]] = {}
-    score: dict[tuple[int, int], int] = {}
-    for match in _PAIR.finditer(text):
-        name, bare = match[1], match[4]
-        if bare is not None and bare in literal:
-            place = literal[bare]  # the value of a name assigned before
-        else:
-            place = match.span(next(g for g in (2, 3, 4) if match[g] is not None))
-        literal[name] = place
-        score[place] = max(score.get(place, 0), _name_score(name))
-    return [("literal", *place) for place, points in score.items()
-            if points >= LEAST and _looks_random(text[slice(*place)])]
+    literals: dict[str, list[tuple[int, int, str]]] = defaultdict(list)
+    sources: dict[str, set[str]] = defaultdict(set)
+    for match in _ASSIGNMENT.finditer(text):
+        value = _value(text, match.end())
+        if isinstance(value, str):
+            sources[match[1]].add(value)
+        elif value:
+            literals[match[1]].append(value)
+            if _REFERENCE.fullmatch(value[2]):  # a bare word with digits may be a name, too
+                sources[match[1]].add(value[2])
+    secret = [name for name in {*literals, *sources} if _name_score(name) >= LEAST]
+    reached = set(secret)
+    while secret:
+        for name in sources.get(secret.pop(), ()):
+            if name not in reached:
+                reached.add(name)
+                secret.append(name)
+    return sorted({("literal", start, end) for name in reached for start, end, value in literals.get(name, ())
+                   if _looks_random(value) and value not in literals and value not in sources}, key=lambda s: s[1])
 
 
 def all_secrets(text: str) -> list[Span]:
     """Plain findings and judged literals by start, then kind."""
     found = plain_secrets(text)
-    new = [s for s in assigned_secrets(text) if not any(p[1] <= s[1] and s[2] <= p[2] for p in found)]
+    starts = [s[1] for s in found]
+    reach = list(accumulate((s[2] for s in found), max))  # how far the findings up to each one go
+    new = [s for s in assigned_secrets(text) if not (at := bisect_right(starts, s[1])) or reach[at - 1] < s[2]]
     return sorted([*found, *new], key=lambda s: (s[1], KINDS.index(s[0])))
 
 

@@ -4,6 +4,7 @@ import collections
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -102,6 +103,12 @@ def test_secrets_are_judged_by_every_name_they_have():
              'token := "ghp_16C7e42F292c"': ["ghp_16C7e42F292c"], "'token' => 'ghp_16C7e42F292c'": ["ghp_16C7e42F292c"],
              'x = "ghp_16C7e42F292c"\nGITHUB_TOKEN = x': ["ghp_16C7e42F292c"],
              'encryption_key = "aa11bb22cc"\nsigningKey: "dd33ee44ff"': ["aa11bb22cc", "dd33ee44ff"],
+             "pwd = settings.db_pwd": [], "auth_key = request.headers": [], 'secret_key = os.environ["KEY_1"]': [],
+             "pwd = db_password_1": [], "db_pwd = `hunter2hunter2`": ["hunter2hunter2"],
+             'db_pwd = """hunter2hunter2"""': ["hunter2hunter2"], "pwd == 'hunter2hunter2'": [],
+             'db_pwd = "hunter" + "2hunter2"': ['hunter" + "2hunter2'],
+             'db_pwd = ("hunter"\n  "2hunter2")': ['hunter"\n  "2hunter2'],
+             'client_secret = X\nX = "hunter2hunter2"': ["hunter2hunter2"],
              'token := os.Getenv("GITHUB")': [], "pwd: hunter2hunter2 user=bob": ["hunter2hunter2"]}
     cases |= {f'{declared} = "hunter2hunter2"': ["hunter2hunter2"] for declared in (
         "db_pwd: str", "const dbPwd: string", "db_pwd: Optional[str]", "db_pwd: str | None", "var dbPwd string",
@@ -110,6 +117,31 @@ def test_secrets_are_judged_by_every_name_they_have():
         assert [text[a:b] for _, a, b in secrets.all_secrets(text)] == want
 
 
+def test_plain_secrets_equal_the_plain_patterns():
+    rng = random.Random(6)
+    patterns = {"assign": r"""(?:[Pp][Aa][Ss][Ss][Ww][Dd]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?"""
+                          r"([A-Za-z0-9+/_.=-]+)", "access": "AKIA([A-Z0-9]+)", "hex": "([0-9a-f]+)"}
+    least = {"assign": 8, "access": 12, "hex": 32}
+    parts = ["passwd", "ToKen", "api_key", "APIKEY", " ", "=", ":", '"', "'", "AKIA", "AKIAAKIA", "AB12CD34", "0123456789abcdef",
+             "ab", "x", "+/", "K", "\n"]
+    for _ in range(5000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randrange(14)))
+        want = [(kind, *m.span()) for kind, p in patterns.items() for m in re.finditer(p, text) if len(m[1]) >= least[kind]]
+        assert secrets.plain_secrets(text) == sorted(want, key=lambda s: (s[1], list(patterns).index(s[0])))
+
+
+@pytest.mark.parametrize("scan, line", [
+    (pii.all_data, "jo.doe at host dot com, +40 seven two one five five five one two three now. "),
+    (secrets.all_secrets, 'db_pwd = "hunter2hunter2" # and password = "aaaaaaaa1"\n')])
+def test_scans_take_time_in_proportion_to_the_text(scan, line):
+    def seconds(times):
+        start = time.process_time()
+        assert len(scan(line * times)) == 2 * times
+        return time.process_time() - start
+    seconds(100)
+    assert seconds(16000) < 16 * seconds(2000) + 0.5  # eight times the text
+
+
 def test_scans_take_odd_rows(spark):
     docs = documents(spark, ODD)
     for scan in (pii.personal_data, secrets.secret_spans):
@@ -152,6 +184,34 @@ def test_usual_licence_headers_are_found():
     assert dict(zip(cases, found)) == cases
 
 
+def test_short_licence_names_are_found():
+    cases = {"// SPDX-License-Identifier: MIT": ["MIT"],
+             "/* SPDX-License-Identifier: (GPL-2.0-or-later WITH Bison-exception-2.2) OR Apache-2.0 */": [
+                 "Apache-2.0", "GPL-2.0"],
+             "Distributed under the MIT license.": ["MIT"], "BSD 3-Clause License": ["BSD"],
+             "is licensed under the GPL v3.": ["GPL-3.0"], "licensed under the LGPL v2.1, see": ["LGPL-2.1"],
+             "the MIT campus and a GPL v3 joke": []}
+    assert licences.NoticeIndex(licences.NOTICES).search([text.encode() for text in cases]) == list(cases.values())
+
+
+def test_licence_bands_agree_with_comparing_every_place():
+    rng = random.Random(9)
+    notice = [f"n{k}" for k in range(40)]
+    index = licences.NoticeIndex({"Made-Up": [" ".join(notice)]})
+    shingles = {tuple(notice[k:k + 5]) for k in range(36)}
+    texts, want = [], []
+    for _ in range(600):
+        kept = list(notice)
+        for _ in range(rng.randrange(4)):
+            kept[rng.randrange(40)] = "other"
+        words = [f"w{rng.randrange(50)}" for _ in range(rng.randrange(150))]
+        words[(at := rng.randrange(len(words) + 1)):at] = kept
+        held = {tuple(words[k:k + 5]) for k in range(len(words) - 4)} & shingles
+        texts.append(" ".join(words).encode())
+        want.append(["Made-Up"] if len(held) >= 0.8 * 36 else [])
+    assert index.search(texts) == want and 100 < sum(map(len, want)) < 500
+
+
 def test_neighbouring_licence_versions_are_told_apart():
     index = licences.NoticeIndex({
         "GPL-3.0": ["licensed under the GNU General Public License, version 3"],
