@@ -146,14 +146,18 @@ def _cell_links(width: int, percent: int):
 def _cells(members: DataFrame, percent: int) -> DataFrame:
     """Every member of a family with each cell it takes part in (``cell``, ``side``)."""
     step = -np.log(percent / 100)
-    sized = members.withColumn("size_class", F.floor(F.log("n") / F.lit(float(step)) + F.lit(1e-9)).cast("int"))
-    slices = sized.groupBy("family", "size_class").agg(
-        F.ceil(F.greatest(F.sum("n") / F.lit(CELL_SHINGLES), F.count("*") / F.lit(CELL_TEXTS)))
-        .cast("int").alias("slices"))
+    sized = members.withColumns({
+        "size_class": F.floor(F.log("n") / F.lit(float(step)) + F.lit(1e-9)).cast("int"),
+        "part": F.pmod(F.xxhash64("node"), F.lit(SPREAD))})
+    key = ["family", "size_class"]
+    parts = sized.groupBy(*key, "part").agg(F.sum("n").alias("n"), F.count("*").alias("texts"))
+    slices = parts.groupBy(*key).agg(F.ceil(F.greatest(
+        F.sum("n") / F.lit(CELL_SHINGLES), F.sum("texts") / F.lit(CELL_TEXTS))).cast("int").alias("slices"))
     above = slices.select("family", (F.col("size_class") - 1).alias("size_class"), F.col("slices").alias("above"))
     below = slices.select("family", (F.col("size_class") + 1).alias("size_class"), F.col("slices").alias("below"))
-    key = ["family", "size_class"]
-    placed = (sized.join(slices.join(above, key, "left").join(below, key, "left"), key)
+    # A very large family's texts find their slices part by part.
+    around = parts.select(*key, "part").join(slices, key).join(above, key, "left").join(below, key, "left")
+    placed = (sized.join(around, [*key, "part"])
               .withColumn("own", F.pmod(F.xxhash64("node"), F.col("slices")).cast("int")))
 
     def cell(low, s, high, t, side):
