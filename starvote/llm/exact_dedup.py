@@ -21,8 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import durable
 from ..sources.tables import table_path
-from .scratch import durable
 
 RUNS = 256
 FAN_IN = 16

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .scratch import durable
+from ..session import durable
 
 SCALE = 256
 EXACT_BITS = 53

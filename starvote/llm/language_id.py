@@ -25,9 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import durable
 from ..sources.tables import table_path
 from .ngrams import TrigramModel, count_trigrams, fit_models, ngrams
-from .scratch import durable
 from .shingles import blocks
 
 DECLARED = 0.9

@@ -24,8 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import durable
 from ..sources.tables import table_path
-from .scratch import durable
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 128

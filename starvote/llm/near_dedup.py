@@ -34,9 +34,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import durable
 from ..sources.tables import table_path
 from .components import SPREAD, connected_components
-from .scratch import durable
 from .shingles import blocks, mix, shingle_sets
 
 ROWS = 6

@@ -28,9 +28,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import durable
 from ..sources.tables import table_path
 from .ngrams import SIGNS, TrigramModel, discounts, ngrams
-from .scratch import durable
 from .shingles import blocks, mix, word_hashes
 
 LEAST_WORDS = 50

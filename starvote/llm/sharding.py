@@ -31,8 +31,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import durable
 from ..sources.tables import table_path
-from .scratch import durable
 
 POINTS = 64
 SPREAD = 64

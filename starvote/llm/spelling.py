@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .scratch import durable
+from ..session import durable
 
 LETTERS = r"[A-Za-zÀ-ÿ]"
 SHORTEST = 6
