@@ -45,6 +45,12 @@ def strict_timestamp(c: Column | str) -> Column:
                   F.try_make_timestamp_ntz(*part[:5], part[5].cast("decimal(8,6)")))
 
 
+def standard_time_text(c: Column | str) -> Column:
+    """``yyyy-MM-ddTHH:mm:ss`` and ``dd/MM/yyyy HH:mm`` text as ``yyyy-MM-dd HH:mm:ss``; other text only trimmed."""
+    text = F.regexp_replace(trimmed(c), r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})\z", "$1 $2")
+    return F.regexp_replace(text, r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}:\d{2})\z", "$3-$2-$1 $4:00")
+
+
 def strict_long(c: Column | str) -> Column:
     """Plain decimal integer text (after trimming) as a bigint, else null."""
     text = trimmed(c)

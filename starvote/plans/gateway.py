@@ -110,15 +110,20 @@ def classify_lines(tables: VotingTables, vote_batches: DataFrame | None = None,
     return good.unionByName(lines.where("status = 'rejected'"), allowMissingColumns=True)
 
 
+def append_votes(classified: DataFrame, shared: str) -> None:
+    """Append the votes of new valid lines to the ``shared`` root, each with the line it came from."""
+    appended = classified.where("status = 'appended' and not stored").withColumn("added_at", F.lit(new_run_id()))
+    append_rows(appended.select(*VOTE_COLUMNS, *ORIGIN, F.to_date("votedate").alias("vote_day")),
+                table_path(shared, "votes"), **LAYOUT)
+
+
 def ingest_lines(spark: SparkSession, shared: str, vote_batches: DataFrame) -> DataFrame:
     """Append the valid new lines to the votes of the ``shared`` root and set rejected ones aside.
 
     Returns the classification, which is worked out once and written.
     """
     classified = durable(classify_lines(VotingTables(spark, shared), vote_batches, votes_with_origin(spark, shared)))
-    appended = classified.where("status = 'appended' and not stored").withColumn("added_at", F.lit(new_run_id()))
-    append_rows(appended.select(*VOTE_COLUMNS, *ORIGIN, F.to_date("votedate").alias("vote_day")),
-                table_path(shared, "votes"), **LAYOUT)
+    append_votes(classified, shared)
     rejected = classified.where("status = 'rejected'").select(
         *LINE_KEY, "received_at", *[F.col(f"raw_{c}").alias(c) for c in RAW_FIELDS])
     aside = table_path(shared, "quarantine")
