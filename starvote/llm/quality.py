@@ -1,11 +1,15 @@
 """Document quality learnt from preferences between pairs of documents.
 
-A labelled good document is preferred to a labelled bad one.  The model gives
-every document a strength, linear in a few features of its text, such that the
-logistic function of the difference of two strengths is the probability that
+Every labelled good document is preferred to every labelled bad one.  The model
+gives every document a strength, linear in a few features of its text, such that
+the logistic function of the difference of two strengths is the probability that
 the first is preferred (the Bradley-Terry model).  The cut between good and bad
 is a quantile of the training documents' strengths: the share of bad ones.
 
+All labelled documents and all their pairs count.  Their number grows with the
+square of the documents', so each step of the fit adds documents up by class and
+strength, in ``GRID`` cells, and compares the cells.
+
 A score is the probability that a document is preferred to a fixed one, chosen
 so that a document at the cut scores ``CUT``.
 
@@ -16,7 +20,7 @@ so that a document at the cut scores ``CUT``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,12 +28,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import durable
 from ..sources.tables import table_path
 from .shingles import blocks, word_hashes
 
 CUT = 0.3
-MAX_LABELLED = 20_000  # labelled rows used for fitting, chosen by a hash of their id
-PAIRS_PER_ROW = 8
+GRID = np.sinh(np.linspace(-8, 8, 513))  # strengths, closest to each other around 0
 
 _CLASSES = {"capital": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "digit": b"0123456789", "space": b" \t\r\v\f", "line": b"\n",
             "stop": b".,;:'\"()-", "mark": b"!?", "bar": b"|/\\", "symbol": b"#$%&*<>=+@^~_[]{}`"}
@@ -73,27 +77,60 @@ class PreferenceModel:
         return 1 / (1 + np.exp(-np.clip(strength - self.cut, -30, 30)))
 
 
-def fit_preferences(features: np.ndarray, good: np.ndarray, seed: int = 5) -> PreferenceModel:
-    """Fit strengths by Newton steps on the logistic loss of feature differences."""
-    dims = features.shape[1]
-    if good.all() or not good.any():
+# Adds up what a function of features and classes (true: good) returns, over all labelled documents.
+Total = Callable[[Callable[[np.ndarray, np.ndarray], np.ndarray]], np.ndarray]
+
+
+def _by_strength(x: np.ndarray, good: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Number and summed features of documents by class and cell; each is shared by the two cells next to it."""
+    strength = np.clip(x @ weights, GRID[0], GRID[-1])
+    below = np.clip(np.searchsorted(GRID, strength, side="right") - 1, 0, len(GRID) - 2)
+    share = (strength - GRID[below]) / (GRID[below + 1] - GRID[below])
+    cells = np.concatenate([below, below + 1]) + len(GRID) * np.tile(good, 2)
+    parts = np.concatenate([1 - share, share])
+    return np.column_stack([np.bincount(cells, parts * np.tile(column, 2), 2 * len(GRID))
+                            for column in (np.ones(len(x)), *x.T)])
+
+
+def _strength_at(total: Total, strength: Callable[[np.ndarray], np.ndarray], rank: float) -> float:
+    """The strength that ``rank`` documents don't exceed, found by counting in ever narrower cells."""
+    edges = GRID
+    for _ in range(4):
+        counts = total(lambda x, good: np.bincount(np.searchsorted(edges, strength(x)), minlength=len(edges) + 1))
+        found = int(np.searchsorted(np.cumsum(counts), rank))
+        edges = np.linspace(edges[max(found - 1, 0)], edges[min(found, len(edges) - 1)], len(edges))
+    return float(edges[-1])
+
+
+def fit_preferences(total: Total, dims: int) -> PreferenceModel:
+    """Fit strengths by Newton steps on the mean logistic loss of all pairs of a good and a bad document."""
+    sums = total(lambda x, good: np.concatenate([[len(x), good.sum()], x.sum(0), (x * x).sum(0)]))
+    rows, n_good = sums[:2]
+    if n_good in (0, rows):
         return PreferenceModel(np.zeros(dims), np.ones(dims), np.zeros(dims), 0.0)
-    centre, scale = features.mean(0), features.std(0) + 1e-6
-    x = (features - centre) / scale
-    rng = np.random.default_rng(seed)
-    count = PAIRS_PER_ROW * len(x)
-    ahead = x[rng.choice(np.flatnonzero(good), count)] - x[rng.choice(np.flatnonzero(~good), count)]
-    weights = np.zeros(dims)
+    centre = sums[2:2 + dims] / rows
+    scale = np.sqrt(np.maximum(sums[2 + dims:] / rows - centre ** 2, 0)) + 1e-6
+    pairs, weights = n_good * (rows - n_good), np.zeros(dims)
     for _ in range(25):
-        lost = 1 / (1 + np.exp(np.clip(ahead @ weights, -30, 30)))
-        slope = -(ahead * lost[:, None]).mean(0) + 1e-3 * weights
-        curve = (ahead * (lost * (1 - lost))[:, None]).T @ ahead / count + 1e-3 * np.eye(dims)
+        cells = total(lambda x, good: _by_strength((x - centre) / scale, good, weights).ravel())
+        bad, good_ = cells.reshape(2, len(GRID), dims + 1)
+        lost = 1 / (1 + np.exp(np.clip(GRID[:, None] - GRID, -30, 30)))  # a good document's cell by a bad one's
+        slope = (good_[:, 0] @ lost @ bad[:, 1:] - bad[:, 0] @ lost.T @ good_[:, 1:]) / pairs + 1e-3 * weights
+        bend = lost * (1 - lost)
+        of_class = np.stack([good_[:, 0] @ bend, bend @ bad[:, 0]])  # what a document's pairs add to the curvature
+
+        def squares(x: np.ndarray, good: np.ndarray) -> np.ndarray:
+            x = (x - centre) / scale
+            bends = np.where(good, *(np.interp(x @ weights, GRID, c) for c in of_class[::-1]))
+            return ((x * bends[:, None]).T @ x).ravel()
+        crossed = good_[:, 1:].T @ bend @ bad[:, 1:]
+        curve = (total(squares).reshape(dims, dims) - crossed - crossed.T) / pairs + 1e-3 * np.eye(dims)
         move = np.linalg.solve(curve, slope)
-        weights -= move
-        if np.abs(move).max() < 1e-6:
+        weights = weights - move
+        if np.abs(move).max() < 1e-5:
             break
-    at_cut = np.quantile(x @ weights, 1 - good.mean())
-    return PreferenceModel(centre, scale, weights, float(at_cut - np.log(CUT / (1 - CUT))))
+    at_cut = _strength_at(total, lambda x: (x - centre) / scale @ weights, rows - n_good)
+    return PreferenceModel(centre, scale, weights, at_cut - float(np.log(CUT / (1 - CUT))))
 
 
 def _per_text(value, type_: pa.DataType, name: str):
@@ -108,19 +145,37 @@ def _per_text(value, type_: pa.DataType, name: str):
     return run
 
 
+def _total(rows: DataFrame) -> Total:
+    """Sums over ``rows`` of ``good`` and ``features``: every task adds up its own, Spark adds up the tasks'."""
+    def total(part: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            added = None
+            for batch in batches:
+                if batch.num_rows:
+                    good = batch.column(0).to_numpy(zero_copy_only=False).astype(bool)
+                    found = part(batch.column(1).flatten().to_numpy().reshape(len(good), -1), good)
+                    added = found if added is None else added + found
+            if added is not None:
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(added)), pa.int32()),
+                                                  pa.array(added, pa.float64())], names=["place", "value"])
+        sums = rows.mapInArrow(run, "place int, value double").groupBy("place").agg(F.sum("value").alias("value"))
+        return sums.toPandas().sort_values("place")["value"].to_numpy()  # as many as ``part`` returns
+    return total
+
+
 def learn_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                   label_column: str = "quality") -> PreferenceModel:
-    """Learn from ``labels`` (1 good, 0 bad), at most ``MAX_LABELLED`` rows of them."""
-    chosen = labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull()).select(
-        F.col(id_column).alias("_id"), (F.col(label_column) == 1).alias("good")).orderBy(
-        F.xxhash64("_id"), "_id", "good").limit(MAX_LABELLED)
-    texts = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("text"))
-    rows = texts.join(F.broadcast(chosen), "_id").select("_id", "text", "good")
-    found = rows.mapInArrow(_per_text(lambda x: x.tolist(), pa.list_(pa.float64()), "features"),
-                            "_id long, good boolean, features array<double>").toPandas().sort_values("_id")
-    if found.empty:
-        return fit_preferences(np.zeros((0, text_features([b""]).shape[1])), np.zeros(0, dtype=bool))
-    return fit_preferences(np.stack(found["features"].to_list()), found["good"].to_numpy(dtype=bool))
+    """Learn from all ``labels`` (1 good, 0 bad) that have a document."""
+    known = labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull()).select(
+        F.col(id_column).alias("_id"), (F.col(label_column) == 1).alias("good"))
+    features = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("text")).mapInArrow(
+        _per_text(lambda x: x.tolist(), pa.list_(pa.float64()), "features"),
+        "_id long, features array<double>")
+    rows = durable(features.join(known, "_id").select("good", "features"))
+    dims = text_features([b""]).shape[1]
+    if rows.isEmpty():
+        return PreferenceModel(np.zeros(dims), np.ones(dims), np.zeros(dims), 0.0)
+    return fit_preferences(_total(rows), dims)
 
 
 def quality_scores(docs: DataFrame, model: PreferenceModel, id_column: str = "doc_id",

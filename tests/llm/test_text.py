@@ -278,6 +278,28 @@ def test_quality_on_held_out_labels(spark, sf001):
     assert scores.score.between(0, 1).all()
 
 
+def test_quality_is_fitted_to_all_pairs_of_a_good_and_a_bad_document():
+    rng = np.random.default_rng(4)
+    good = rng.random(120) < 0.6
+    features = rng.normal(size=(120, 2)) * (1, 30) + np.outer(good, (1, 20)) + 5
+    model = quality.fit_preferences(lambda part: part(features[:50], good[:50]) + part(features[50:], good[50:]), 2)
+    x = (features - features.mean(0)) / features.std(0)
+    ahead = (x[good][:, None] - x[~good]).reshape(-1, 2)
+    slope = -(ahead / (1 + np.exp(ahead @ model.weights))[:, None]).mean(0) + 1e-3 * model.weights
+    assert np.abs(slope).max() < 1e-3
+    assert (model.score(features) > quality.CUT + 1e-9).sum() == good.sum()
+
+
+def test_quality_learns_from_every_label(spark):
+    # 21,000 labelled documents, of which the only bad ones are two.
+    docs = spark.range(21_000).selectExpr("id as doc_id", "if(id in (7, 20011), '#### $$$$ 1234', 'Plain words, read with ease.') as text")
+    labels = docs.selectExpr("doc_id", "if(doc_id in (7, 20011), 0, 1) as quality")
+    model = quality.learn_quality(docs, labels)
+    bad = quality.text_features([b"#### $$$$ 1234"])[0]
+    plain = quality.text_features([b"Plain words, read with ease."])[0]
+    assert np.allclose(model.centre, plain + 2 / 21_000 * (bad - plain), atol=1e-9)
+
+
 def test_quality_without_bad_labels_is_neutral(spark):
     docs = documents(spark, ODD)
     labels = spark.createDataFrame([(1, 1), (2, None)], "doc_id bigint, quality int")
