@@ -2,9 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SPREAD = 8  # tasks that share the rows of one key
+
+
+def dealt_by(df: DataFrame, key: str, *parts: str) -> DataFrame:
+    """``df`` dealt to tasks once, by ``key`` and ``_part``.
+
+    ``_part`` follows from the columns ``parts`` and spreads a frequent key over
+    ``SPREAD`` tasks.  Groups, windows and joins that hold both columns then find
+    their rows together and move none.
+    """
+    return df.withColumn("_part", F.pmod(F.xxhash64(*parts), F.lit(SPREAD)).cast("int")).repartition(key, "_part")
+
+
+def collapse_copies(dealt: DataFrame, *columns: str) -> DataFrame:
+    """Distinct rows of a frame from ``dealt_by`` with ``copies``, the rows that each stands for.
+
+    ``columns`` are all columns but ``_part``, the key first.  One sort in place serves
+    this and every later step that begins with the same columns.
+    """
+    equal = Window.partitionBy(columns[0], "_part", *columns[1:])
+    return (dealt.withColumn("_copy", F.row_number().over(equal.orderBy(columns[0])))
+            .withColumn("copies", F.count(F.lit(1)).over(equal)).where("_copy = 1").drop("_copy"))
+
+
+def for_all_parts(df: DataFrame) -> DataFrame:
+    """``df`` with a row for every ``_part``, to be joined to rows from ``dealt_by``."""
+    return df.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+
+
 def label_id(dim: DataFrame, label_col: str, id_col: str, label: str) -> Column:
     """The id whose label equals ``label`` exactly, as an uncorrelated subquery.
 

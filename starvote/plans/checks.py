@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.parsing import valid_mode
 from ..operators.quality import (check_domain, check_foreign_key, check_length, check_unique,
                                  null_counts, too_long)
-from ..operators.relational import with_match_flag
+from ..operators.relational import collapse_copies, dealt_by, for_all_parts, with_match_flag
 from ..schemas import (CATEGORY_NAMES, NORMALIZED_TABLES, SCORE_RANGE, SOURCE_RULES)
 from ..session import default_store_root
 from ..sources.store import TableStore
@@ -24,6 +24,7 @@ from ..sources.tables import VotingTables
 
 VOTE_KEY = ["viewerid", "votedate", "partname"]
 VOTE_COLUMNS = ["viewerid", "votedate", "votemode", "vote", "edition_year", "partname"]
+VIEWER_COLUMNS = ["age_group", "county", "category"]
 FLAG_COLUMNS = ["copies", "versions", "key_rows", "viewer_ok", "viewer_complete", "act_ok",
                 "year_ok"]
 
@@ -226,30 +227,31 @@ REJECT_REASONS = ("null_key", "conflicting_key", "unknown_viewer", "unknown_part
 def vote_flags(tables: VotingTables) -> DataFrame:
     """Distinct vote rows with their copy count and the facts every vote rule needs.
 
-    Exact copies collapse in the map-side partial aggregate, inside every
-    task, so even a group of copies holding a large share of all rows never
-    reaches one task whole; the rows and versions per key are then window
-    counts over the collapsed rows, partitioned on the vote key.  ``versions`` and ``key_rows`` count the distinct
+    The votes are shuffled once: collapsing copies, counting the rows and versions
+    of a key and looking up the viewer all work on votes dealt by viewer.  A viewer
+    with many votes is spread over several tasks.  ``versions`` and ``key_rows`` count the distinct
     rows and the source rows holding the row's key; the flags say whether
     the viewer exists (``viewer_ok``), its age group and category exist
     (``viewer_complete``), the act exists (``act_ok``) and the edition exists
-    (``year_ok``).
+    (``year_ok``).  The viewer's own columns come along for later steps.
     """
-    rows = tables.votes.groupBy(*VOTE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    per_key = Window.partitionBy(*VOTE_KEY)
+    rows = collapse_copies(dealt_by(tables.votes, *VOTE_KEY),
+                           *VOTE_KEY, *[c for c in VOTE_COLUMNS if c not in VOTE_KEY])
+    per_key = Window.partitionBy("viewerid", "_part", "votedate", "partname")
     rows = (rows.withColumn("_versions", F.count(F.lit(1)).over(per_key))
             .withColumn("_key_rows", F.sum("copies").over(per_key)))
     ages = (tables.agegroup.select(F.col("age_groupid").alias("_age"))
             .where(F.col("_age").isNotNull()).distinct().withColumn("_age_ok", F.lit(True)))
     cats = (tables.viewercategory.select(F.col("catid").alias("_cat"))
             .where(F.col("_cat").isNotNull()).distinct().withColumn("_cat_ok", F.lit(True)))
-    viewers = (tables.viewers.select("viewerid", F.col("age_group").alias("_age"),
+    viewers = (tables.viewers.select("viewerid", "county", F.col("age_group").alias("_age"),
                                      F.col("category").alias("_cat"))
                .join(ages, "_age", "left").join(cats, "_cat", "left")
-               .select("viewerid", (F.coalesce("_age_ok", F.lit(False))
-                                    & F.coalesce("_cat_ok", F.lit(False))).alias("_complete"),
+               .select("viewerid", F.col("_age").alias("age_group"), "county", F.col("_cat").alias("category"),
+                       (F.coalesce("_age_ok", F.lit(False))
+                        & F.coalesce("_cat_ok", F.lit(False))).alias("_complete"),
                        F.lit(True).alias("_viewer_ok")))
-    flagged = rows.join(viewers, "viewerid", "left")
+    flagged = rows.join(for_all_parts(viewers), ["viewerid", "_part"], "left").drop("_part")
     flagged = with_match_flag(flagged, tables.participants, "partname", "_act_ok")
     editions = (tables.edition.select(F.col("edyear").alias("edition_year"))
                 .where(F.col("edition_year").isNotNull()).distinct()
@@ -260,7 +262,7 @@ def vote_flags(tables: VotingTables) -> DataFrame:
                           F.coalesce("_viewer_ok", F.lit(False)).alias("viewer_ok"),
                           F.coalesce("_complete", F.lit(False)).alias("viewer_complete"),
                           F.col("_act_ok").alias("act_ok"),
-                          F.coalesce("_year_ok", F.lit(False)).alias("year_ok"))
+                          F.coalesce("_year_ok", F.lit(False)).alias("year_ok"), *VIEWER_COLUMNS)
 
 
 def reject_reason() -> Column:

@@ -53,3 +53,12 @@ def test_star_report_prunes_fact_partitions(spark, sf001, scratch_dir):
     filters = [line.split("PartitionFilters: ")[1].split("]")[0]
                for line in text.split("\n") if "fact_votes" in line and "PartitionFilters" in line]
     assert filters and all("edition_year" in f for f in filters), text
+
+
+def shuffles_of_votes(text: str) -> list[str]:
+    return [line for line in text.split("\n") if "Exchange hashpartitioning" in line and
+            ("votedate" in line or "REPARTITION_BY_COL" in line)]
+
+
+def test_checks_shuffle_the_votes_once(spark, sf001):
+    assert len(shuffles_of_votes(plan(checks.vote_flags(VotingTables(spark, sf001))))) == 1
