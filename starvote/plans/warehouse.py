@@ -20,7 +20,7 @@ from ..schemas import DEFAULT_CATEGORY, FACT_TABLES, SOURCE_SCHEMAS, STAR_SCHEMA
 from ..session import default_store_root
 from ..sources.store import TableStore
 from ..sources.tables import VotingTables, read_table, table_path
-from .checks import VOTE_COLUMNS, reject_reason, rule_summary, vote_flags
+from .checks import VIEWER_COLUMNS, VOTE_COLUMNS, reject_reason, rule_summary, vote_flags
 from .loading import require_unique_parents
 from .star import Star
 
@@ -30,7 +30,8 @@ SPLIT_SCHEMA = T.StructType(list(SOURCE_SCHEMAS["votes"].fields) + [
     T.StructField("copies", T.LongType()), T.StructField("versions", T.LongType()),
     T.StructField("key_rows", T.LongType()), T.StructField("viewer_ok", T.BooleanType()),
     T.StructField("viewer_complete", T.BooleanType()), T.StructField("act_ok", T.BooleanType()),
-    T.StructField("year_ok", T.BooleanType()), T.StructField("reason", T.StringType())])
+    T.StructField("year_ok", T.BooleanType()), *[SOURCE_SCHEMAS["viewers"][c] for c in VIEWER_COLUMNS],
+    T.StructField("reason", T.StringType())])
 
 
 def load_warehouse(tables: VotingTables, store: TableStore) -> dict[str, int]:
@@ -43,7 +44,7 @@ def load_warehouse(tables: VotingTables, store: TableStore) -> dict[str, int]:
     flags = vote_flags(tables)
     split_path = run.write("vote_split", flags.withColumn("reason", reject_reason()))
     split = spark.read.schema(SPLIT_SCHEMA).parquet(split_path)
-    clean = split.where(F.col("reason").isNull()).select(*VOTE_COLUMNS)
+    clean = split.where(F.col("reason").isNull()).select(*VOTE_COLUMNS, *VIEWER_COLUMNS)
     star = Star(tables, votes=clean)
     # Checks, quarantine and dimensions do not depend on each other.
     run.write_many(

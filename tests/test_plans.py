@@ -62,3 +62,10 @@ def shuffles_of_votes(text: str) -> list[str]:
 
 def test_checks_shuffle_the_votes_once(spark, sf001):
     assert len(shuffles_of_votes(plan(checks.vote_flags(VotingTables(spark, sf001))))) == 1
+
+
+def test_facts_of_checked_votes_need_no_viewers(spark, sf001):
+    tables = VotingTables(spark, sf001)
+    votes = tables.votes.selectExpr("*", "1L as age_group", "1L as county", "2L as category")
+    assert "viewers.parquet" not in plan(star.Star(tables, votes=votes).fact_votes)
+    assert "viewers.parquet" not in plan(star.Star(tables, votes=votes).fact_county_votes)
