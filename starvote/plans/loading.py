@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.quality import too_long
+from ..operators.relational import collapse_copies, dealt_by, for_all_parts
 from ..schemas import NORMALIZED_TABLES, SOURCE_RULES, SOURCE_SCHEMAS
 from ..session import default_store_root
 from ..sources.store import TableStore
@@ -40,15 +41,24 @@ def _any(conditions: list[Column]) -> Column:
 def judge(table: str, rows: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
     """Distinct rows with ``copies``, the ``reason`` to refuse them (null: none) and ``loaded`` copies.
 
-    ``parents`` holds the judged tables that this one refers to.
+    ``parents`` holds the judged tables that this one refers to.  Votes are shuffled
+    once, by viewer, for all steps.
     """
     rules, columns = SOURCE_RULES[table], rows.columns
-    judged = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    dealt = ["_part"] if table == "votes" else []
+    if dealt:
+        judged = collapse_copies(dealt_by(rows, *rules.key), *rules.key, *[c for c in columns if c not in rules.key])
+    else:
+        judged = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
     unknown, refused = [], []
     for i, key in enumerate(rules.foreign_keys):
         states = parents[key.parent].where(F.col(key.parent_column).isNotNull()).select(
             F.col(key.parent_column).alias(f"_key{i}"), (F.col("loaded") > 0).alias(f"_loaded{i}"))
-        judged = judged.join(states, F.col(key.column) == F.col(f"_key{i}"), "left")
+        same = F.col(key.column) == F.col(f"_key{i}")
+        if dealt and key.column == "viewerid":
+            states = for_all_parts(states).withColumnRenamed("_part", "_part_of_key")
+            same = same & (F.col("_part") == F.col("_part_of_key"))
+        judged = judged.join(states, same, "left")
         unknown.append(F.col(key.column).isNotNull() & F.col(f"_loaded{i}").isNull())
         refused.append(F.coalesce(~F.col(f"_loaded{i}"), F.lit(False)))
     reason = (F.when(_any([F.col(c).isNull() for c in rules.required]), "missing_value")
@@ -56,12 +66,12 @@ def judge(table: str, rows: DataFrame, parents: dict[str, DataFrame]) -> DataFra
               .when(_any([F.col(c).isNotNull() & ~allowed for c, allowed in domain_rules().get(table, {}).items()]),
                     "value_not_allowed")
               .when(_any(unknown), "unknown_reference").when(_any(refused), "refused_reference"))
-    judged = judged.select(*columns, "copies", reason.alias("reason"))
+    judged = judged.select(*dealt, *columns, "copies", reason.alias("reason"))
     loaded = F.col("copies")
     if table == "votes":  # of the good votes under one key, one copy of one row is loaded
-        versions = Window.partitionBy(*rules.key, F.col("reason").isNull()).orderBy("edition_year", "votemode", "vote")
+        versions = Window.partitionBy(*rules.key, *dealt, F.col("reason").isNull()).orderBy("edition_year", "votemode", "vote")
         loaded = F.when(F.row_number().over(versions) == 1, 1).otherwise(0)
-    return judged.withColumn("loaded", F.when(F.col("reason").isNull(), loaded).otherwise(0).cast("long"))
+    return judged.withColumn("loaded", F.when(F.col("reason").isNull(), loaded).otherwise(0).cast("long")).drop(*dealt)
 
 
 def load_tables(tables: VotingTables, store: TableStore) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 
 from oracle import physical_plan
 
-from starvote.plans import analytics, checks, reports, serving, star, warehouse
+from starvote.plans import analytics, checks, loading, reports, serving, star, warehouse
 from starvote.plans.star import StoredStar
 from starvote.sources.store import TableStore
 from starvote.sources.tables import VotingTables
@@ -61,7 +61,10 @@ def shuffles_of_votes(text: str) -> list[str]:
 
 
 def test_checks_shuffle_the_votes_once(spark, sf001):
-    assert len(shuffles_of_votes(plan(checks.vote_flags(VotingTables(spark, sf001))))) == 1
+    tables = VotingTables(spark, sf001)
+    parents = {name: tables.table(name).selectExpr("*", "1L as copies", "1L as loaded") for name in loading.PARENTS}
+    for checked in (checks.vote_flags(tables), loading.judge("votes", tables.votes, parents)):
+        assert len(shuffles_of_votes(plan(checked))) == 1
 
 
 def test_facts_of_checked_votes_need_no_viewers(spark, sf001):
