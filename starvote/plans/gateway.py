@@ -81,11 +81,12 @@ def known_keys(votes: DataFrame, lines: DataFrame) -> DataFrame:
 
     A match needs the same vote time, so only votes of the lines' days are read:
     the days, as many as the calendar has at most, prune the partitions of the
-    votes at run time.
+    votes at run time.  The lines, far fewer than the votes, are the side that is
+    held in memory; the votes pass by unsorted.
     """
     days = lines.select(F.to_date("votedate").alias("vote_day")).distinct()
     votes = votes.select(*VOTE_KEY, "vote_day", *LINE_KEY).join(F.broadcast(days), "vote_day", "left_semi")
-    return votes.join(lines.select(*VOTE_KEY), VOTE_KEY, "left_semi").groupBy(*VOTE_KEY).agg(
+    return votes.join(lines.select(*VOTE_KEY).hint("shuffle_hash"), VOTE_KEY, "left_semi").groupBy(*VOTE_KEY).agg(
         F.bool_or(F.col("batch_id").isNull()).alias("_given"), F.max(F.struct(*LINE_KEY)).alias("_origin"))
 
 

@@ -5,7 +5,7 @@ import pytest
 
 from oracle import physical_plan
 
-from starvote.plans import analytics, checks, loading, reports, serving, star, warehouse
+from starvote.plans import analytics, checks, gateway, loading, reports, serving, star, warehouse
 from starvote.plans.star import StoredStar
 from starvote.sources.store import TableStore
 from starvote.sources.tables import VotingTables
@@ -72,3 +72,10 @@ def test_facts_of_checked_votes_need_no_viewers(spark, sf001):
     votes = tables.votes.selectExpr("*", "1L as age_group", "1L as county", "2L as category")
     assert "viewers.parquet" not in plan(star.Star(tables, votes=votes).fact_votes)
     assert "viewers.parquet" not in plan(star.Star(tables, votes=votes).fact_county_votes)
+
+
+def test_votes_are_not_sorted_to_find_those_of_the_feed(spark, sf001):
+    tables = VotingTables(spark, sf001)
+    votes = gateway.with_origin(tables.votes)
+    text = plan(gateway.known_keys(votes, tables.votes.limit(10)))
+    assert "SortMergeJoin" not in text and "ShuffledHashJoin" in text
