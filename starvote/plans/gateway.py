@@ -188,25 +188,29 @@ def stored_facts(spark: SparkSession, shared: str) -> DataFrame:
 def refresh_fact_years(spark: SparkSession, shared: str) -> list[int]:
     """Rebuild the stored vote fact for edition years that got votes since they were loaded.
 
-    Other years keep their stored partitions.  Returns these years; the first call
-    loads all years and returns none.
+    A year's new partition adds these votes to its stored facts; other years keep
+    their partitions.  Returns the rebuilt years; the first call loads all years and
+    returns none.
     """
     started, path = new_run_id(), table_path(shared, "fact_votes")
     star = Star(VotingTables(spark, shared))
     loads = stored_rows(spark, path, FACT_LOADS)
-    last = {row.edition_year: row.loaded_at for row in _last_loads(loads).collect()}  # one row per edition
+    last = _last_loads(loads)  # one row per edition
     votes, years = star.votes, []
-    if last:
-        added = votes_with_origin(spark, shared).where("added_at is not null and edition_year is not null")
-        years = [row.edition_year for row in added.groupBy("edition_year").agg(F.max("added_at").alias("at")).collect()
-                 if row["at"] > last.get(row.edition_year, "")]
-        votes = votes.where(F.col("edition_year").isin(years))
+    if not last.isEmpty():
+        votes = (votes_with_origin(spark, shared).where("added_at is not null and edition_year is not null")
+                 .join(F.broadcast(last), "edition_year", "left").where("loaded_at is null or added_at > loaded_at"))
+        years = sorted(row.edition_year for row in votes.select("edition_year").distinct().collect())
         if not years:
             return []
     facts = build_fact_votes(votes, star.tables.viewers, star.dim_participant)
+    if years:
+        stored = stored_facts(spark, shared).where(F.col("edition_year").isin(years))
+        facts = facts.unionByName(stored).groupBy(*[c for c in facts.columns if c != "total_votes"]).agg(
+            F.sum("total_votes").alias("total_votes"))
     append_rows(facts.withColumn("loaded_at", F.lit(started)), path,
                 partition_by=("edition_year", "loaded_at"), sort_by=("participant_name",))
-    return sorted(years)
+    return years
 
 
 def refresh_facts_for_new_votes(spark: SparkSession, root: str,

@@ -133,6 +133,18 @@ def test_refresh_equals_full_rebuild(spark, sf001, scratch_dir):
     assert again.count() == refreshed.count() and set(spark.read.parquet(path).inputFiles()) == files
 
 
+def test_refresh_counts_only_votes_that_are_new(spark, sf001, scratch_dir, monkeypatch):
+    counted = []
+
+    def build(votes, *others):
+        counted.append(votes.count())
+        return star.build_fact_votes(votes, *others)
+    monkeypatch.setattr(gateway, "build_fact_votes", build)
+    gateway.refresh_facts_for_new_votes(spark, sf001, store_root=scratch_dir)
+    new = gateway.classify_lines(VotingTables(spark, sf001)).where("status = 'appended'").count()
+    assert counted == [spark.read.parquet(f"{sf001}/votes.parquet").count(), new]
+
+
 def test_votes_year_layout_keeps_every_row(spark, root, scratch_dir):
     stored = gateway.votes_year_layout(spark, root, store_root=scratch_dir)
     source = spark.read.parquet(f"{root}/votes.parquet")
