@@ -129,8 +129,9 @@ def fit_preferences(total: Total, dims: int) -> PreferenceModel:
         weights = weights - move
         if np.abs(move).max() < 1e-5:
             break
-    at_cut = _strength_at(total, lambda x: (x - centre) / scale @ weights, rows - n_good)
-    return PreferenceModel(centre, scale, weights, at_cut - float(np.log(CUT / (1 - CUT))))
+    low, high = (_strength_at(total, lambda x: (x - centre) / scale @ weights, rows - n_good + k) for k in (0, 1))
+    at_cut = low + (high - low) * n_good / rows
+    return PreferenceModel(centre, scale, weights, float(at_cut - np.log(CUT / (1 - CUT))))
 
 
 def _per_text(value, type_: pa.DataType, name: str):
