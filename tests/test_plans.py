@@ -79,3 +79,9 @@ def test_votes_are_not_sorted_to_find_those_of_the_feed(spark, sf001):
     votes = gateway.with_origin(tables.votes)
     text = plan(gateway.known_keys(votes, tables.votes.limit(10)))
     assert "SortMergeJoin" not in text and "ShuffledHashJoin" in text
+
+
+def test_ballots_are_gathered_after_votes_are_dealt(spark, sf001):
+    text = plan(analytics.acts_scored_together(spark, sf001))
+    assert text.rindex("partial_collect_set") < text.rindex("REPARTITION_BY_COL")
+    assert "REPARTITION_BY_NUM" in text
