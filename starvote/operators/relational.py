@@ -15,7 +15,8 @@ def dealt_by(df: DataFrame, key: str, *parts: str) -> DataFrame:
     ``SPREAD`` tasks.  Groups, windows and joins that hold both columns then find
     their rows together and move none.
     """
-    return df.withColumn("_part", F.pmod(F.xxhash64(*parts), F.lit(SPREAD)).cast("int")).repartition(key, "_part")
+    part = F.pmod(F.xxhash64(*parts), F.lit(SPREAD)).cast("int")
+    return df.repartition(key, part).withColumn("_part", part)  # worked out again rather than sent along
 
 
 def collapse_copies(dealt: DataFrame, *columns: str) -> DataFrame:
@@ -30,8 +31,12 @@ def collapse_copies(dealt: DataFrame, *columns: str) -> DataFrame:
 
 
 def for_all_parts(df: DataFrame) -> DataFrame:
-    """``df`` with a row for every ``_part``, to be joined to rows from ``dealt_by``."""
-    return df.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    """``df`` with a row for every ``_part``, to be joined to rows from ``dealt_by``.
+
+    The rows are dealt in the same way.  Spark takes them for a table as small as
+    ``df`` and would otherwise send all of them to the driver and to every executor.
+    """
+    return df.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))).hint("merge")
 
 
 def label_id(dim: DataFrame, label_col: str, id_col: str, label: str) -> Column:

@@ -235,7 +235,7 @@ def vote_flags(tables: VotingTables) -> DataFrame:
     (``viewer_complete``), the act exists (``act_ok``) and the edition exists
     (``year_ok``).  The viewer's own columns come along for later steps.
     """
-    rows = collapse_copies(dealt_by(tables.votes, *VOTE_KEY),
+    rows = collapse_copies(dealt_by(tables.votes, "viewerid", "votedate"),
                            *VOTE_KEY, *[c for c in VOTE_COLUMNS if c not in VOTE_KEY])
     per_key = Window.partitionBy("viewerid", "_part", "votedate", "partname")
     rows = (rows.withColumn("_versions", F.count(F.lit(1)).over(per_key))

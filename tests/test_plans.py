@@ -74,6 +74,12 @@ def test_facts_of_checked_votes_need_no_viewers(spark, sf001):
     assert "viewers.parquet" not in plan(star.Star(tables, votes=votes).fact_county_votes)
 
 
+def test_viewers_repeated_for_all_parts_are_not_broadcast(spark, sf001):
+    joins = [line for line in plan(checks.vote_flags(VotingTables(spark, sf001))).split("\n")
+             if "Join" in line and "viewerid" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_votes_are_not_sorted_to_find_those_of_the_feed(spark, sf001):
     tables = VotingTables(spark, sf001)
     votes = gateway.with_origin(tables.votes)
