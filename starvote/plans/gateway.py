@@ -34,6 +34,7 @@ VOTE_COLUMNS = ["viewerid", "votedate", "votemode", "vote", "edition_year", "par
 RAW_FIELDS = ["viewerid", "votedate", "votemode", "vote", "edition_year", "partname"]
 # Rejected lines keep their raw text.
 QUARANTINE_SCHEMA = SOURCE_SCHEMAS["vote_batches"]
+MARKS = 2 ** 27  # at most 2 million rows of 64 marks
 ARRIVAL_ORDER = ("received_at", "batch_id", "line_no")
 # Each load of an edition year's facts is a partition of its own; the last one counts.
 FACT_LOADS = T.StructType([*STAR_SCHEMAS["fact_votes"], T.StructField("loaded_at", T.StringType())])
@@ -76,17 +77,31 @@ def checked_lines(tables: VotingTables, vote_batches: DataFrame) -> DataFrame:
     return lines.withColumn("status", F.when(valid, "valid").otherwise("rejected"))
 
 
+def possibly_known(votes: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``votes`` whose key is one of ``lines``, and a few others.
+
+    Every line marks one of ``MARKS`` bits, chosen by a hash of its key.  The marks
+    take the same memory at most, however many lines there are.
+    """
+    mark = F.pmod(F.xxhash64(*VOTE_KEY), F.lit(MARKS))
+    word, place = F.shiftright(mark, 6), (mark % 64).cast("int")
+    marks = lines.select(word.alias("_word"), F.call_function("shiftleft", F.lit(1).cast("long"), place).alias(
+        "_mark")).groupBy("_word").agg(F.bit_or("_mark").alias("_marks"))
+    return votes.join(F.broadcast(marks), (word == F.col("_word")) & (F.bit_get("_marks", place) == 1), "left_semi")
+
+
 def known_keys(votes: DataFrame, lines: DataFrame) -> DataFrame:
     """Vote keys of ``lines`` that ``votes`` hold, and the feed line of a vote that came from one.
 
     A match needs the same vote time, so only votes of the lines' days are read:
     the days, as many as the calendar has at most, prune the partitions of the
-    votes at run time.  The lines, far fewer than the votes, are the side that is
-    held in memory; the votes pass by unsorted.
+    votes at run time.  Most votes that no line repeats are left out where they are
+    read.  The lines, far fewer than the votes, are the side that is held in memory;
+    the votes pass by unsorted.
     """
     days = lines.select(F.to_date("votedate").alias("vote_day")).distinct()
     votes = votes.select(*VOTE_KEY, "vote_day", *LINE_KEY).join(F.broadcast(days), "vote_day", "left_semi")
-    return votes.join(lines.select(*VOTE_KEY).hint("shuffle_hash"), VOTE_KEY, "left_semi").groupBy(*VOTE_KEY).agg(
+    return possibly_known(votes, lines).join(lines.select(*VOTE_KEY).hint("shuffle_hash"), VOTE_KEY, "left_semi").groupBy(*VOTE_KEY).agg(
         F.bool_or(F.col("batch_id").isNull()).alias("_given"), F.max(F.struct(*LINE_KEY)).alias("_origin"))
 
 

@@ -16,7 +16,8 @@ from ..session import default_store_root
 from ..sources.store import TableStore
 from ..sources.tables import read_table
 
-LAYOUT = {"partition_by": ("vote_day",), "sort_by": ("partname",), "split_by": ("votedate",)}
+# The votes of one ballot stay together: they share most of their values, and so pack well.
+LAYOUT = {"partition_by": ("vote_day",), "sort_by": ("votedate",), "split_by": ("viewerid",)}
 # Where a vote came from and when it was appended; null for votes that were there before.
 ORIGIN = {"batch_id": "bigint", "line_no": "int", "received_at": "timestamp_ntz", "added_at": "string"}
 

@@ -80,6 +80,19 @@ def test_viewers_repeated_for_all_parts_are_not_broadcast(spark, sf001):
     assert joins and all("SortMergeJoin" in line for line in joins)
 
 
+def test_votes_from_other_counties_are_left_out_before_grouping(spark, sf001):
+    text = plan(star.fact_county_votes(spark, sf001))
+    grouping = text.index("partial_count(vote")
+    assert "LeftSemi" in text[grouping:]
+
+
+def test_few_votes_unlike_the_feed_pass_by(spark):
+    votes = spark.range(2000).selectExpr("id as viewerid", "timestamp_ntz'2023-05-27 20:00:00' as votedate",
+                                         "'Ann' as partname")
+    kept = {r.viewerid for r in gateway.possibly_known(votes, votes.where("viewerid % 100 = 0")).collect()}
+    assert kept >= set(range(0, 2000, 100)) and len(kept) < 40
+
+
 def test_votes_are_not_sorted_to_find_those_of_the_feed(spark, sf001):
     tables = VotingTables(spark, sf001)
     votes = gateway.with_origin(tables.votes)
