@@ -79,12 +79,16 @@ def refresh_reports(spark: SparkSession, root: str, store_root: str | None = Non
     shared = shared_root(spark, root, store_root)
     ingest_lines(spark, shared, VotingTables(spark, root).vote_batches)
     tables, earlier = VotingTables(spark, shared), VotingTables(spark, shared)
-    earlier.votes = votes_with_origin(spark, shared).where("batch_id is null").select(*tables.votes.columns)
     editions = tables.edition.select(F.col("edyear").alias("edition_year"))
     years = [row.edition_year for row in editions.collect()]  # one row per yearly edition
 
     store = TableStore(spark, f"{store_root}/stars")
-    run, star = store.begin(), Star(tables)
+    run = store.begin()
+    # Every fact and half of the reports need the viewers: they are looked up once.
+    cast = votes_with_origin(spark, shared).select(*tables.votes.columns, "batch_id").join(tables.viewers, "viewerid")
+    cast = spark.read.schema(cast.schema).parquet(run.write("votes_with_viewers", cast))
+    tables.votes, earlier.votes = cast, cast.where("batch_id is null")
+    star = Star(tables)
     run.write_many([(name, star.table(name), {}) for name in STAR_SCHEMAS if name not in FACT_TABLES])
     run.write_many([(name, star.table(name), {"partition_by": ("edition_year",)}) for name in FACT_TABLES])
     run.publish()

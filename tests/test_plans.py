@@ -74,6 +74,13 @@ def test_facts_of_checked_votes_need_no_viewers(spark, sf001):
     assert "viewers.parquet" not in plan(star.Star(tables, votes=votes).fact_county_votes)
 
 
+@pytest.mark.parametrize("counts", [reports.demographic_counts, reports.home_county_counts, reports.voter_county_income])
+def test_reports_on_votes_with_viewers_need_no_viewers(spark, sf001, counts):
+    tables = VotingTables(spark, sf001)
+    tables.votes = tables.votes.selectExpr("*", "1L as age_group", "1L as county", "2L as category")
+    assert "viewers.parquet" not in plan(counts(tables))
+
+
 def test_viewers_repeated_for_all_parts_are_not_broadcast(spark, sf001):
     joins = [line for line in plan(checks.vote_flags(VotingTables(spark, sf001))).split("\n")
              if "Join" in line and "viewerid" in line]
